@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.plans import colocation, load, machines, resources, scheduling
+from tracelens.plans import colocation, lifecycle, load, machines, resources, scheduling
 from tracelens.sources import tables as t
 
 
@@ -137,3 +137,42 @@ def memory_overcommit_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def load_anomaly_windows(spark: SparkSession, root: str) -> DataFrame:
     return load.load_anomaly_windows(t.task_usage(spark, root))
+
+
+# Lifecycles
+
+
+def job_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.job_lifecycle(t.job_events(spark, root))
+
+
+def task_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.task_lifecycle(t.task_events(spark, root))
+
+
+def task_attempts(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.task_attempts(t.task_events(spark, root))
+
+
+def scheduling_delay_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.scheduling_delay_by_class(t.task_events(spark, root))
+
+
+def termination_mix_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.termination_mix_by_class(t.task_events(spark, root))
+
+
+def eviction_rate_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.eviction_rate_by_priority(t.task_events(spark, root))
+
+
+def resubmission_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.resubmission_histogram(t.task_events(spark, root))
+
+
+def job_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.job_duration_histogram(t.job_events(spark, root))
+
+
+def tasks_per_job_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.tasks_per_job_histogram(t.task_events(spark, root))
