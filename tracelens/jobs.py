@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.plans import colocation, lifecycle, load, machines, resources, scheduling
+from tracelens.plans import colocation, lifecycle, load, machines, resources, scheduling, usage
 from tracelens.sources import tables as t
 
 
@@ -176,3 +176,48 @@ def job_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def tasks_per_job_histogram(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.tasks_per_job_histogram(t.task_events(spark, root))
+
+
+# Usage
+
+
+def user_usage_totals(spark: SparkSession, root: str) -> DataFrame:
+    return usage.user_usage_totals(t.task_events(spark, root), t.task_usage(spark, root))
+
+
+def top_users_by_cpu(spark: SparkSession, root: str) -> DataFrame:
+    return usage.top_users_by_cpu(t.task_events(spark, root), t.task_usage(spark, root))
+
+
+def task_request_usage_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return usage.task_request_usage_ratio(t.task_events(spark, root), t.task_usage(spark, root))
+
+
+def usage_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    return usage.usage_by_platform(t.task_usage(spark, root), t.machine_events(spark, root))
+
+
+def task_burstiness(spark: SparkSession, root: str) -> DataFrame:
+    return usage.task_burstiness(t.task_usage(spark, root))
+
+
+def wasted_cpu_by_outcome(spark: SparkSession, root: str) -> DataFrame:
+    return usage.wasted_cpu_by_outcome(t.task_events(spark, root), t.task_usage(spark, root))
+
+
+def different_machines_violations(spark: SparkSession, root: str) -> DataFrame:
+    return usage.different_machines_violations(t.task_events(spark, root))
+
+
+def orphan_usage_tasks(spark: SparkSession, root: str) -> DataFrame:
+    return usage.orphan_usage_tasks(t.task_usage(spark, root), t.task_events(spark, root))
+
+
+def unknown_machine_references(spark: SparkSession, root: str) -> DataFrame:
+    return usage.unknown_machine_references(
+        t.task_events(spark, root), t.task_usage(spark, root), t.machine_events(spark, root)
+    )
+
+
+def usage_on_offline_machines(spark: SparkSession, root: str) -> DataFrame:
+    return usage.usage_on_offline_machines(t.task_usage(spark, root), t.machine_events(spark, root))

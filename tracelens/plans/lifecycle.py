@@ -98,13 +98,14 @@ def task_lifecycle(task_events: DataFrame) -> DataFrame:
 
 
 def _task_order() -> Window:
-    return Window.partitionBy(*TASK_KEY).orderBy("time_us", "event_type")
+    """Per-task event order: time, event type, then machine (nulls first) to settle ties."""
+    return Window.partitionBy(*TASK_KEY).orderBy("time_us", "event_type", F.col("machine_id").asc_nulls_first())
 
 
 def task_attempts(task_events: DataFrame) -> DataFrame:
     """Splits each task's history into attempts, one per SCHEDULE row.
 
-    Rows are ordered by (time, event type). An attempt ends at the first terminal row
+    Rows are ordered by (time, event type, machine with nulls first). An attempt ends at the first terminal row
     (evict, fail, finish, kill, lost) after its SCHEDULE and before the next one.
     Columns: job_id, task_index, attempt, machine_id, start_us, end_us, outcome.
     """

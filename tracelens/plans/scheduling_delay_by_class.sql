@@ -2,7 +2,7 @@
 WITH d AS (SELECT DISTINCT * FROM task_events),
 n AS (
     SELECT *, sum(CASE WHEN event_type = 0 THEN 1 ELSE 0 END) OVER (
-        PARTITION BY job_id, task_index ORDER BY time_us, event_type
+        PARTITION BY job_id, task_index ORDER BY time_us, event_type, machine_id NULLS FIRST
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k
     FROM d
 ), s AS (
