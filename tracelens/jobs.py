@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.plans import colocation, lifecycle, load, machines, resources, scheduling, usage
+from tracelens.plans import attributes, colocation, lifecycle, load, machines, resources, scheduling, usage
 from tracelens.sources import tables as t
 
 
@@ -221,3 +221,30 @@ def unknown_machine_references(spark: SparkSession, root: str) -> DataFrame:
 
 def usage_on_offline_machines(spark: SparkSession, root: str) -> DataFrame:
     return usage.usage_on_offline_machines(t.task_usage(spark, root), t.machine_events(spark, root))
+
+
+# Attributes and constraints
+
+
+def machine_attribute_state(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.machine_attribute_state(t.machine_attributes(spark, root))
+
+
+def attribute_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.attribute_coverage(t.machine_attributes(spark, root))
+
+
+def constraint_satisfying_machines(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.constraint_satisfying_machines(
+        t.task_constraints(spark, root), t.machine_attributes(spark, root), t.machine_events(spark, root)
+    )
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.constraint_violations(
+        t.task_events(spark, root), t.task_constraints(spark, root), t.machine_attributes(spark, root)
+    )
+
+
+def constrained_tasks_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.constrained_tasks_by_class(t.task_events(spark, root), t.task_constraints(spark, root))
