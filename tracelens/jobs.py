@@ -11,8 +11,11 @@ table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tracelens.plans import attributes, colocation, lifecycle, load, machines, resources, scheduling, usage
+from tracelens.plans import attributes, colocation, lifecycle, load, machines, quality, report, resources, scheduling, shards, usage
+from tracelens.schemas import JOB_EVENTS, TASK_EVENTS, TRACE_TABLES
+from tracelens.sources import storage
 from tracelens.sources import tables as t
 
 
@@ -248,3 +251,125 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def constrained_tasks_by_class(spark: SparkSession, root: str) -> DataFrame:
     return attributes.constrained_tasks_by_class(t.task_events(spark, root), t.task_constraints(spark, root))
+
+
+# Quality, raw shards and merges (these write tables under the job's folder)
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def dedup_trace_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Writes a deduplicated copy of each trace log and reports rows, distinct rows and repeats."""
+    ws = storage.job_workspace(spark, "dedup_trace_logs", root)
+    reports = []
+    for name in TRACE_TABLES:
+        df = t.read_table(spark, root, name)
+        _write(df.distinct(), f"{ws}/{name}")
+        reports.append(quality.repeat_counts(name, df))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def usage_sample_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Writes clean and quarantined usage tables and returns rows per reason."""
+    ws = storage.job_workspace(spark, "usage_sample_validation", root)
+    clean, quarantined = quality.classify_usage(t.task_usage(spark, root))
+    clean_t = _write(clean, f"{ws}/clean")
+    quarantine_t = _write(quarantined, f"{ws}/quarantine")
+    valid = clean_t.agg(F.lit("valid").alias("reason"), F.count("*").alias("rows"))
+    bad = quarantine_t.groupBy("reason").agg(F.count("*").alias("rows"))
+    return valid.unionByName(bad).where(F.col("rows") > 0)
+
+
+def parse_job_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Writes valid job lines as a typed table and invalid lines to a quarantine table."""
+    ws = storage.job_workspace(spark, "parse_job_event_lines", root)
+    lines = t.shard_lines(spark, root)
+    _write(shards.job_line_quarantine(lines), f"{ws}/quarantine")
+    return _write(shards.parse_job_event_lines(lines), f"{ws}/valid")
+
+
+def parse_task_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Writes valid task lines as a typed table and invalid lines to a quarantine table."""
+    ws = storage.job_workspace(spark, "parse_task_event_lines", root)
+    lines = t.shard_lines(spark, root)
+    _write(shards.task_line_quarantine(lines), f"{ws}/quarantine")
+    return _write(shards.parse_task_event_lines(lines), f"{ws}/valid")
+
+
+def _merge(spark: SparkSession, root: str, job: str, table: str, schema, merge, quarantine) -> DataFrame:
+    ws = storage.job_workspace(spark, job, root)
+    lines = t.shard_lines(spark, root)
+    _write(quarantine(lines), f"{ws}/quarantine")
+    current = storage.read_latest(spark, f"{ws}/{table}", schema)
+    log = current if current is not None else t.read_table(spark, root, table)
+    path = storage.write_new_version(merge(log, lines), f"{ws}/{table}")
+    return spark.read.schema(schema).parquet(path)
+
+
+def merge_job_event_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Merges valid new job lines into the job log, written as its next version."""
+    return _merge(
+        spark, root, "merge_job_event_shards", "job_events", JOB_EVENTS, shards.merge_job_events, shards.job_line_quarantine
+    )
+
+
+def merge_task_event_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Merges valid new task lines into the task log, written as its next version."""
+    return _merge(
+        spark,
+        root,
+        "merge_task_event_shards",
+        "task_events",
+        TASK_EVENTS,
+        shards.merge_task_events,
+        shards.task_line_quarantine,
+    )
+
+
+# Machine history and inventory
+
+
+def machine_capacity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the versioned machine history keyed by machine and valid_from_us."""
+    ws = storage.job_workspace(spark, "machine_capacity_history", root)
+    history = machines.machine_capacity_history(t.machine_events(spark, root))
+    return _write(history.repartition("machine_id").sortWithinPartitions("machine_id", "valid_from_us"), f"{ws}/history")
+
+
+def machine_inventory_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Upserts the current machine inventory into a table keyed by machine_id."""
+    from tracelens.schemas import MACHINE_INVENTORY
+
+    ws = storage.job_workspace(spark, "machine_inventory_latest", root)
+    current = storage.read_latest(spark, f"{ws}/inventory", MACHINE_INVENTORY)
+    update = machines.machine_inventory_latest(t.machine_events(spark, root))
+    path = storage.write_new_version(machines.merge_inventory(current, update), f"{ws}/inventory")
+    return spark.read.schema(MACHINE_INVENTORY).parquet(path)
+
+
+def usage_rollup_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the hourly per-machine rollup partitioned by day and returns it."""
+    ws = storage.job_workspace(spark, "usage_rollup_hourly", root)
+    rollup = load.usage_rollup_hourly(t.task_usage(spark, root))
+    written = _write(rollup.repartition("day"), f"{ws}/rollup", partition_by=["day"])
+    return written.select("machine_id", "hour", "samples", "tasks", "cpu_seconds", "memory_seconds", "peak_cpu")
+
+
+# The trace questions
+
+
+def trace_questions_report(spark: SparkSession, root: str) -> DataFrame:
+    """Answers the eviction, co-location and request/usage questions in one run and
+    writes the report as a table."""
+    ws = storage.job_workspace(spark, "trace_questions_report", root)
+    report_df = report.trace_questions_report(t.task_events(spark, root), t.task_usage(spark, root))
+    return _write(report_df.coalesce(1), f"{ws}/report")
