@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.plans import attributes, colocation, lifecycle, load, machines, quality, report, resources, scheduling, shards, usage
+from tracelens.plans import approx, arrival, attributes, colocation, families, learning, lifecycle, load, machines, quality, report, resources, scheduling, shards, usage
 from tracelens.schemas import JOB_EVENTS, TASK_EVENTS, TRACE_TABLES
 from tracelens.sources import storage
 from tracelens.sources import tables as t
@@ -373,3 +373,43 @@ def trace_questions_report(spark: SparkSession, root: str) -> DataFrame:
     ws = storage.job_workspace(spark, "trace_questions_report", root)
     report_df = report.trace_questions_report(t.task_events(spark, root), t.task_usage(spark, root))
     return _write(report_df.coalesce(1), f"{ws}/report")
+
+
+# Approximate summaries, families and models
+
+
+def approx_distinct_tasks_per_machine(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_tasks_per_machine(t.task_usage(spark, root))
+
+
+def approx_top_jobs_by_cpu(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_jobs_by_cpu(t.task_usage(spark, root))
+
+
+def approx_usage_quantiles_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_usage_quantiles_by_class(t.task_events(spark, root), t.task_usage(spark, root))
+
+
+def user_job_family_components(spark: SparkSession, root: str) -> DataFrame:
+    return families.user_job_family_components(t.job_events(spark, root))
+
+
+def eviction_predictor(spark: SparkSession, root: str) -> DataFrame:
+    """Trains the eviction model on the training tasks, saves it, and scores held-out tasks."""
+    ws = storage.job_workspace(spark, "eviction_predictor", root)
+    events = t.task_events(spark, root)
+    model = learning.train_eviction_model(events)
+    model.write().overwrite().save(f"{ws}/model")
+    return learning.score_evictions(model, events)
+
+
+def machine_capacity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.machine_capacity_clusters(t.machine_events(spark, root))
+
+
+def machine_load_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return learning.machine_load_forecast(t.task_usage(spark, root))
+
+
+def late_usage_samples(spark: SparkSession, root: str) -> DataFrame:
+    return arrival.late_usage_samples(t.task_usage(spark, root))

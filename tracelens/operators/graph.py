@@ -26,6 +26,7 @@ def bipartite_components(
     checkpoint_root(spark)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().cache()
     labels = e.select("l").distinct().withColumn("label", F.col("l"))
+    previous = None
     for i in range(1, max_iterations + 1):
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel"))
         proposed = e.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("proposed"))
@@ -34,6 +35,9 @@ def bipartite_components(
         )
         updated = updated.checkpoint() if i % checkpoint_every == 0 else updated.cache()
         changed = updated.where(F.col("new_label") < F.col("label")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("l", F.col("new_label").alias("label"))
         if changed == 0:
             break
