@@ -17,6 +17,7 @@ from tracelens.plans import approx, arrival, attributes, colocation, families, l
 from tracelens.schemas import JOB_EVENTS, TASK_EVENTS, TRACE_TABLES
 from tracelens.sources import storage
 from tracelens.sources import tables as t
+from tracelens.streaming import jobs as streams
 
 
 # Machines
@@ -413,3 +414,26 @@ def machine_load_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def late_usage_samples(spark: SparkSession, root: str) -> DataFrame:
     return arrival.late_usage_samples(t.task_usage(spark, root))
+
+
+# Streaming jobs (resume from their checkpoint when run again)
+
+
+def eviction_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    ws = storage.job_workspace(spark, "eviction_counts_stream", root)
+    return streams.run_eviction_counts(spark, root, ws)
+
+
+def machine_load_stream(spark: SparkSession, root: str) -> DataFrame:
+    ws = storage.job_workspace(spark, "machine_load_stream", root)
+    return streams.run_machine_load(spark, root, ws)
+
+
+def job_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    ws = storage.job_workspace(spark, "job_state_stream", root)
+    return streams.run_job_state(spark, root, ws)
+
+
+def task_events_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    ws = storage.job_workspace(spark, "task_events_incremental_ingest", root)
+    return streams.run_task_line_ingest(spark, root, ws)
