@@ -70,3 +70,33 @@ def ingest_trace(spark: SparkSession, src_root: str, dst_root: str, tables: list
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def scan_job_events(spark: SparkSession, root: str) -> DataFrame:
+    """All job-event shards under ``<root>/job_events/``."""
+    return scan_trace_csv(spark, f"{root.rstrip('/')}/job_events/", TRACE_TABLES["job_events"])
+
+
+def scan_machine_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """All machine-attribute shards under ``<root>/machine_attributes/``."""
+    return scan_trace_csv(spark, f"{root.rstrip('/')}/machine_attributes/", TRACE_TABLES["machine_attributes"])
+
+
+def scan_machine_events(spark: SparkSession, root: str) -> DataFrame:
+    """All machine-event shards under ``<root>/machine_events/``."""
+    return scan_trace_csv(spark, f"{root.rstrip('/')}/machine_events/", TRACE_TABLES["machine_events"])
+
+
+def scan_task_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """All task-constraint shards under ``<root>/task_constraints/``."""
+    return scan_trace_csv(spark, f"{root.rstrip('/')}/task_constraints/", TRACE_TABLES["task_constraints"])
+
+
+def scan_task_events(spark: SparkSession, root: str) -> DataFrame:
+    """All task-event shards under ``<root>/task_events/``."""
+    return scan_trace_csv(spark, f"{root.rstrip('/')}/task_events/", TRACE_TABLES["task_events"])
+
+
+def scan_task_usage(spark: SparkSession, root: str) -> DataFrame:
+    """All usage shards under ``<root>/task_usage/``."""
+    return scan_trace_csv(spark, f"{root.rstrip('/')}/task_usage/", TRACE_TABLES["task_usage"])
