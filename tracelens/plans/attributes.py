@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import is_integer_text
-from tracelens.operators.joins import broadcast_if_small
+from tracelens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, has_at_most
 from tracelens.schemas import (
     CMP_EQUAL,
     CMP_GREATER_THAN,
@@ -108,9 +108,12 @@ def _step_counts(versions: DataFrame, keys: list[str]) -> DataFrame:
     return steps.where(F.col("n") != 0)
 
 
-def _count_at(queries: DataFrame, steps: DataFrame, keys: list[str], out: str) -> DataFrame:
-    """Adds ``out``: the step count of ``keys`` at each query's ``time_us`` (0 if none)."""
-    s = broadcast_if_small(steps).alias("s")
+def _count_at(queries: DataFrame, steps: DataFrame, keys: list[str], out: str, bounded: bool) -> DataFrame:
+    """Adds ``out``: the step count of ``keys`` at each query's ``time_us`` (0 if none).
+
+    ``bounded`` says the step table is known to be small enough to broadcast.
+    """
+    s = (F.broadcast(steps) if bounded else steps).alias("s")
     cond = [F.col(f"q.{k}") == F.col(f"s.{k}") for k in keys] + [
         F.col("s.from_us") <= F.col("q.time_us"),
         F.col("s.to_us").isNull() | (F.col("s.to_us") > F.col("q.time_us")),
@@ -130,7 +133,10 @@ def constraint_satisfying_machines(
     pass. No constraint is paired with individual machines.
     Columns: the six constraint columns and machines.
     """
-    candidates = broadcast_if_small(machine_events.select("machine_id").distinct())
+    candidates = broadcast_if_small(machine_events.select("machine_id").distinct(), size_source=machine_events)
+    # Versions, step intervals (two per version) and distinct values all derive from the
+    # attribute log, which is cluster-sized: one count of it bounds every table below.
+    bounded = has_at_most(machine_attributes, DEFAULT_BROADCAST_ROWS // 2)
     versions = attribute_versions(machine_attributes.join(candidates, "machine_id", "left_semi"))
     set_versions = versions.where("is_set")
     n_candidates = machine_events.select("machine_id").distinct().agg(F.count("*")).scalar()
@@ -144,9 +150,13 @@ def constraint_satisfying_machines(
     value = F.col("attribute_value")
 
     # Equality counts for non-null values, set counts per attribute.
-    eq = _count_at(keys.where(value.isNotNull()), by_value, ["attribute_name", "attribute_value"], "n_eq")
+    eq = _count_at(keys.where(value.isNotNull()), by_value, ["attribute_name", "attribute_value"], "n_eq", bounded)
     with_set = _count_at(
-        keys.where(value.isNull()).withColumn("n_eq", F.lit(None).cast("bigint")), by_name, ["attribute_name"], "n_set"
+        keys.where(value.isNull()).withColumn("n_eq", F.lit(None).cast("bigint")),
+        by_name,
+        ["attribute_name"],
+        "n_set",
+        bounded,
     )
     eq = eq.withColumn("n_set", F.lit(None).cast("bigint"))
 
@@ -155,7 +165,7 @@ def constraint_satisfying_machines(
         is_integer_text("cand_value")
     )
     ordered = keys.where(op.isin(CMP_LESS_THAN, CMP_GREATER_THAN) & is_integer_text("attribute_value"))
-    pairs = ordered.join(broadcast_if_small(values), "attribute_name").where(
+    pairs = ordered.join(F.broadcast(values) if bounded else values, "attribute_name").where(
         F.when(op == CMP_LESS_THAN, _as_integer("cand_value") < _as_integer("attribute_value")).otherwise(
             _as_integer("cand_value") > _as_integer("attribute_value")
         )
@@ -165,6 +175,7 @@ def constraint_satisfying_machines(
         by_value,
         ["attribute_name", "attribute_value"],
         "n",
+        bounded,
     )
     ordered_counts = pair_counts.groupBy("time_us", "comparison_operator", "attribute_name", "q_value").agg(
         F.sum("n").alias("n_ord")
@@ -233,7 +244,7 @@ def constraint_violations(
         .agg(F.max("c_time").alias("c_time"))
     )
     checks = chosen.join(constraints, [*TASK_KEY, "c_time"])
-    versions = broadcast_if_small(attribute_versions(machine_attributes)).alias("v")
+    versions = broadcast_if_small(attribute_versions(machine_attributes), size_source=machine_attributes).alias("v")
     cond = [
         F.col("c.machine_id") == F.col("v.machine_id"),
         F.col("c.attribute_name") == F.col("v.attribute_name"),

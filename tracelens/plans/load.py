@@ -144,7 +144,7 @@ def machine_utilization(task_usage: DataFrame, machine_events: DataFrame, window
         F.col("capacity").isNotNull()
     )
     cpu = machine_load(task_usage, window_us).where(F.col("resource") == "cpu")
-    cells = cpu.join(broadcast_if_small(capacity), "machine_id")
+    cells = cpu.join(broadcast_if_small(capacity, size_source=machine_events), "machine_id")
     out = cells.groupBy("machine_id").agg(
         F.count("*").alias("cells"),
         F.avg("load").alias("mean_load"),
@@ -174,7 +174,7 @@ def memory_overcommit_windows(
         "machine_id", "valid_from_us", "valid_to_us", F.col("memory").alias("capacity")
     )
     mem = machine_load(task_usage, window_us).where(F.col("resource") == "memory")
-    h = broadcast_if_small(history).alias("h")
+    h = broadcast_if_small(history, size_source=machine_events).alias("h")
     start = F.col("m.window_id") * F.lit(window_us)
     cond = (
         (F.col("m.machine_id") == F.col("h.machine_id"))

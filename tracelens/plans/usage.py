@@ -121,7 +121,7 @@ def usage_by_platform(task_usage: DataFrame, machine_events: DataFrame) -> DataF
         *[F.count(c).alias(f"{m}_n") for m, c in metrics.items()],
     )
     platforms = machine_inventory_latest(machine_events).select("machine_id", "platform_id")
-    joined = per_machine.join(broadcast_if_small(platforms), "machine_id", "left")
+    joined = per_machine.join(broadcast_if_small(platforms, size_source=machine_events), "machine_id", "left")
     per_platform = joined.groupBy("platform_id").agg(
         F.count("*").alias("machines"),
         F.sum("samples").alias("samples"),
@@ -237,7 +237,7 @@ def unknown_machine_references(task_events: DataFrame, task_usage: DataFrame, ma
             task_usage.groupBy("machine_id").agg(F.count("*").alias("rows")).withColumn("source", F.lit("task_usage"))
         )
     )
-    known = broadcast_if_small(machine_events.select("machine_id").distinct())
+    known = broadcast_if_small(machine_events.select("machine_id").distinct(), size_source=machine_events)
     return refs.join(known, "machine_id", "left_anti").select("source", "machine_id", "rows")
 
 
@@ -253,7 +253,7 @@ def usage_on_offline_machines(task_usage: DataFrame, machine_events: DataFrame)
     down = machine_capacity_history(machine_events).where(F.col("state") == "down").select(
         "machine_id", F.col("valid_from_us").alias("d_from"), F.coalesce("valid_to_us", F.lit(END_OF_TRACE_US)).alias("d_to")
     )
-    periods = broadcast_if_small(down)
+    periods = broadcast_if_small(down, size_source=machine_events)
     overlap = F.least("end_us", "d_to") - F.greatest("start_us", "d_from")
     hits = task_usage.where(_in_trace_interval()).join(periods, "machine_id").where(overlap > 0)
     rows = hits.select(*task_usage.columns).distinct()
