@@ -437,3 +437,18 @@ def job_state_stream(spark: SparkSession, root: str) -> DataFrame:
 def task_events_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     ws = storage.job_workspace(spark, "task_events_incremental_ingest", root)
     return streams.run_task_line_ingest(spark, root, ws)
+
+
+# Further analyses of the same trace
+
+
+def scheduling_delay_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.scheduling_delay_by_priority(t.task_events(spark, root))
+
+
+def platform_capacity(spark: SparkSession, root: str) -> DataFrame:
+    return machines.platform_capacity(t.machine_events(spark, root))
+
+
+def eviction_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return load.eviction_hotspots(t.task_events(spark, root))

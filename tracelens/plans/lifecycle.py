@@ -157,22 +157,34 @@ def scheduling_delay_by_class(task_events: DataFrame) -> DataFrame:
     Columns: scheduling_class, submissions, unscheduled, mean_delay_s, median_delay_s,
     p90_delay_s.
     """
-    classes = task_events.groupBy(*TASK_KEY).agg(F.min("scheduling_class").alias("scheduling_class")).where(
-        F.col("scheduling_class").isNotNull()
+    return _delay_by(task_events, "scheduling_class")
+
+
+def scheduling_delay_by_priority(task_events: DataFrame) -> DataFrame:
+    """As :func:`scheduling_delay_by_class`, grouped by each task's smallest priority.
+
+    Columns: priority, submissions, unscheduled, mean_delay_s, median_delay_s, p90_delay_s.
+    """
+    return _delay_by(task_events, "priority")
+
+
+def _delay_by(task_events: DataFrame, attribute: str) -> DataFrame:
+    groups = task_events.groupBy(*TASK_KEY).agg(F.min(attribute).alias(attribute)).where(
+        F.col(attribute).isNotNull()
     )
-    subs = task_submissions(task_events).join(classes, list(TASK_KEY))
-    stats = subs.groupBy("scheduling_class").agg(
+    subs = task_submissions(task_events).join(groups, list(TASK_KEY))
+    stats = subs.groupBy(attribute).agg(
         F.count("*").alias("submissions"),
         F.count_if(F.col("delay_s").isNull()).alias("unscheduled"),
         F.avg("delay_s").alias("mean_delay_s"),
     )
-    q = exact_quantiles(subs, ["scheduling_class"], "delay_s", [0.5, 0.9])
-    qs = q.groupBy("scheduling_class").agg(
+    q = exact_quantiles(subs, [attribute], "delay_s", [0.5, 0.9])
+    qs = q.groupBy(attribute).agg(
         F.max(F.when(F.col("quantile") == 0.5, F.col("value"))).alias("median_delay_s"),
         F.max(F.when(F.col("quantile") == 0.9, F.col("value"))).alias("p90_delay_s"),
     )
-    return stats.join(qs, "scheduling_class", "left").select(
-        "scheduling_class", "submissions", "unscheduled", "mean_delay_s", "median_delay_s", "p90_delay_s"
+    return stats.join(qs, attribute, "left").select(
+        attribute, "submissions", "unscheduled", "mean_delay_s", "median_delay_s", "p90_delay_s"
     )
 
 

@@ -220,3 +220,29 @@ def usage_rollup_hourly(task_usage: DataFrame) -> DataFrame:
         F.max("max_cpu_rate").alias("peak_cpu"),
     )
     return out.withColumn("day", F.floor(F.col("hour") / 24).cast("bigint"))
+
+
+def eviction_hotspots(task_events: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` machines with the most evictions, with their scheduling count and rate.
+
+    Counts are of distinct event rows on each machine; ties go to the smaller machine id.
+    Columns: rank, machine_id, schedules, evictions, rate.
+    """
+    from tracelens.operators.topk import top_k_per_group
+    from tracelens.schemas import SCHEDULE
+
+    rows = task_events.where(F.col("machine_id").isNotNull() & F.col("event_type").isin(SCHEDULE, EVICT)).distinct()
+    per_machine = rows.groupBy("machine_id").agg(
+        F.count_if(F.col("event_type") == SCHEDULE).alias("schedules"),
+        F.count_if(F.col("event_type") == EVICT).alias("evictions"),
+    ).where(F.col("evictions") > 0)
+    ranked = top_k_per_group(
+        per_machine.withColumn("_all", F.lit(0)), ["_all"], [F.col("evictions").desc(), F.col("machine_id").asc()], k
+    )
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"),
+        "machine_id",
+        "schedules",
+        "evictions",
+        F.try_divide(F.col("evictions"), F.col("schedules")).alias("rate"),
+    )

@@ -168,3 +168,19 @@ def merge_inventory(current: DataFrame | None, update: DataFrame) -> DataFrame:
     tagged = current.withColumn("_src", F.lit(0)).unionByName(update.withColumn("_src", F.lit(1)))
     best = F.max_by(F.struct(*[c for c in update.columns]), F.struct("last_event_us", "_src"))
     return tagged.groupBy("machine_id").agg(best.alias("_row")).select("_row.*")
+
+
+def platform_capacity(machine_events: DataFrame) -> DataFrame:
+    """Current capacity per machine platform: machines, machines up, and total CPUs and
+    memory of the machines that are up (from the current inventory).
+
+    Columns: platform_id, machines, machines_up, cpus_up, memory_up.
+    """
+    inventory = machine_inventory_latest(machine_events)
+    up = F.col("state") == "up"
+    return inventory.groupBy("platform_id").agg(
+        F.count("*").alias("machines"),
+        F.count_if(up).alias("machines_up"),
+        F.sum(F.when(up, F.col("cpus"))).alias("cpus_up"),
+        F.sum(F.when(up, F.col("memory"))).alias("memory_up"),
+    )
