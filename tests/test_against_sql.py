@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duckdb_rows, rows_equal
+from helpers import duckdb_rows, rows_equal
 from tracelens import jobs
 from tracelens.plans import analyses_with_sql, reference_sql
 

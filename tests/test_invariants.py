@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_equal
+from helpers import rows_equal
 from tracelens import jobs
 from tracelens.plans import colocation, machines, resources, scheduling
 from tracelens.sources import tables as t

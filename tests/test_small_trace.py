@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_equal
+from helpers import rows_equal
 from tracelens.plans import colocation, load, machines, resources, scheduling
 from tracelens.schemas import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
 

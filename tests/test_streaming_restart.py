@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_equal
+from helpers import rows_equal
 from tracelens.plans import load
 from tracelens.sources import tables as t
 from tracelens.streaming import jobs as streams

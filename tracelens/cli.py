@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tracelens", description=__doc__.splitlines()[0])
     parser.add_argument("analysis", nargs="?", help="analysis name (see --list)")
     parser.add_argument("root", nargs="?", help="folder holding the trace tables")
-    parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder instead of printing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the analyses and exit")
     args = parser.parse_args(argv)
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tracelens-{args.analysis}").getOrCreate()
     result = getattr(jobs, args.analysis)(spark, args.root)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
     return 0

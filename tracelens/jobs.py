@@ -258,11 +258,9 @@ def constrained_tasks_by_class(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Writes ``df`` as the next version of the table at ``path`` and reads it back."""
+    version = storage.write_new_version(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(version) if not partition_by else df.sparkSession.read.parquet(version)
 
 
 def dedup_trace_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -400,7 +398,7 @@ def eviction_predictor(spark: SparkSession, root: str) -> DataFrame:
     ws = storage.job_workspace(spark, "eviction_predictor", root)
     events = t.task_events(spark, root)
     model = learning.train_eviction_model(events)
-    model.write().overwrite().save(f"{ws}/model")
+    model.write().save(storage.next_version_path(spark, f"{ws}/model"))
     return learning.score_evictions(model, events)
 
 

@@ -36,10 +36,10 @@ def approx_top_jobs_by_cpu(task_usage: DataFrame, min_share: float = 0.01) -> Da
         & (F.col("end_us") > F.col("start_us"))
         & (F.col("end_us") < F.lit(END_OF_TRACE_US))
     )
-    per_job = kept.groupBy("job_id").agg(
-        F.sum(F.col("cpu_rate") * seconds(F.col("end_us") - F.col("start_us"))).alias("cpu_seconds")
-    )
-    total = per_job.agg(F.sum("cpu_seconds")).scalar()
+    cpu_seconds = F.col("cpu_rate") * seconds(F.col("end_us") - F.col("start_us"))
+    per_job = kept.groupBy("job_id").agg(F.sum(cpu_seconds).alias("cpu_seconds"))
+    # The grand total is a second, shuffle-free scan (one partial sum per partition).
+    total = kept.agg(F.sum(cpu_seconds)).scalar()
     share = F.try_divide(F.col("cpu_seconds"), total)
     return per_job.select("job_id", "cpu_seconds", share.alias("share")).where(F.col("share") >= min_share)
 

@@ -54,12 +54,12 @@ def ingest_trace(spark: SparkSession, src_root: str, dst_root: str, tables: list
     typed Parquet table ``<dst_root>/<table>/``, failing on any malformed line.
 
     Returns one row per table: table_name and rows (rows written, read back from the
-    written table's metadata).
+    written table). Table folders must not exist yet; nothing is overwritten.
     """
     names = tables or list(TRACE_TABLES)
     for name in names:
         typed = read_trace_csv_strict(spark, f"{src_root.rstrip('/')}/{name}/", TRACE_TABLES[name])
-        typed.write.mode("overwrite").parquet(f"{dst_root.rstrip('/')}/{name}")
+        typed.write.mode("errorifexists").parquet(f"{dst_root.rstrip('/')}/{name}")
     counts = [
         spark.read.schema(TRACE_TABLES[n]).parquet(f"{dst_root.rstrip('/')}/{n}").agg(
             F.lit(n).alias("table_name"), F.count("*").alias("rows")

@@ -9,7 +9,10 @@ directory.
 Tables that a job replaces (a merged log, an upserted dimension) are kept as numbered
 versions ``<table>/v=000001``, ... . A version counts once Spark has written its
 ``_SUCCESS`` marker, so a run that stops part-way leaves the previous version current and
-a rerun simply writes the next one. Nothing is ever deleted.
+a rerun simply writes the next one. Streaming sinks write every attempt of micro-batch
+``n`` to ``<table>/batch=n/attempt=<uuid>`` and skip a batch that already has a committed
+attempt; readers take one committed attempt per batch. Nothing is ever deleted or
+overwritten, so no run removes files that an earlier run produced.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import hashlib
 import logging
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,11 +93,15 @@ def latest_version(spark: SparkSession, table_root: str) -> str | None:
     return None
 
 
+def next_version_path(spark: SparkSession, table_root: str) -> str:
+    """Path for the next version of a versioned table (never an existing folder)."""
+    numbers = [int(m.group(1)) for m in map(_VERSION_DIR.match, list_children(spark, table_root)) if m]
+    return f"{table_root}/v={max(numbers, default=0) + 1:06d}"
+
+
 def write_new_version(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
     """Writes ``df`` as the next version of a versioned table and returns its path."""
-    spark = df.sparkSession
-    numbers = [int(m.group(1)) for m in map(_VERSION_DIR.match, list_children(spark, table_root)) if m]
-    path = f"{table_root}/v={max(numbers, default=0) + 1:06d}"
+    path = next_version_path(df.sparkSession, table_root)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -106,3 +114,37 @@ def read_latest(spark: SparkSession, table_root: str, schema) -> DataFrame | Non
     if path is None:
         return None
     return spark.read.schema(schema).parquet(path)
+
+
+_ATTEMPT_DIR = re.compile(r"^attempt=[0-9a-f]{32}$")
+_BATCH_DIR = re.compile(r"^batch=(\d+)$")
+
+
+def committed_attempt(spark: SparkSession, table_root: str, batch_id: int) -> str | None:
+    """The first committed attempt folder of one micro-batch, or None."""
+    folder = f"{table_root}/batch={batch_id}"
+    for name in list_children(spark, folder):
+        if _ATTEMPT_DIR.match(name) and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
+def new_attempt_path(table_root: str, batch_id: int) -> str:
+    return f"{table_root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def read_batches(spark: SparkSession, table_root: str, schema=None) -> DataFrame | None:
+    """All micro-batches of a sink table, one committed attempt each, with a ``batch`` column."""
+    paths = []
+    for name in list_children(spark, table_root):
+        m = _BATCH_DIR.match(name)
+        if m:
+            chosen = committed_attempt(spark, table_root, int(m.group(1)))
+            if chosen:
+                paths.append(chosen)
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", table_root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop("attempt")

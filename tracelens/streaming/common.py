@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracelens.schemas import ALL_TABLES
-from tracelens.sources.storage import is_directory, path_exists
+from tracelens.sources.storage import committed_attempt, is_directory, new_attempt_path, read_batches
 from tracelens.sources.tables import table_path
 
 
@@ -26,10 +26,15 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 
 def batch_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``<path>/batch=<id>``."""
+    """A ``foreachBatch`` function writing each micro-batch once under ``<path>/batch=<id>``.
+
+    A replayed batch that already has a committed attempt is skipped: Spark replays a
+    batch with the same input, so the committed attempt already holds its result.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        if committed_attempt(batch.sparkSession, path, batch_id) is None:
+            batch.write.mode("errorifexists").parquet(new_attempt_path(path, batch_id))
 
     return write
 
@@ -44,8 +49,8 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame | None:
     """Newest value of every key across the batch folders (later batches win)."""
-    if not path_exists(spark, path):
+    log = read_batches(spark, path)
+    if log is None:
         return None
-    log = spark.read.parquet(path)
     newest = F.max_by(F.struct(*values), F.col("batch"))
     return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -15,9 +15,15 @@ from tracelens.functions.columns import traced_time, window_of
 from tracelens.operators.intervals import split_into_windows
 from tracelens.schemas import EVICT, TASK_EVENTS, WINDOW_US
 from tracelens.sources.shard_lines import parse_event_lines
+from tracelens.sources.storage import read_batches
 from tracelens.streaming.common import batch_writer, latest_per_key, run_until_caught_up, stream_table
 
 
+_LOADED_TYPES = [("shard", "string"), ("line_no", "bigint")] + [
+    (f.name, f.dataType.simpleString()) for f in TASK_EVENTS.fields
+]
+
+
 def _start(updates: DataFrame, mode: str, sink_path: str, checkpoint: str, name: str):
     return (
         updates.writeStream.queryName(name)
@@ -108,14 +114,12 @@ def run_task_line_ingest(
     parsed = parse_event_lines(lines, "task_events")
     cols = ["shard", "line_no", *TASK_EVENTS.fieldNames()]
 
+    write_valid, write_quarantine = batch_writer(valid_path), batch_writer(quarantine_path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(
-            f"{valid_path}/batch={batch_id}"
-        )
-        batch.where(F.col("reason").isNotNull()).select("shard", "line_no", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine_path}/batch={batch_id}")
+        write_valid(batch.where(F.col("reason").isNull()).select(*cols), batch_id)
+        write_quarantine(batch.where(F.col("reason").isNotNull()).select("shard", "line_no", "line", "reason"), batch_id)
         batch.unpersist()
 
     q = (
@@ -126,4 +130,7 @@ def run_task_line_ingest(
         .start()
     )
     run_until_caught_up(q)
-    return spark.read.parquet(valid_path).select(*cols)
+    loaded = read_batches(spark, valid_path)
+    if loaded is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _LOADED_TYPES))
+    return loaded.select(*cols)
