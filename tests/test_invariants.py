@@ -79,3 +79,13 @@ def test_usage_validation_accounts_for_every_row(spark, data_dir):
     root = str(data_dir / "odd")
     total = sum(r.rows for r in jobs.usage_sample_validation(spark, root).collect())
     assert total == t.task_usage(spark, root).count()
+
+
+def test_merge_reruns_add_nothing(spark, data_dir):
+    root = str(data_dir / "odd")
+    from collections import Counter
+
+    first = Counter(tuple(r) for r in jobs.merge_task_event_shards(spark, root).collect())
+    second = Counter(tuple(r) for r in jobs.merge_task_event_shards(spark, root).collect())
+    assert first == second
+    assert max(first.values()) == 1

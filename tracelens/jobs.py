@@ -304,20 +304,27 @@ def parse_task_event_lines(spark: SparkSession, root: str) -> DataFrame:
     return _write(shards.parse_task_event_lines(lines), f"{ws}/valid")
 
 
-def _merge(spark: SparkSession, root: str, job: str, table: str, schema, merge, quarantine) -> DataFrame:
+def _merge(spark: SparkSession, root: str, job: str, table: str, schema, parse, quarantine) -> DataFrame:
     ws = storage.job_workspace(spark, job, root)
     lines = t.shard_lines(spark, root)
     _write(quarantine(lines), f"{ws}/quarantine")
-    current = storage.read_latest(spark, f"{ws}/{table}", schema)
-    log = current if current is not None else t.read_table(spark, root, table)
-    path = storage.write_new_version(merge(log, lines), f"{ws}/{table}")
-    return spark.read.schema(schema).parquet(path)
+    log_root = f"{ws}/{table}"
+    current = storage.read_all_versions(spark, log_root)
+    added = shards.rows_to_add(current, t.read_table(spark, root, table), parse(lines))
+    storage.write_new_version(added, log_root, partition_by=["day"])
+    return storage.read_all_versions(spark, log_root).select(*schema.fieldNames())
 
 
 def merge_job_event_shards(spark: SparkSession, root: str) -> DataFrame:
     """Merges valid new job lines into the job log, written as its next version."""
     return _merge(
-        spark, root, "merge_job_event_shards", "job_events", JOB_EVENTS, shards.merge_job_events, shards.job_line_quarantine
+        spark,
+        root,
+        "merge_job_event_shards",
+        "job_events",
+        JOB_EVENTS,
+        shards.parse_job_event_lines,
+        shards.job_line_quarantine,
     )
 
 
@@ -329,7 +336,7 @@ def merge_task_event_shards(spark: SparkSession, root: str) -> DataFrame:
         "merge_task_event_shards",
         "task_events",
         TASK_EVENTS,
-        shards.merge_task_events,
+        shards.parse_task_event_lines,
         shards.task_line_quarantine,
     )
 

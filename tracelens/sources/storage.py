@@ -109,6 +109,24 @@ def write_new_version(df: DataFrame, table_root: str, partition_by: list[str] |
     return path
 
 
+def committed_versions(spark: SparkSession, table_root: str) -> list[str]:
+    """Paths of all committed versions, oldest first."""
+    return [
+        f"{table_root}/{name}"
+        for name in list_children(spark, table_root)
+        if _VERSION_DIR.match(name) and path_exists(spark, f"{table_root}/{name}/_SUCCESS")
+    ]
+
+
+def read_all_versions(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Union of every committed version of an append-by-version table (a ``v`` column
+    names the version; partition columns of the versions are kept)."""
+    paths = committed_versions(spark, table_root)
+    if not paths:
+        return None
+    return spark.read.option("basePath", table_root).parquet(*paths)
+
+
 def read_latest(spark: SparkSession, table_root: str, schema) -> DataFrame | None:
     path = latest_version(spark, table_root)
     if path is None:
