@@ -264,13 +264,24 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
 
 
 def dedup_trace_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Writes a deduplicated copy of each trace log and reports rows, distinct rows and repeats."""
+    """Writes a deduplicated copy of each trace log and reports rows, distinct rows and repeats.
+
+    Each log is shuffled once, for its distinct copy; the counts are then read from the
+    source and the written copy.
+    """
     ws = storage.job_workspace(spark, "dedup_trace_logs", root)
     reports = []
     for name in TRACE_TABLES:
         df = t.read_table(spark, root, name)
-        _write(df.distinct(), f"{ws}/{name}")
-        reports.append(quality.repeat_counts(name, df))
+        copy = _write(df.distinct(), f"{ws}/{name}")
+        rows = df.agg(F.count("*").alias("rows"))
+        reports.append(
+            rows.select(
+                F.lit(name).alias("table_name"),
+                "rows",
+                copy.agg(F.count("*")).scalar().alias("distinct_rows"),
+            ).withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
+        )
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -278,11 +289,19 @@ def dedup_trace_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_sample_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Writes clean and quarantined usage tables and returns rows per reason."""
+    """Writes clean and quarantined usage tables and returns rows per reason.
+
+    The grouping of valid samples is computed once and kept on disk for both writes.
+    """
+    from pyspark import StorageLevel
+
     ws = storage.job_workspace(spark, "usage_sample_validation", root)
-    clean, quarantined = quality.classify_usage(t.task_usage(spark, root))
+    usage = t.task_usage(spark, root)
+    groups = quality.valid_usage_groups(usage).persist(StorageLevel.DISK_ONLY)
+    clean, quarantined = quality.classify_usage(usage, groups)
     clean_t = _write(clean, f"{ws}/clean")
     quarantine_t = _write(quarantined, f"{ws}/quarantine")
+    groups.unpersist()
     valid = clean_t.agg(F.lit("valid").alias("reason"), F.count("*").alias("rows"))
     bad = quarantine_t.groupBy("reason").agg(F.count("*").alias("rows"))
     return valid.unionByName(bad).where(F.col("rows") > 0)

@@ -37,23 +37,28 @@ def usage_rejection_reason() -> F.Column:
     )
 
 
-def classify_usage(task_usage: DataFrame) -> tuple[DataFrame, DataFrame]:
+def valid_usage_groups(task_usage: DataFrame) -> DataFrame:
+    """Distinct valid samples with ``_copies``, how often each occurs (partial aggregation)."""
+    reasoned = task_usage.withColumn("reason", usage_rejection_reason())
+    return reasoned.where(F.col("reason").isNull()).groupBy(*task_usage.columns).agg(F.count("*").alias("_copies"))
+
+
+def classify_usage(task_usage: DataFrame, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Splits samples into (clean, quarantined).
 
     Clean holds one copy of every distinct valid sample. Quarantined holds every invalid
     sample with its ``reason``, plus the extra copies of repeated valid samples with reason
-    'repeat'; together they account for every input row.
+    'repeat'; together they account for every input row. ``groups`` may pass in
+    :func:`valid_usage_groups` already computed (and persisted) by the caller.
     """
     cols = task_usage.columns
-    reasoned = task_usage.withColumn("reason", usage_rejection_reason())
-    valid = reasoned.where(F.col("reason").isNull()).groupBy(*cols).agg(F.count("*").alias("_copies"))
+    valid = groups if groups is not None else valid_usage_groups(task_usage)
     clean = valid.select(*cols)
     extra = valid.where(F.col("_copies") > 1).select(
         *cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")
     )
-    quarantined = reasoned.where(F.col("reason").isNotNull()).unionByName(
-        extra.select(*cols, F.lit("repeat").alias("reason"))
-    )
+    invalid = task_usage.withColumn("reason", usage_rejection_reason()).where(F.col("reason").isNotNull())
+    quarantined = invalid.unionByName(extra.select(*cols, F.lit("repeat").alias("reason")))
     return clean, quarantined
 
 
