@@ -83,3 +83,28 @@ def test_task_line_ingest_loads_each_line_once(spark, data_dir):
     assert got.count() == again.count() == len(want)
     keys = again.groupBy("shard", "line_no").count().where("count > 1").count()
     assert keys == 0
+
+
+def test_late_usage_report_uses_the_previous_batches_watermark(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    root = str(data_dir / "sf0.01")
+    usage = t.task_usage(spark, root)
+    scratch = tempfile.mkdtemp(prefix="tracelens-stream-")
+    staged = _deliver(usage, scratch, 3)
+    live, ws = f"{scratch}/live", f"{scratch}/ws"
+    # Deliver newest-first so that later files hold samples far behind the watermark.
+    parts = [pq.read_table(p).to_pandas() for p in staged]
+    order = sorted(range(3), key=lambda i: -parts[i]["end_us"].max())
+    for i in order:
+        _arrive(spark, staged[i], f"{live}/task_usage", "task_usage")
+        got = streams.run_late_usage_report(spark, live, ws, max_files_per_trigger=1)
+    high, want = None, 0
+    for i in order:
+        p = parts[i]
+        ok = p["end_us"].where((p["end_us"] >= 0) & (p["end_us"] < 2**63 - 1))
+        if high is not None:
+            want += int((ok < high - 3_600_000_000).sum())
+        m = ok.max()
+        high = m if high is None else max(high, m)
+    assert got.count() == want

@@ -10,11 +10,12 @@ table read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.plans import approx, arrival, attributes, colocation, families, learning, lifecycle, load, machines, quality, report, resources, scheduling, shards, usage
-from tracelens.schemas import JOB_EVENTS, TASK_EVENTS, TRACE_TABLES
+from tracelens.schemas import JOB_EVENTS, MACHINE_INVENTORY, TASK_EVENTS, TRACE_TABLES
 from tracelens.sources import storage
 from tracelens.sources import tables as t
 from tracelens.streaming import jobs as streams
@@ -260,7 +261,9 @@ def constrained_tasks_by_class(spark: SparkSession, root: str) -> DataFrame:
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Writes ``df`` as the next version of the table at ``path`` and reads it back."""
     version = storage.write_new_version(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(version) if not partition_by else df.sparkSession.read.parquet(version)
+    reader = df.sparkSession.read
+    # Partitioned tables get their partition columns back from the folder names.
+    return reader.parquet(version) if partition_by else reader.schema(df.schema).parquet(version)
 
 
 def dedup_trace_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -293,8 +296,6 @@ def usage_sample_validation(spark: SparkSession, root: str) -> DataFrame:
 
     The grouping of valid samples is computed once and kept on disk for both writes.
     """
-    from pyspark import StorageLevel
-
     ws = storage.job_workspace(spark, "usage_sample_validation", root)
     usage = t.task_usage(spark, root)
     groups = quality.valid_usage_groups(usage).persist(StorageLevel.DISK_ONLY)
@@ -372,8 +373,6 @@ def machine_capacity_history(spark: SparkSession, root: str) -> DataFrame:
 
 def machine_inventory_latest(spark: SparkSession, root: str) -> DataFrame:
     """Upserts the current machine inventory into a table keyed by machine_id."""
-    from tracelens.schemas import MACHINE_INVENTORY
-
     ws = storage.job_workspace(spark, "machine_inventory_latest", root)
     current = storage.read_latest(spark, f"{ws}/inventory", MACHINE_INVENTORY)
     update = machines.machine_inventory_latest(t.machine_events(spark, root))

@@ -15,7 +15,8 @@ from tracelens.functions.columns import seconds, window_of
 from tracelens.operators.intervals import split_into_windows
 from tracelens.operators.joins import broadcast_if_small
 from tracelens.plans.machines import machine_capacity_history
-from tracelens.schemas import END_OF_TRACE_US, EVICT, RESOURCES, TASK_KEY, WINDOW_US
+from tracelens.operators.topk import top_k_per_group
+from tracelens.schemas import END_OF_TRACE_US, EVICT, HOUR_US, RESOURCES, SCHEDULE, TASK_KEY, WINDOW_US
 
 
 def machine_load(task_usage: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
@@ -205,8 +206,6 @@ def usage_rollup_hourly(task_usage: DataFrame) -> DataFrame:
 
     Columns: machine_id, hour, samples, tasks, cpu_seconds, memory_seconds, peak_cpu, day.
     """
-    from tracelens.schemas import HOUR_US
-
     kept = task_usage.where(
         (F.col("start_us") >= 0) & (F.col("end_us") > F.col("start_us")) & (F.col("end_us") < F.lit(END_OF_TRACE_US))
     ).distinct()
@@ -228,9 +227,6 @@ def eviction_hotspots(task_events: DataFrame, k: int = 100) -> DataFrame:
     Counts are of distinct event rows on each machine; ties go to the smaller machine id.
     Columns: rank, machine_id, schedules, evictions, rate.
     """
-    from tracelens.operators.topk import top_k_per_group
-    from tracelens.schemas import SCHEDULE
-
     rows = task_events.where(F.col("machine_id").isNotNull() & F.col("event_type").isin(SCHEDULE, EVICT)).distinct()
     per_machine = rows.groupBy("machine_id").agg(
         F.count_if(F.col("event_type") == SCHEDULE).alias("schedules"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tracelens.functions.columns import seconds
 from tracelens.operators.joins import broadcast_if_small
 from tracelens.plans.lifecycle import task_attempts
-from tracelens.plans.machines import machine_inventory_latest
+from tracelens.plans.machines import machine_capacity_history, machine_inventory_latest
 from tracelens.schemas import END_OF_TRACE_US, TASK_KEY
 
 
@@ -249,8 +249,6 @@ def usage_on_offline_machines(task_usage: DataFrame, machine_events: DataFrame)
     check). Samples are first semi-joined to the periods, so only the few overlapping
     rows are deduplicated. Columns: machine_id, samples, overlap_s.
     """
-    from tracelens.plans.machines import machine_capacity_history
-
     down = machine_capacity_history(machine_events).where(F.col("state") == "down").select(
         "machine_id", F.col("valid_from_us").alias("d_from"), F.coalesce("valid_to_us", F.lit(END_OF_TRACE_US)).alias("d_to")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.columns import traced_time, window_of
 from tracelens.operators.intervals import split_into_windows
-from tracelens.schemas import EVICT, TASK_EVENTS, WINDOW_US
+from tracelens.schemas import END_OF_TRACE_US, EVICT, HOUR_US, TASK_EVENTS, WINDOW_US
 from tracelens.sources.shard_lines import parse_event_lines
 from tracelens.sources.storage import read_batches
 from tracelens.streaming.common import batch_writer, latest_per_key, run_until_caught_up, stream_table
@@ -134,3 +134,71 @@ def run_task_line_ingest(
     if loaded is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _LOADED_TYPES))
     return loaded.select(*cols)
+
+
+def run_late_usage_report(
+    spark: SparkSession,
+    root: str,
+    workspace: str,
+    allowed_lateness_us: int = HOUR_US,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Reports usage samples that arrive behind the stream's event-time watermark.
+
+    The event time of a sample is its end. As in Spark's own watermarking, the watermark
+    for micro-batch ``n`` is the largest event time of batches before ``n`` minus the
+    allowed lateness; a sample of batch ``n`` whose end lies below it is late (a
+    watermarked aggregation would drop it). The largest event time so far is kept as a
+    one-row progress table per batch, so a restart resumes with the right watermark.
+
+    Returns the late samples so far: batch, start_us, end_us, job_id, task_index,
+    machine_id, watermark_us, behind_us.
+    """
+    progress_path, late_path = f"{workspace}/progress", f"{workspace}/late"
+    write_progress, write_late = batch_writer(progress_path), batch_writer(late_path)
+    source = stream_table(spark, root, "task_usage", max_files_per_trigger)
+    event = F.when((F.col("end_us") >= 0) & (F.col("end_us") < F.lit(END_OF_TRACE_US)), F.col("end_us"))
+    samples = source.select("start_us", "end_us", "job_id", "task_index", "machine_id").withColumn("_event", event)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        seen = read_batches(session, progress_path)
+        earlier = None
+        if seen is not None:
+            earlier = seen.where(F.col("batch") < batch_id).agg(F.max("max_event_us")).first()[0]
+        batch.persist()
+        if earlier is not None:
+            watermark = earlier - allowed_lateness_us
+            late = batch.where(F.col("_event") < F.lit(watermark)).select(
+                "start_us",
+                "end_us",
+                "job_id",
+                "task_index",
+                "machine_id",
+                F.lit(watermark).alias("watermark_us"),
+                (F.lit(watermark) - F.col("end_us")).alias("behind_us"),
+            )
+            write_late(late, batch_id)
+        newest = batch.agg(F.max("_event").alias("m")).first()[0]
+        high = max(v for v in (earlier, newest, -1) if v is not None)
+        write_progress(session.createDataFrame([(high,)], "max_event_us bigint"), batch_id)
+        batch.unpersist()
+
+    q = (
+        samples.writeStream.queryName("late_usage_report")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{workspace}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(q)
+    late = read_batches(spark, late_path)
+    if late is None:
+        return spark.createDataFrame(
+            [],
+            "batch int, start_us bigint, end_us bigint, job_id bigint, task_index int, machine_id bigint,"
+            " watermark_us bigint, behind_us bigint",
+        )
+    return late.select(
+        "batch", "start_us", "end_us", "job_id", "task_index", "machine_id", "watermark_us", "behind_us"
+    )
