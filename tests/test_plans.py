@@ -24,6 +24,7 @@ BATCH_ANALYSES = [
     "machine_attribute_state", "attribute_coverage", "constraint_satisfying_machines",
     "constraint_violations", "constrained_tasks_by_class", "approx_distinct_tasks_per_machine",
     "approx_top_jobs_by_cpu", "approx_usage_quantiles_by_class", "late_usage_samples",
+    "scheduling_delay_by_priority", "platform_capacity", "eviction_hotspots",
 ]
 
 # Windows without a partition key, allowed only over tables of bounded size:

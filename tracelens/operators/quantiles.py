@@ -6,7 +6,9 @@ bounded groups (the windows of one machine) but not for groups that grow with th
 globally by (group, value) with a range shuffle, numbers rows inside each sorted
 partition, turns per-partition counts into offsets, and then fetches only the two
 neighbouring ranks each quantile needs. No task holds more than its own range partition,
-and a hot group simply spans several partitions.
+and a hot group simply spans several partitions. If a partition is recomputed after an
+executor is lost, equal values may come out in another order, but every rank still holds
+the same value, so the result does not change.
 
 The offset and target tables hold one row per (group, partition) and per (group, rank
 wanted); they are joined without a broadcast hint so that adaptive execution broadcasts
