@@ -53,7 +53,7 @@ def test_heavy_jobs_found(spark, data_dir, dataset):
         assert share == pytest.approx(by_job.loc[j, "share"], rel=0.01)
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1", "odd"])
 def test_usage_quantiles_rank_error(spark, data_dir, dataset):
     root = data_dir / dataset
     got = jobs.approx_usage_quantiles_by_class(spark, str(root)).collect()

@@ -1,7 +1,7 @@
 """Approximate and heavy-hitter summaries of usage.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles) merge
-partial states across partitions, so a machine or class that holds a third of all rows
+Sketches (HyperLogLog++ for distinct counts, KLL for quantiles) merge partial states
+across partitions and keys, so a machine, task or class that holds a third of all rows
 costs one small sketch per partition instead of one large group.
 """
 
@@ -44,20 +44,31 @@ def approx_top_jobs_by_cpu(task_usage: DataFrame, min_share: float = 0.01) -> Da
     return per_job.select("job_id", "cpu_seconds", share.alias("share")).where(F.col("share") >= min_share)
 
 
-def approx_usage_quantiles_by_class(
-    task_events: DataFrame, task_usage: DataFrame, accuracy: int = 10_000
-) -> DataFrame:
+def approx_usage_quantiles_by_class(task_events: DataFrame, task_usage: DataFrame, k: int = 2000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of CPU rate per smallest task class.
 
-    ``percentile_approx`` with ``accuracy`` keeps the rank error below n / accuracy.
+    Each task's samples are first folded into a KLL quantile sketch (with their count), so
+    a task with a huge share of the samples becomes one sketch before anything is joined;
+    the per-task sketches are joined with the per-task classes and merged per class. With
+    ``k`` = 2000 the rank error of a KLL sketch stays well below 1% of the samples.
     Columns: scheduling_class, samples, p50, p90, p99.
     """
     classes = task_events.groupBy(*TASK_KEY).agg(F.min("scheduling_class").alias("scheduling_class")).where(
         F.col("scheduling_class").isNotNull()
     )
-    rates = task_usage.where(F.col("cpu_rate").isNotNull()).select(*TASK_KEY, "cpu_rate").join(classes, list(TASK_KEY))
-    q = F.percentile_approx("cpu_rate", [0.5, 0.9, 0.99], accuracy)
-    out = rates.groupBy("scheduling_class").agg(F.count("*").alias("samples"), q.alias("_q"))
-    return out.select(
-        "scheduling_class", "samples", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
+    per_task = (
+        task_usage.where(F.col("cpu_rate").isNotNull())
+        .groupBy(*TASK_KEY)
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("cpu_rate", k).alias("sketch"))
+    )
+    per_class = per_task.join(classes, list(TASK_KEY)).groupBy("scheduling_class").agg(
+        F.sum("n").alias("samples"), F.kll_merge_agg_double("sketch", k).alias("sketch")
+    )
+    q = F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
+    return per_class.select(
+        "scheduling_class",
+        "samples",
+        q[0].alias("p50"),
+        q[1].alias("p90"),
+        q[2].alias("p99"),
     )
