@@ -57,7 +57,7 @@ def is_holdout(job_id: F.Column) -> F.Column:
 def train_eviction_model(task_events: DataFrame, seed: int = 7) -> PipelineModel:
     """Fits a gradient-boosted tree classifier on the training tasks only."""
     train = _with_feature_vector(eviction_examples(task_events).where(~is_holdout(F.col("job_id"))))
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=15, maxDepth=5, seed=seed)
     return Pipeline(stages=[gbt]).fit(train)
 
 
