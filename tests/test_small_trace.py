@@ -146,3 +146,23 @@ def test_peak_eviction_correlation(trace):
         ("disk", 6, 3, 2, 0, 0.0, 2 / 3, -0.201236),
     ]
     assert rows_equal(got, want, rel=1e-5)
+
+
+def test_preemption_needs_a_recent_higher_priority_scheduling(spark):
+    # Made-up events on machine 5: evictions at 100 s and 61 s, schedulings around them.
+    s = 1_000_000
+    rows = [
+        (100 * s, 1, 0, 5, 2, 0),  # evicted, priority 0
+        (70 * s, 2, 0, 5, 1, 9),  # higher priority, 30 s before: preemption
+        (61 * s, 3, 0, 5, 2, 4),  # evicted, priority 4, in the next 60 s bucket
+        (10 * s, 4, 0, 5, 1, 5),  # higher priority, 51 s before, previous bucket: preemption
+        (200 * s, 5, 0, 5, 2, 4),  # evicted, priority 4
+        (130 * s, 6, 0, 5, 1, 9),  # 70 s before: too early
+        (200 * s, 7, 0, 5, 1, 4),  # same priority, same time: not higher
+        (200 * s, 8, 0, 6, 1, 9),  # other machine
+    ]
+    df = spark.createDataFrame(
+        [(t, None, j, i, m, e, "u", 0, p, None, None, None, 0) for t, j, i, m, e, p in rows], TASK_EVENTS
+    )
+    got = {r.priority: (r.evictions, r.preempted) for r in scheduling.preemption_share_by_priority(df).collect()}
+    assert got == {0: (1, 1), 4: (2, 1)}

@@ -475,3 +475,11 @@ def platform_capacity(spark: SparkSession, root: str) -> DataFrame:
 
 def eviction_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return load.eviction_hotspots(t.task_events(spark, root))
+
+
+def outage_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return machines.outage_duration_histogram(t.machine_events(spark, root))
+
+
+def preemption_share_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    return scheduling.preemption_share_by_priority(t.task_events(spark, root))

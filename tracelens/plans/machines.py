@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions.columns import seconds, state_name, traced_time
+from tracelens.functions.columns import bit_length_bucket, seconds, state_name, traced_time
 from tracelens.schemas import DAY_US, END_OF_TRACE_US, MACHINE_ADD, MACHINE_REMOVE, MACHINE_UPDATE
 
 
@@ -184,3 +184,17 @@ def platform_capacity(machine_events: DataFrame) -> DataFrame:
         F.sum(F.when(up, F.col("cpus"))).alias("cpus_up"),
         F.sum(F.when(up, F.col("memory"))).alias("memory_up"),
     )
+
+
+def outage_duration_histogram(machine_events: DataFrame) -> DataFrame:
+    """How long machines stay offline: outages by power-of-two bucket of whole seconds.
+
+    Columns: bucket, outages, machines, total_s.
+    """
+    outages = machine_outages(machine_events)
+    whole_s = F.floor(F.col("duration_us") / F.lit(1_000_000))
+    return outages.groupBy(bit_length_bucket(whole_s).alias("bucket")).agg(
+        F.count("*").alias("outages"),
+        F.count_distinct("machine_id").alias("machines"),
+        F.sum(seconds("duration_us")).alias("total_s"),
+    )

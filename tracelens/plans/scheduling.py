@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.functions.columns import verdict
-from tracelens.schemas import EVICT, TASK_KEY
+from tracelens.functions.columns import traced_time, verdict
+from tracelens.schemas import EVICT, SCHEDULE, TASK_KEY
 
 
 def jobs_per_class(job_events: DataFrame) -> DataFrame:
@@ -103,3 +103,43 @@ def job_class_changes(job_events: DataFrame) -> DataFrame:
         F.max("scheduling_class").alias("max_class"),
     )
     return per_job.where(F.col("classes") >= 2)
+
+
+def preemption_share_by_priority(task_events: DataFrame, lookback_us: int = 60_000_000) -> DataFrame:
+    """How many evictions look like preemption, per priority of the evicted row.
+
+    An eviction (distinct row with a machine, inside the trace) counts as preempted when a
+    task of strictly higher priority was scheduled on the same machine within
+    ``lookback_us`` before it (inclusive). The time-range join is an equi-join on
+    (machine, time bucket of ``lookback_us``) against the schedulings of the same and the
+    previous bucket, so each eviction meets only schedulings near it in time.
+    Columns: priority, evictions, preempted, share.
+    """
+    rows = task_events.where(F.col("machine_id").isNotNull() & traced_time("time_us")).select(
+        "time_us", "job_id", "task_index", "machine_id", "event_type", "priority"
+    )
+    evictions = rows.where(F.col("event_type") == EVICT).distinct()
+    bucket = F.floor(F.col("time_us") / F.lit(lookback_us)).cast("bigint")
+    schedules = (
+        rows.where(F.col("event_type") == SCHEDULE)
+        .select("machine_id", F.col("time_us").alias("s_time"), F.col("priority").alias("s_priority"))
+        .withColumn("bucket", F.floor(F.col("s_time") / F.lit(lookback_us)).cast("bigint"))
+        # Reduce to the highest priority per (machine, bucket, time) before the join.
+        .groupBy("machine_id", "bucket", "s_time")
+        .agg(F.max("s_priority").alias("s_priority"))
+    )
+    probes = evictions.withColumn("_b", bucket).withColumn(
+        "bucket", F.explode(F.array(F.col("_b") - 1, F.col("_b")))
+    )
+    near = probes.join(schedules, ["machine_id", "bucket"]).where(
+        (F.col("s_time") <= F.col("time_us"))
+        & (F.col("s_time") >= F.col("time_us") - F.lit(lookback_us))
+        & (F.col("s_priority") > F.col("priority"))
+    )
+    keys = ["time_us", "job_id", "task_index", "machine_id", "event_type", "priority"]
+    preempted = near.select(*keys).distinct().withColumn("_pre", F.lit(True))
+    flagged = evictions.join(preempted, keys, "left")
+    out = flagged.groupBy("priority").agg(
+        F.count("*").alias("evictions"), F.count_if(F.col("_pre").isNotNull()).alias("preempted")
+    )
+    return out.withColumn("share", F.col("preempted") / F.col("evictions"))
