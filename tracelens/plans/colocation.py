@@ -42,8 +42,8 @@ def _per_job(task_usage: DataFrame) -> DataFrame:
 def job_colocation(task_usage: DataFrame) -> DataFrame:
     """For each job with several placements, the share of them on its most used machine.
 
-    A job whose only task ran on two machines qualifies (share 0.5), as in the original
-    question. Columns: job_id, placements, on_top_machine, share.
+    Placements, not tasks, are counted, so a job whose only task ran on two machines
+    qualifies (share 0.5). Columns: job_id, placements, on_top_machine, share.
     """
     return _per_job(task_usage).select("job_id", "placements", "on_top_machine", "share")
 

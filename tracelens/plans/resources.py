@@ -87,8 +87,9 @@ def _overlap(requesters: DataFrame, consumers: DataFrame) -> DataFrame:
 def request_usage_overlap(task_events: DataFrame, task_usage: DataFrame, k: int = 100) -> DataFrame:
     """Per resource: top request rows whose task is a top consumer, over the number of consumers.
 
-    Repeated request rows of one task each count, so coverage can exceed 1; this keeps the
-    original question's calculation. Columns: resource, matched, consumers, coverage, verdict.
+    Repeated request rows of one task each count, so coverage can exceed 1; the report's
+    q6 figures use this form, :func:`request_usage_overlap_distinct` ranks tasks instead.
+    Columns: resource, matched, consumers, coverage, verdict.
     """
     return _overlap(top_requests(task_events, k), top_consumers(task_usage, k))
 

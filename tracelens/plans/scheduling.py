@@ -28,7 +28,8 @@ def jobs_per_class(job_events: DataFrame) -> DataFrame:
 def task_indexes_per_class(task_events: DataFrame) -> DataFrame:
     """Task index values, pooled across all jobs, counted by smallest class.
 
-    Index 0 of every job forms one group; this keeps the original question's pooled view.
+    Index 0 of every job forms one group: a pooled view of index values, kept beside the
+    per-task count of :func:`tasks_per_class`.
     Columns: scheduling_class, task_indexes.
     """
     per_index = (
