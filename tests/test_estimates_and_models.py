@@ -157,3 +157,36 @@ def test_late_samples_match_running_maximum(spark, data_dir, dataset):
         for r in jobs.late_usage_samples(spark, str(root)).collect()
     )
     assert got == want
+
+
+def test_load_forecast_beats_last_value_on_held_out_windows(spark, data_dir):
+    from tracelens.plans.learning import evaluate_load_forecast
+    from tracelens.sources import tables
+
+    r = evaluate_load_forecast(tables.task_usage(spark, str(data_dir / "sf0.1"))).first()
+    assert r.cells > 1000
+    assert r.model_mae < r.last_value_mae and r.model_rmse < r.last_value_rmse
+
+
+def test_forecast_targets_each_machines_next_window(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    got = jobs.machine_load_forecast(spark, root).collect()
+    last = dict(
+        _con(data_dir / "sf0.01").execute(
+            """SELECT machine_id, max((end_us - 1) // 300000000) FROM task_usage
+               WHERE cpu_rate IS NOT NULL AND start_us >= 0 AND end_us > start_us AND end_us < 9223372036854775807
+               GROUP BY machine_id"""
+        ).fetchall()
+    )
+    assert {r.machine_id: r.window_id for r in got} == {m: w + 1 for m, w in last.items()}
+    assert all(r.forecast >= 0 for r in got)
+
+
+def test_capacity_families_group_equal_machines(spark, data_dir):
+    rows = jobs.machine_capacity_clusters(spark, str(data_dir / "sf0.01")).toPandas()
+    assert rows["machine_id"].is_unique
+    assert rows.groupby(["cpus", "memory"])["family"].nunique().max() == 1
+    for _, g in rows.groupby("family"):
+        assert g["cpus"].mean() == pytest.approx(g["family_cpus"].iloc[0])
+        assert g["memory"].mean() == pytest.approx(g["family_memory"].iloc[0])
+        assert len(g) == g["family_machines"].iloc[0]

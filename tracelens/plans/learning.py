@@ -112,6 +112,37 @@ def _lagged_cpu_load(task_usage: DataFrame, lags: int, window_us: int) -> DataFr
     return out.withColumn("recent_mean", F.coalesce(F.avg("load").over(recent), F.lit(0.0)))
 
 
+FORECAST_FEATURES = ["lag1", "lag2", "lag3", "recent_mean"]
+
+
+def evaluate_load_forecast(task_usage: DataFrame, holdout_fraction: float = 0.2, window_us: int = WINDOW_US) -> DataFrame:
+    """Held-out accuracy of the forecast: the model is fitted on the earlier windows and
+    scored on the last ``holdout_fraction`` of the trace's windows, next to two baselines
+    (the previous window's load, and the mean of the last hour).
+
+    Columns: cells, model_mae, last_value_mae, recent_mean_mae, model_rmse, last_value_rmse.
+    """
+    history = _lagged_cpu_load(task_usage, 3, window_us)
+    first, last = F.min("window_id"), F.max("window_id")
+    bounds = history.agg(first.alias("lo"), last.alias("hi"))
+    cut = bounds.select((F.col("hi") - (F.col("hi") - F.col("lo")) * holdout_fraction).alias("cut")).scalar()
+    assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
+    model = LinearRegression(featuresCol="features", labelCol="load", regParam=0.01).fit(
+        assembler.transform(history.where(F.col("window_id") < cut))
+    )
+    scored = model.transform(assembler.transform(history.where(F.col("window_id") >= cut)))
+    err = F.greatest(F.col("prediction"), F.lit(0.0)) - F.col("load")
+    naive = F.col("lag1") - F.col("load")
+    return scored.agg(
+        F.count("*").alias("cells"),
+        F.avg(F.abs(err)).alias("model_mae"),
+        F.avg(F.abs(naive)).alias("last_value_mae"),
+        F.avg(F.abs(F.col("recent_mean") - F.col("load"))).alias("recent_mean_mae"),
+        F.sqrt(F.avg(err * err)).alias("model_rmse"),
+        F.sqrt(F.avg(naive * naive)).alias("last_value_rmse"),
+    )
+
+
 def machine_load_forecast(task_usage: DataFrame, lags: int = 3, window_us: int = WINDOW_US) -> DataFrame:
     """Forecasts each machine's CPU load in the window after its latest one.
 
