@@ -27,9 +27,14 @@ def _length_s() -> F.Column:
 
 
 def distinct_usage(task_usage: DataFrame) -> DataFrame:
-    """Distinct samples with a proper in-trace interval, hash-partitioned by task so that
-    per-task aggregation afterwards needs no second shuffle."""
-    return task_usage.where(_in_trace_interval()).repartition(*TASK_KEY).distinct()
+    """Distinct samples with a proper in-trace interval.
+
+    The distinct step hashes whole rows, so a task that holds a third of all samples is
+    still spread over every partition; per-task sums that follow combine map-side before
+    their own (small) shuffle. Partitioning by task first would save that second shuffle
+    but put a hot task's samples into a single partition.
+    """
+    return task_usage.where(_in_trace_interval()).distinct()
 
 
 def task_users(task_events: DataFrame) -> DataFrame:
