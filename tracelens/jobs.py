@@ -483,3 +483,7 @@ def outage_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def preemption_share_by_priority(spark: SparkSession, root: str) -> DataFrame:
     return scheduling.preemption_share_by_priority(t.task_events(spark, root))
+
+
+def request_overcommit_by_machine(spark: SparkSession, root: str) -> DataFrame:
+    return usage.request_overcommit_by_machine(t.task_events(spark, root), t.machine_events(spark, root))

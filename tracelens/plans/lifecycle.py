@@ -105,17 +105,24 @@ def _task_order() -> Window:
 def task_attempts(task_events: DataFrame) -> DataFrame:
     """Splits each task's history into attempts, one per SCHEDULE row.
 
-    Rows are ordered by (time, event type, machine with nulls first). An attempt ends at the first terminal row
-    (evict, fail, finish, kill, lost) after its SCHEDULE and before the next one.
-    Columns: job_id, task_index, attempt, machine_id, start_us, end_us, outcome.
+    Rows are ordered by (time, event type, machine with nulls first). An attempt ends at
+    the first terminal row (evict, fail, finish, kill, lost) after its SCHEDULE and before
+    the next one. Columns: job_id, task_index, attempt, machine_id, start_us, end_us, outcome.
     """
+    return attempts_with_requests(task_events).drop("cpu_request", "memory_request")
+
+
+def attempts_with_requests(task_events: DataFrame) -> DataFrame:
+    """:func:`task_attempts` plus the CPU and memory request carried by each SCHEDULE row."""
     d = distinct_task_events(task_events)
     is_schedule = (F.col("event_type") == SCHEDULE).cast("int")
     numbered = d.withColumn(
         "attempt", F.sum(is_schedule).over(_task_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).where(F.col("attempt") > 0)
     per_attempt = numbered.groupBy(*TASK_KEY, "attempt").agg(
-        F.min(F.when(F.col("event_type") == SCHEDULE, F.struct("time_us", "machine_id"))).alias("_open"),
+        F.min(
+            F.when(F.col("event_type") == SCHEDULE, F.struct("time_us", "machine_id", "cpu_request", "memory_request"))
+        ).alias("_open"),
         F.min(F.when(_terminal(), F.struct(F.col("time_us").alias("t"), F.col("event_type").alias("e")))).alias("_end"),
     )
     return per_attempt.select(
@@ -125,6 +132,8 @@ def task_attempts(task_events: DataFrame) -> DataFrame:
         F.col("_open.time_us").alias("start_us"),
         F.col("_end.t").alias("end_us"),
         F.col("_end.e").alias("outcome"),
+        F.col("_open.cpu_request").alias("cpu_request"),
+        F.col("_open.memory_request").alias("memory_request"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.columns import seconds
 from tracelens.operators.joins import broadcast_if_small
-from tracelens.plans.lifecycle import task_attempts
+from tracelens.plans.lifecycle import attempts_with_requests, task_attempts
 from tracelens.plans.machines import machine_capacity_history, machine_inventory_latest
 from tracelens.schemas import END_OF_TRACE_US, TASK_KEY
 
@@ -269,3 +269,56 @@ def usage_on_offline_machines(task_usage: DataFrame, machine_events: DataFrame)
         .agg(F.sum(seconds(overlap)).alias("overlap_s"))
     )
     return samples.join(overlap_s, "machine_id")
+
+
+def request_overcommit_by_machine(task_events: DataFrame, machine_events: DataFrame) -> DataFrame:
+    """How far the CPU requested by running tasks exceeds each machine's capacity.
+
+    Each attempt with a machine holds the CPU request of its SCHEDULE row (null counts as
+    0) from its start until its end, or until the horizon (the last in-trace task event)
+    when it never ends. Requests committed on a machine form a step function: +request at
+    each start, -request at each end, applied in time order with ends before starts at the
+    same time, summed by a running window per machine (a sweep, not an explosion into
+    windows). Capacity is the machine's largest recorded CPUs.
+    Columns: machine_id, attempts, peak_committed_cpu, capacity, peak_ratio, over_capacity_s.
+    """
+    events = task_events.where(F.col("time_us") < F.lit(END_OF_TRACE_US))
+    horizon = events.agg(F.max("time_us")).scalar()
+    att = attempts_with_requests(task_events).where(
+        F.col("machine_id").isNotNull() & (F.col("start_us") < F.lit(END_OF_TRACE_US))
+    ).select(
+        "machine_id",
+        "start_us",
+        F.when(F.col("end_us") < F.lit(END_OF_TRACE_US), F.col("end_us")).alias("end_us"),
+        F.coalesce("cpu_request", F.lit(0.0)).alias("req"),
+    ).where(F.col("end_us").isNull() | (F.col("end_us") > F.col("start_us")))
+    steps = att.select("machine_id", F.col("start_us").alias("t"), F.col("req").alias("d")).unionByName(
+        att.where(F.col("end_us").isNotNull()).select(
+            "machine_id", F.col("end_us").alias("t"), (-F.col("req")).alias("d")
+        )
+    )
+    per_time = steps.groupBy("machine_id", "t").agg(F.sum("d").alias("d"))
+    w = Window.partitionBy("machine_id").orderBy("t")
+    committed = per_time.select(
+        "machine_id",
+        "t",
+        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("committed"),
+        (F.coalesce(F.lead("t").over(w), F.greatest(F.lit(horizon), F.col("t"))) - F.col("t")).alias("length_us"),
+    )
+    capacity = machine_events.groupBy("machine_id").agg(F.max("cpus").alias("capacity"))
+    counts = att.groupBy("machine_id").agg(F.count("*").alias("attempts"))
+    joined = committed.join(broadcast_if_small(capacity, size_source=machine_events), "machine_id", "left")
+    over = F.when(F.col("committed") > F.col("capacity") + F.lit(1e-9), F.col("length_us")).otherwise(F.lit(0))
+    per_machine = joined.groupBy("machine_id").agg(
+        F.max("committed").alias("peak_committed_cpu"),
+        F.first("capacity").alias("capacity"),
+        F.sum(over).alias("_over_us"),
+    )
+    return per_machine.join(counts, "machine_id").select(
+        "machine_id",
+        "attempts",
+        "peak_committed_cpu",
+        "capacity",
+        F.when(F.col("capacity") > 0, F.col("peak_committed_cpu") / F.col("capacity")).alias("peak_ratio"),
+        F.when(F.col("capacity").isNotNull(), seconds("_over_us")).alias("over_capacity_s"),
+    )
