@@ -190,3 +190,24 @@ def test_capacity_families_group_equal_machines(spark, data_dir):
         assert g["cpus"].mean() == pytest.approx(g["family_cpus"].iloc[0])
         assert g["memory"].mean() == pytest.approx(g["family_memory"].iloc[0])
         assert len(g) == g["family_machines"].iloc[0]
+
+
+def test_late_samples_follow_file_name_order(spark, data_dir):
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from tracelens.plans.arrival import late_usage_samples
+
+    usage = pq.read_table(f"{data_dir / 'sf0.01'}/task_usage.parquet").to_pandas()
+    folder = tempfile.mkdtemp(prefix="tracelens-arrival-")
+    # Three shards, named in delivery order, each written as its own file.
+    chunks = [usage.iloc[i::3] for i in range(3)][::-1]
+    for n, chunk in enumerate(chunks):
+        chunk.to_parquet(f"{folder}/part-{n:05d}.parquet", index=False)
+    arrived = __import__("pandas").concat(chunks, ignore_index=True)
+    event = arrived["end_us"].where((arrived["end_us"] >= 0) & (arrived["end_us"] < END))
+    watermark = event.astype("float64").cummax().shift(1) - 3_600_000_000
+    want = int((event.notna() & (event < watermark)).sum())
+    df = spark.read.schema(spark.read.parquet(folder).schema).parquet(folder)
+    assert late_usage_samples(df).count() == want

@@ -1,14 +1,16 @@
 """Samples that arrive behind the event-time watermark.
 
-Rows of a log arrive in file order. The watermark when a row arrives is the largest
-in-trace event time (sample end) among the rows that arrived before it, minus the allowed
-lateness; a row whose end lies below that watermark arrived late, and a streaming
-aggregation with that watermark would have dropped it.
-
-The running maximum over arrival order is computed as a distributed prefix scan: rows are
-numbered by (input partition, position) with ``monotonically_increasing_id``, each input
-partition's maximum is carried into the partitions after it through a table with one row
-per partition, and a per-partition running window adds the rest.
+Rows of a log arrive in order of file name (shards are named in delivery order) and, within
+a file, in row order. The watermark when a row arrives is the largest in-trace event time
+(sample end) among the rows that arrived before it, minus the allowed lateness; a row whose
+end lies below that watermark arrived late, and a streaming aggregation with that
+watermark would have dropped it.
+
+The running maximum over arrival order is computed as a distributed prefix scan. Rows are
+cut into segments, one per (file, input partition), and numbered inside a segment with
+``monotonically_increasing_id``; each segment's maximum is carried into the segments after
+it through a table with one row per segment, and a running window inside each segment adds
+the rest. No step gathers more than one input split.
 """
 
 from __future__ import annotations
@@ -30,14 +32,21 @@ def late_usage_samples(task_usage: DataFrame, allowed_lateness_us: int = HOUR_US
     """
     event = F.when((F.col("end_us") >= 0) & (F.col("end_us") < F.lit(END_OF_TRACE_US)), F.col("end_us"))
     numbered = task_usage.select(
-        F.monotonically_increasing_id().alias("arrival"), "start_us", "end_us", "job_id", "task_index", "machine_id"
+        F.input_file_name().alias("_file"),
+        F.monotonically_increasing_id().alias("arrival"),
+        "start_us",
+        "end_us",
+        "job_id",
+        "task_index",
+        "machine_id",
     ).withColumn("_part", F.shiftright("arrival", _IDX_BITS)).withColumn("_event", event)
-    per_part = numbered.groupBy("_part").agg(F.max("_event").alias("_part_max"))
-    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per input partition, so this unpartitioned window stays tiny.
-    carry = per_part.select("_part", F.max("_part_max").over(earlier_parts).alias("_carry"))
-    within = Window.partitionBy("_part").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    seen = numbered.withColumn("_before", F.max("_event").over(within)).join(F.broadcast(carry), "_part", "left")
+    segment = ["_file", "_part"]
+    per_segment = numbered.groupBy(*segment).agg(F.max("_event").alias("_seg_max"), F.min("arrival").alias("_first"))
+    earlier = Window.orderBy("_file", "_first").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (file, input partition), so this unpartitioned window stays small.
+    carry = per_segment.select(*segment, F.max("_seg_max").over(earlier).alias("_carry"))
+    within = Window.partitionBy(*segment).orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    seen = numbered.withColumn("_before", F.max("_event").over(within)).join(F.broadcast(carry), segment, "left")
     high = F.greatest(F.col("_before"), F.col("_carry"))
     flagged = seen.withColumn("watermark_us", high - F.lit(allowed_lateness_us))
     late = flagged.where(F.col("_event").isNotNull() & (F.col("_event") < F.col("watermark_us")))
