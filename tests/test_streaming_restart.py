@@ -108,3 +108,16 @@ def test_late_usage_report_uses_the_previous_batches_watermark(spark, data_dir):
         m = ok.max()
         high = m if high is None else max(high, m)
     assert got.count() == want
+
+
+def test_continuous_query_serves_current_results(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    ws = tempfile.mkdtemp(prefix="tracelens-stream-")
+    q = streams.start_continuous(spark, "eviction_counts", root, ws, every="1 second")
+    try:
+        q.processAllAvailable()
+        got = streams.current_result(spark, "eviction_counts", ws)
+    finally:
+        q.stop()
+    once = streams.run_eviction_counts(spark, root, tempfile.mkdtemp(prefix="tracelens-stream-"))
+    assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in once.collect()])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tracelens.functions.columns import traced_time, window_of
 from tracelens.operators.intervals import split_into_windows
@@ -24,15 +25,48 @@ _LOADED_TYPES = [("shard", "string"), ("line_no", "bigint")] + [
 ]
 
 
-def _start(updates: DataFrame, mode: str, sink_path: str, checkpoint: str, name: str):
-    return (
+def _start(
+    updates: DataFrame, mode: str, sink_path: str, checkpoint: str, name: str, every: str | None = None
+):
+    """Starts a query; ``every`` (e.g. '1 minute') keeps it running, None drains the input."""
+    writer = (
         updates.writeStream.queryName(name)
         .outputMode(mode)
         .foreachBatch(batch_writer(sink_path))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def start_continuous(
+    spark: SparkSession, kind: str, root: str, workspace: str, every: str = "1 minute"
+) -> StreamingQuery:
+    """Starts one of the stateful streams as a long-running query with a processing-time
+    trigger; ``kind`` is 'eviction_counts', 'machine_load' or 'job_state'. Results are read
+    with :func:`current_result` from the same ``workspace`` while it runs."""
+    table, updates = {
+        "eviction_counts": ("task_events", eviction_count_updates),
+        "machine_load": ("task_usage", machine_load_updates),
+        "job_state": ("job_events", job_state_updates),
+    }[kind]
+    source = stream_table(spark, root, table)
+    return _start(updates(source), "update", f"{workspace}/state", f"{workspace}/checkpoint", kind, every)
+
+
+def current_result(spark: SparkSession, kind: str, workspace: str) -> DataFrame | None:
+    """The current result of a stream started with :func:`start_continuous` (or ``run_*``)."""
+    sink = f"{workspace}/state"
+    if kind == "eviction_counts":
+        cells = latest_per_key(spark, sink, ["window_id", "machine_id"], ["evictions"])
+        if cells is None:
+            return None
+        return cells.groupBy("window_id").agg(
+            F.sum("evictions").alias("evictions"), F.count("machine_id").alias("machines")
+        )
+    if kind == "machine_load":
+        return latest_per_key(spark, sink, ["machine_id", "window_id"], ["load"])
+    return latest_per_key(spark, sink, ["job_id"], ["event_type", "time_us", "events"])
 
 
 def eviction_count_updates(task_events: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
@@ -54,10 +88,7 @@ def run_eviction_counts(
     source = stream_table(spark, root, "task_events", max_files_per_trigger)
     q = _start(eviction_count_updates(source), "update", sink, f"{workspace}/checkpoint", "eviction_counts")
     run_until_caught_up(q)
-    cells = latest_per_key(spark, sink, ["window_id", "machine_id"], ["evictions"])
-    return cells.groupBy("window_id").agg(
-        F.sum("evictions").alias("evictions"), F.count("machine_id").alias("machines")
-    )
+    return current_result(spark, "eviction_counts", workspace)
 
 
 def machine_load_updates(task_usage: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
@@ -79,7 +110,7 @@ def run_machine_load(
     source = stream_table(spark, root, "task_usage", max_files_per_trigger)
     q = _start(machine_load_updates(source), "update", sink, f"{workspace}/checkpoint", "machine_load")
     run_until_caught_up(q)
-    return latest_per_key(spark, sink, ["machine_id", "window_id"], ["load"])
+    return current_result(spark, "machine_load", workspace)
 
 
 def job_state_updates(job_events: DataFrame) -> DataFrame:
@@ -99,7 +130,7 @@ def run_job_state(spark: SparkSession, root: str, workspace: str, max_files_per_
     source = stream_table(spark, root, "job_events", max_files_per_trigger)
     q = _start(job_state_updates(source), "update", sink, f"{workspace}/checkpoint", "job_state")
     run_until_caught_up(q)
-    return latest_per_key(spark, sink, ["job_id"], ["event_type", "time_us", "events"])
+    return current_result(spark, "job_state", workspace)
 
 
 def run_task_line_ingest(
