@@ -121,3 +121,17 @@ def test_continuous_query_serves_current_results(spark, data_dir):
         q.stop()
     once = streams.run_eviction_counts(spark, root, tempfile.mkdtemp(prefix="tracelens-stream-"))
     assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in once.collect()])
+
+
+def test_watermarked_load_matches_when_nothing_is_late(spark, data_dir):
+    # With a lateness limit longer than the whole trace nothing is dropped.
+    root = str(data_dir / "sf0.001")
+    ws = tempfile.mkdtemp(prefix="tracelens-stream-")
+    source = streams.stream_table(spark, root, "task_usage")
+    q = streams.start_updates(
+        streams.machine_load_updates(source, late_limit="60 days"), "update", f"{ws}/state", f"{ws}/ck", "wm_load"
+    )
+    streams.run_until_caught_up(q)
+    got = streams.current_result(spark, "machine_load", ws)
+    want = load.machine_load(t.task_usage(spark, root)).where("resource = 'cpu'").select("machine_id", "window_id", "load")
+    assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])

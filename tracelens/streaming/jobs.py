@@ -25,7 +25,7 @@ _LOADED_TYPES = [("shard", "string"), ("line_no", "bigint")] + [
 ]
 
 
-def _start(
+def start_updates(
     updates: DataFrame, mode: str, sink_path: str, checkpoint: str, name: str, every: str | None = None
 ):
     """Starts a query; ``every`` (e.g. '1 minute') keeps it running, None drains the input."""
@@ -51,7 +51,7 @@ def start_continuous(
         "job_state": ("job_events", job_state_updates),
     }[kind]
     source = stream_table(spark, root, table)
-    return _start(updates(source), "update", f"{workspace}/state", f"{workspace}/checkpoint", kind, every)
+    return start_updates(updates(source), "update", f"{workspace}/state", f"{workspace}/checkpoint", kind, every)
 
 
 def current_result(spark: SparkSession, kind: str, workspace: str) -> DataFrame | None:
@@ -69,12 +69,29 @@ def current_result(spark: SparkSession, kind: str, workspace: str) -> DataFrame
     return latest_per_key(spark, sink, ["job_id"], ["event_type", "time_us", "events"])
 
 
-def eviction_count_updates(task_events: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
-    """Running eviction counts per (window, machine); late rows are still counted."""
-    ev = task_events.where((F.col("event_type") == EVICT) & traced_time("time_us"))
-    return ev.groupBy(window_of("time_us", window_us).alias("window_id"), "machine_id").agg(
-        F.count("*").alias("evictions")
+def _bounded_by_watermark(df: DataFrame, window_us: int, late_limit: str | None) -> tuple[DataFrame, list]:
+    """Adds an event-time column (the window start) and, with ``late_limit``, a watermark.
+
+    Without a limit every late row is kept and state grows with the number of windows; with
+    one (e.g. '6 hours') Spark drops rows later than the limit and evicts finished windows
+    from its state store, which bounds state for a stream that runs for months.
+    """
+    if late_limit is None:
+        return df, []
+    stamped = df.withColumn("window_start", F.timestamp_micros(F.col("window_id") * F.lit(window_us)))
+    return stamped.withWatermark("window_start", late_limit), ["window_start"]
+
+
+def eviction_count_updates(
+    task_events: DataFrame, window_us: int = WINDOW_US, late_limit: str | None = None
+) -> DataFrame:
+    """Running eviction counts per (window, machine); late rows are counted unless
+    ``late_limit`` sets a watermark."""
+    ev = task_events.where((F.col("event_type") == EVICT) & traced_time("time_us")).withColumn(
+        "window_id", window_of("time_us", window_us)
     )
+    ev, extra = _bounded_by_watermark(ev, window_us, late_limit)
+    return ev.groupBy("window_id", "machine_id", *extra).agg(F.count("*").alias("evictions")).drop(*extra)
 
 
 def run_eviction_counts(
@@ -86,19 +103,25 @@ def run_eviction_counts(
     """
     sink = f"{workspace}/state"
     source = stream_table(spark, root, "task_events", max_files_per_trigger)
-    q = _start(eviction_count_updates(source), "update", sink, f"{workspace}/checkpoint", "eviction_counts")
+    q = start_updates(eviction_count_updates(source), "update", sink, f"{workspace}/checkpoint", "eviction_counts")
     run_until_caught_up(q)
     return current_result(spark, "eviction_counts", workspace)
 
 
-def machine_load_updates(task_usage: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
-    """Running CPU load per (machine, window), split at window boundaries."""
+def machine_load_updates(
+    task_usage: DataFrame, window_us: int = WINDOW_US, late_limit: str | None = None
+) -> DataFrame:
+    """Running CPU load per (machine, window), split at window boundaries; late samples are
+    added unless ``late_limit`` sets a watermark."""
     pieces = split_into_windows(
         task_usage.where(F.col("cpu_rate").isNotNull()).select("machine_id", "start_us", "end_us", "cpu_rate"),
         window_us=window_us,
     )
-    return pieces.groupBy("machine_id", "window_id").agg(
-        (F.sum(F.col("cpu_rate") * F.col("overlap_us")) / F.lit(window_us)).alias("load")
+    pieces, extra = _bounded_by_watermark(pieces, window_us, late_limit)
+    return (
+        pieces.groupBy("machine_id", "window_id", *extra)
+        .agg((F.sum(F.col("cpu_rate") * F.col("overlap_us")) / F.lit(window_us)).alias("load"))
+        .drop(*extra)
     )
 
 
@@ -108,7 +131,7 @@ def run_machine_load(
     """Maintains per-machine CPU load per window. Columns: machine_id, window_id, load."""
     sink = f"{workspace}/state"
     source = stream_table(spark, root, "task_usage", max_files_per_trigger)
-    q = _start(machine_load_updates(source), "update", sink, f"{workspace}/checkpoint", "machine_load")
+    q = start_updates(machine_load_updates(source), "update", sink, f"{workspace}/checkpoint", "machine_load")
     run_until_caught_up(q)
     return current_result(spark, "machine_load", workspace)
 
@@ -128,7 +151,7 @@ def run_job_state(spark: SparkSession, root: str, workspace: str, max_files_per_
     """
     sink = f"{workspace}/state"
     source = stream_table(spark, root, "job_events", max_files_per_trigger)
-    q = _start(job_state_updates(source), "update", sink, f"{workspace}/checkpoint", "job_state")
+    q = start_updates(job_state_updates(source), "update", sink, f"{workspace}/checkpoint", "job_state")
     run_until_caught_up(q)
     return current_result(spark, "job_state", workspace)
 
