@@ -14,7 +14,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.plans import approx, arrival, attributes, colocation, families, learning, lifecycle, load, machines, quality, report, resources, scheduling, shards, usage
+from tracelens.plans import (
+    approx,
+    arrival,
+    attributes,
+    colocation,
+    families,
+    learning,
+    lifecycle,
+    load,
+    machines,
+    quality,
+    report,
+    resources,
+    scheduling,
+    shards,
+    usage,
+)
 from tracelens.schemas import JOB_EVENTS, MACHINE_INVENTORY, TASK_EVENTS, TRACE_TABLES
 from tracelens.sources import storage
 from tracelens.sources import tables as t

@@ -35,6 +35,12 @@ def _event_order() -> list:
     return [F.col("time_us"), type_rank, F.col("cpus").asc_nulls_first()]
 
 
+def _latest_state(frame: Window) -> F.Column:
+    """'up'/'down' by the latest ADD or REMOVE within ``frame``, null before any."""
+    add_or_remove = F.when(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE), F.col("event_type"))
+    return state_name(F.last(add_or_remove, True).over(frame))
+
+
 def machine_segments(machine_events: DataFrame) -> DataFrame:
     """Splits each machine's timeline into segments, one per event.
 
@@ -60,7 +66,7 @@ def machine_segments(machine_events: DataFrame) -> DataFrame:
         "machine_id",
         F.col("time_us").alias("start_us"),
         F.coalesce(F.lead("time_us").over(w), horizon).alias("end_us"),
-        state_name(F.last(F.when(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE), F.col("event_type")), True).over(upto)).alias("state"),
+        _latest_state(upto).alias("state"),
         F.last("cpus", True).over(upto).alias("capacity"),
         F.min(add_time).over(after).alias("next_add_us"),
     )
@@ -131,7 +137,7 @@ def machine_capacity_history(machine_events: DataFrame) -> DataFrame:
         "machine_id",
         "time_us",
         F.lead("time_us").over(w).alias("_next_time"),
-        state_name(F.last(F.when(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE), F.col("event_type")), True).over(upto)).alias("state"),
+        _latest_state(upto).alias("state"),
         F.last("cpus", True).over(upto).alias("cpus"),
         F.last("memory", True).over(upto).alias("memory"),
         F.last("platform_id", True).over(upto).alias("platform_id"),
