@@ -1,6 +1,6 @@
 """Approximate and heavy-hitter summaries of usage.
 
-Sketches (HyperLogLog++ for distinct counts, KLL for quantiles) merge partial states
+Sketches (HyperLogLog for distinct counts, KLL for quantiles) merge partial states
 across partitions and keys, so a machine, task or class that holds a third of all rows
 costs one small sketch per partition instead of one large group.
 """
@@ -14,13 +14,19 @@ from tracelens.functions.columns import seconds
 from tracelens.schemas import END_OF_TRACE_US, TASK_KEY
 
 
-def approx_distinct_tasks_per_machine(task_usage: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct (job, task) pairs per machine, HyperLogLog++ with relative
-    standard deviation ``rsd``. Columns: machine_id, distinct_tasks."""
+def approx_distinct_tasks_per_machine(task_usage: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct (job, task) pairs per machine.
+
+    Uses the DataSketches HLL sketch (``hll_sketch_agg``): while a machine has few tasks the
+    sketch keeps their hashed coupons and is exact up to rare coupon collisions; beyond that
+    its relative standard error is about 1.04 / sqrt(2 ** lg_config_k), 0.4% at the default,
+    so a 5% bound holds with a wide margin. Partial sketches merge across partitions, so a
+    machine with a third of all samples costs one sketch per partition.
+    Columns: machine_id, distinct_tasks.
+    """
     task_hash = F.xxhash64(*TASK_KEY)
-    return task_usage.groupBy("machine_id").agg(
-        F.approx_count_distinct(task_hash, rsd).cast("double").alias("distinct_tasks")
-    )
+    per_machine = task_usage.groupBy("machine_id").agg(F.hll_sketch_agg(task_hash, lg_config_k).alias("_sketch"))
+    return per_machine.select("machine_id", F.hll_sketch_estimate("_sketch").cast("double").alias("distinct_tasks"))
 
 
 def approx_top_jobs_by_cpu(task_usage: DataFrame, min_share: float = 0.01) -> DataFrame:
