@@ -160,13 +160,19 @@ def wasted_cpu_by_outcome(task_events: DataFrame, task_usage: DataFrame) -> Data
 
     A distinct sample belongs to the latest-starting attempt of the same task on the same
     machine that covers it. Samples are first summed per (task, machine, interval), the
-    only fields the assignment depends on, then joined with the attempts on (task,
-    machine) plus the covering condition. Columns: outcome, attempts, cpu_seconds.
+    only fields the assignment depends on (one shuffle by that interval key does both the
+    distinct and the sums), then joined with the attempts on (task, machine) plus the
+    covering condition. Columns: outcome, attempts, cpu_seconds.
     """
     attempts = task_attempts(task_events).where(F.col("machine_id").isNotNull())
+    interval = [*TASK_KEY, "machine_id", "start_us", "end_us"]
+    # One measurement interval of one task on one machine has only its own copies, so
+    # hashing by it is safe from hot keys and serves both the distinct and the sums.
     samples = (
-        distinct_usage(task_usage.where(F.col("cpu_rate").isNotNull()))
-        .groupBy(*TASK_KEY, "machine_id", "start_us", "end_us")
+        task_usage.where(F.col("cpu_rate").isNotNull() & _in_trace_interval())
+        .repartition(*interval)
+        .distinct()
+        .groupBy(*interval)
         .agg(F.sum(F.col("cpu_rate") * _length_s()).alias("cpu_seconds"))
     )
     a = attempts.select(
