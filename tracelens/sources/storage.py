@@ -2,9 +2,9 @@
 
 Jobs write to a shared folder that every executor can reach. Its root is read from the
 session: ``spark.tracelens.outputDir`` when set, else a ``tracelens`` folder under the
-cluster's ``spark.checkpoint.dir``. Only when neither is set (a local run or a test) does
-the library create a scratch folder of its own and register it as the checkpoint
-directory.
+cluster's ``spark.checkpoint.dir``. Only when neither is set and Spark runs in local mode (a
+local run or a test) does the library create a scratch folder of its own and register it
+as the checkpoint directory; on a cluster it stops with an error instead.
 
 Tables that a job replaces (a merged log, an upserted dimension) are kept as numbered
 versions ``<table>/v=000001``, ... . A version counts once Spark has written its
@@ -64,6 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     if sc_dir:
         return sc_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        # A folder on this machine would be invisible to the executors.
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="tracelens-checkpoints-")
     log.warning("spark.checkpoint.dir is unset; using local scratch folder %s", local)
     spark.sparkContext.setCheckpointDir(local)
