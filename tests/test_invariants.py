@@ -89,3 +89,22 @@ def test_merge_reruns_add_nothing(spark, data_dir):
     second = Counter(tuple(r) for r in jobs.merge_task_event_shards(spark, root).collect())
     assert first == second
     assert max(first.values()) == 1
+
+
+def test_inventory_merged_from_batches_in_any_order(logs):
+    from functools import reduce
+
+    events = logs["machine_events"]
+    bounds = [int(b) for b in events.selectExpr("percentile(time_us, array(0.3, 0.7))").first()[0]]
+    batches = [
+        events.where(f"time_us < {bounds[0]}"),
+        events.where(f"time_us >= {bounds[0]} AND time_us < {bounds[1]}"),
+        events.where(f"time_us >= {bounds[1]}"),
+    ]
+    states = [machines.inventory_state(b) for b in batches]
+    whole = _rows(machines.machine_inventory_latest(events))
+    for order in ([0, 1, 2], [2, 0, 1], [1, 2, 0]):
+        merged = reduce(machines.merge_inventory, [states[i] for i in order])
+        assert rows_equal(_rows(merged.select(*machines.INVENTORY_COLUMNS)), whole)
+        again = machines.merge_inventory(merged, states[order[0]])
+        assert rows_equal(_rows(again.select(*machines.INVENTORY_COLUMNS)), whole)

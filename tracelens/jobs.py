@@ -31,7 +31,7 @@ from tracelens.plans import (
     shards,
     usage,
 )
-from tracelens.schemas import JOB_EVENTS, MACHINE_INVENTORY, TASK_EVENTS, TRACE_TABLES
+from tracelens.schemas import JOB_EVENTS, TASK_EVENTS, TRACE_TABLES
 from tracelens.sources import storage
 from tracelens.sources import tables as t
 from tracelens.streaming import jobs as streams
@@ -390,10 +390,10 @@ def machine_capacity_history(spark: SparkSession, root: str) -> DataFrame:
 def machine_inventory_latest(spark: SparkSession, root: str) -> DataFrame:
     """Upserts the current machine inventory into a table keyed by machine_id."""
     ws = storage.job_workspace(spark, "machine_inventory_latest", root)
-    current = storage.read_latest(spark, f"{ws}/inventory", MACHINE_INVENTORY)
-    update = machines.machine_inventory_latest(t.machine_events(spark, root))
+    current = storage.read_latest(spark, f"{ws}/inventory")
+    update = machines.inventory_state(t.machine_events(spark, root))
     path = storage.write_new_version(machines.merge_inventory(current, update), f"{ws}/inventory")
-    return spark.read.schema(MACHINE_INVENTORY).parquet(path)
+    return spark.read.parquet(path).select(*machines.INVENTORY_COLUMNS)
 
 
 def usage_rollup_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -155,25 +155,72 @@ def machine_capacity_history(machine_events: DataFrame) -> DataFrame:
     )
 
 
+_INVENTORY_FIELDS = ("state", "cpus", "memory", "platform_id")
+INVENTORY_COLUMNS = ["machine_id", "state", "cpus", "memory", "platform_id", "last_event_us"]
+
+
+def inventory_state(machine_events: DataFrame) -> DataFrame:
+    """Each machine's latest value of every field, with the position that set it.
+
+    A field's position is the sort key of the event that last set it in the per-machine
+    event order (time, REMOVE before ADD before UPDATE, cpus with nulls first). The table is
+    an aggregation, not a window, and two such tables merge exactly by taking, per field,
+    the value at the larger position (:func:`merge_inventory`).
+    Columns: machine_id, last_event_us, and <field>, <field>_key for state, cpus, memory,
+    platform_id.
+    """
+    events = machine_events.where(F.col("time_us") != F.lit(END_OF_TRACE_US))
+    _, type_rank, _ = _event_order()
+    position = F.struct(
+        F.col("time_us").alias("t"),
+        type_rank.alias("r"),
+        F.col("cpus").isNotNull().alias("c_set"),
+        F.col("cpus").alias("c"),
+    )
+    sources = {
+        "state": (F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE), state_name("event_type")),
+        "cpus": (F.col("cpus").isNotNull(), F.col("cpus")),
+        "memory": (F.col("memory").isNotNull(), F.col("memory")),
+        "platform_id": (F.col("platform_id").isNotNull(), F.col("platform_id")),
+    }
+    aggs = [F.max("time_us").alias("last_event_us")]
+    for field, (present, value) in sources.items():
+        # Ties on the position go to the larger value, so every engine picks the same row.
+        keyed = F.when(present, F.struct(position.alias("p"), value.alias("v")))
+        aggs.append(F.max(keyed).alias(f"_{field}"))
+    per_machine = events.groupBy("machine_id").agg(*aggs)
+    return per_machine.select(
+        "machine_id",
+        "last_event_us",
+        *[c for f in _INVENTORY_FIELDS for c in (F.col(f"_{f}.v").alias(f), F.col(f"_{f}.p").alias(f"{f}_key"))],
+    )
+
+
 def machine_inventory_latest(machine_events: DataFrame) -> DataFrame:
-    """The current version of every machine. Columns: machine_id, state, cpus, memory,
+    """The current state of every machine. Columns: machine_id, state, cpus, memory,
     platform_id, last_event_us."""
-    history = machine_capacity_history(machine_events)
-    return history.where(F.col("valid_to_us").isNull()).select(
-        "machine_id", "state", "cpus", "memory", "platform_id", F.col("valid_from_us").alias("last_event_us")
-    )
+    return inventory_state(machine_events).select(*INVENTORY_COLUMNS)
 
 
 def merge_inventory(current: DataFrame | None, update: DataFrame) -> DataFrame:
-    """Upserts inventory rows by machine_id; the row with the later ``last_event_us`` wins.
+    """Upserts :func:`inventory_state` tables by machine_id, field by field.
 
-    On equal times the update wins, so merging the same events again changes nothing.
+    Each field keeps the value set at the later position and ``last_event_us`` the larger
+    time, so merging batches of events in any order gives the state of all of them, and
+    merging the same events again changes nothing.
     """
     if current is None:
         return update
-    tagged = current.withColumn("_src", F.lit(0)).unionByName(update.withColumn("_src", F.lit(1)))
-    best = F.max_by(F.struct(*[c for c in update.columns]), F.struct("last_event_us", "_src"))
-    return tagged.groupBy("machine_id").agg(best.alias("_row")).select("_row.*")
+    both = current.select(*update.columns).unionByName(update)
+    aggs = [F.max("last_event_us").alias("last_event_us")]
+    for f in _INVENTORY_FIELDS:
+        aggs.append(F.max(F.when(F.col(f"{f}_key").isNotNull(), F.struct(F.col(f"{f}_key").alias("p"), F.col(f).alias("v")))).alias(f"_{f}"))
+    merged = both.groupBy("machine_id").agg(*aggs)
+    return merged.select(
+        "machine_id",
+        "last_event_us",
+        *[c for f in _INVENTORY_FIELDS for c in (F.col(f"_{f}.v").alias(f), F.col(f"_{f}.p").alias(f"{f}_key"))],
+    )
 
 
 def platform_capacity(machine_events: DataFrame) -> DataFrame:

@@ -91,11 +91,6 @@ TASK_USAGE = _schema(
 )
 SHARD_LINES = _schema("shard string, line_no bigint, line string")
 
-# Current machine inventory kept as an upserted dimension.
-MACHINE_INVENTORY = _schema(
-    "machine_id bigint, state string, cpus double, memory double, platform_id string, last_event_us bigint"
-)
-
 TRACE_TABLES = {
     "machine_events": MACHINE_EVENTS,
     "machine_attributes": MACHINE_ATTRIBUTES,

@@ -130,11 +130,13 @@ def read_all_versions(spark: SparkSession, table_root: str) -> DataFrame | None:
     return spark.read.option("basePath", table_root).parquet(*paths)
 
 
-def read_latest(spark: SparkSession, table_root: str, schema) -> DataFrame | None:
+def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None."""
     path = latest_version(spark, table_root)
     if path is None:
         return None
-    return spark.read.schema(schema).parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 _ATTEMPT_DIR = re.compile(r"^attempt=[0-9a-f]{32}$")
