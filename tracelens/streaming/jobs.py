@@ -16,7 +16,7 @@ from tracelens.functions.columns import traced_time, window_of
 from tracelens.operators.intervals import split_into_windows
 from tracelens.schemas import END_OF_TRACE_US, EVICT, HOUR_US, TASK_EVENTS, WINDOW_US
 from tracelens.sources.shard_lines import parse_event_lines
-from tracelens.sources.storage import read_batches
+from tracelens.sources.storage import read_batches, write_new_version
 from tracelens.streaming.common import batch_writer, latest_per_key, run_until_caught_up, stream_table
 
 
@@ -147,13 +147,17 @@ def job_state_updates(job_events: DataFrame) -> DataFrame:
 def run_job_state(spark: SparkSession, root: str, workspace: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps each job's latest state; a late, older row never replaces a newer one.
 
-    Columns: job_id, event_type, time_us, events.
+    After the input is consumed, the state is written as the next version of a table keyed
+    by job_id under ``workspace/jobs`` and returned. Columns: job_id, event_type, time_us,
+    events.
     """
     sink = f"{workspace}/state"
     source = stream_table(spark, root, "job_events", max_files_per_trigger)
     q = start_updates(job_state_updates(source), "update", sink, f"{workspace}/checkpoint", "job_state")
     run_until_caught_up(q)
-    return current_result(spark, "job_state", workspace)
+    # Materialize the upserted state as a table with one row per job, as a new version.
+    path = write_new_version(current_result(spark, "job_state", workspace), f"{workspace}/jobs")
+    return spark.read.parquet(path)
 
 
 def run_task_line_ingest(
