@@ -6,9 +6,9 @@ bounded groups (the windows of one machine) but not for groups that grow with th
 globally by (group, value) with a range shuffle, numbers rows inside each sorted
 partition, turns per-partition counts into offsets, and then fetches only the two
 neighbouring ranks each quantile needs. No task holds more than its own range partition,
-and a hot group simply spans several partitions. If a partition is recomputed after an
-executor is lost, equal values may come out in another order, but every rank still holds
-the same value, so the result does not change.
+and a hot group simply spans several partitions. The numbered values are checkpointed to the
+shared checkpoint folder, so an executor lost later recomputes nothing before that point
+and every branch sees the same partitions.
 
 The offset and target tables hold one row per (group, partition) and per (group, rank
 wanted); they are joined without a broadcast hint so that adaptive execution broadcasts
@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelens.sources.storage import checkpoint_root
+
 _IDX_BITS = 33
 
 
@@ -43,6 +45,11 @@ def exact_quantiles(
         F.shiftright("_mid", _IDX_BITS).alias("_pid"),
         F.col("_mid").bitwiseAND(F.lit((1 << _IDX_BITS) - 1)).alias("_idx"),
     )
+    # Counts and ranks must see the same partitions; the range bounds come from sampling
+    # rows whose order after a shuffle is not fixed, so the numbered values are written once
+    # to the shared checkpoint folder and both branches read that copy.
+    checkpoint_root(spark)
+    numbered = numbered.checkpoint()
     counts = numbered.groupBy(*group_cols, "_pid").agg(F.count("*").alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)

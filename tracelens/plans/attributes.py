@@ -20,6 +20,7 @@ from tracelens.schemas import (
     CMP_GREATER_THAN,
     CMP_LESS_THAN,
     CMP_NOT_EQUAL,
+    DAY_US,
     END_OF_TRACE_US,
     SCHEDULE,
     TASK_KEY,
@@ -108,18 +109,49 @@ def _step_counts(versions: DataFrame, keys: list[str]) -> DataFrame:
     return steps.where(F.col("n") != 0)
 
 
+_BUCKET_US = DAY_US
+# Intervals longer than this (or open-ended) are matched by key alone; shorter ones by day.
+_LONG_US = 32 * DAY_US
+
+
 def _count_at(queries: DataFrame, steps: DataFrame, keys: list[str], out: str, bounded: bool) -> DataFrame:
     """Adds ``out``: the step count of ``keys`` at each query's ``time_us`` (0 if none).
 
-    ``bounded`` says the step table is known to be small enough to broadcast.
+    A range join done as equi-joins: intervals up to ``_LONG_US`` are exploded into the days
+    they cover and matched on (keys, day), so each query only meets the intervals of its own
+    day; the few long or open-ended intervals per key are matched on the keys alone. Each
+    query falls in at most one interval of its key. ``bounded`` says the step table is
+    known to be small enough to broadcast.
     """
-    s = (F.broadcast(steps) if bounded else steps).alias("s")
-    cond = [F.col(f"q.{k}") == F.col(f"s.{k}") for k in keys] + [
-        F.col("s.from_us") <= F.col("q.time_us"),
-        F.col("s.to_us").isNull() | (F.col("s.to_us") > F.col("q.time_us")),
-    ]
-    joined = queries.alias("q").join(s, cond, "left")
-    return joined.select("q.*", F.coalesce(F.col("s.n"), F.lit(0)).cast("bigint").alias(out))
+    # Query rows are distinct, so their own columns identify them in the join back.
+    cols = queries.columns
+    q = queries.withColumn("_day", F.floor(F.col("time_us") / F.lit(_BUCKET_US)).cast("bigint"))
+    is_long = F.col("to_us").isNull() | (F.col("to_us") - F.col("from_us") > F.lit(_LONG_US))
+    short = steps.where(~is_long).withColumn(
+        "_day",
+        F.explode(
+            F.sequence(
+                F.floor(F.col("from_us") / F.lit(_BUCKET_US)).cast("bigint"),
+                F.floor((F.col("to_us") - 1) / F.lit(_BUCKET_US)).cast("bigint"),
+            )
+        ),
+    )
+    long = steps.where(is_long)
+
+    def matches(side: DataFrame, join_keys: list[str]) -> DataFrame:
+        s = (F.broadcast(side) if bounded else side).alias("s")
+        cond = [F.col(f"q.{k}") == F.col(f"s.{k}") for k in join_keys] + [
+            F.col("s.from_us") <= F.col("q.time_us"),
+            F.col("s.to_us").isNull() | (F.col("s.to_us") > F.col("q.time_us")),
+        ]
+        return q.alias("q").join(s, cond).select(
+            *[F.col(f"q.{c}").alias(f"_m_{c}") for c in cols], F.col("s.n").alias("_n")
+        )
+
+    found = matches(short, [*keys, "_day"]).unionByName(matches(long, keys))
+    back = [queries[c].eqNullSafe(found[f"_m_{c}"]) for c in cols]
+    joined = queries.join(found, back, "left")
+    return joined.select(*[queries[c] for c in cols], F.coalesce(found["_n"], F.lit(0)).cast("bigint").alias(out))
 
 
 def constraint_satisfying_machines(
