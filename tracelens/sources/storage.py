@@ -82,10 +82,15 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/tracelens"
 
 
+# Bumped whenever the layout of job folders changes, so that tables written in an older
+# layout are never read as if they had the current one.
+LAYOUT = "layout-3"
+
+
 def job_workspace(spark: SparkSession, job: str, source_root: str) -> str:
     """Folder for one job over one source: stable across runs, so reruns and restarts resume."""
     digest = hashlib.sha1(source_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/{job}/{digest}"
+    return f"{output_root(spark)}/{job}/{digest}/{LAYOUT}"
 
 
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
