@@ -68,14 +68,11 @@ def job_machine_spread(task_usage: DataFrame) -> DataFrame:
 
     Columns: job_id, tasks, machines, max_tasks_per_machine.
     """
-    tasks_per_machine = (
-        task_usage.select("job_id", "task_index", "machine_id")
-        .distinct()
-        .groupBy("job_id", "machine_id")
-        .agg(F.count("*").alias("n"))
-    )
+    placements = task_usage.select("job_id", "task_index", "machine_id").distinct()
+    tasks_per_machine = placements.groupBy("job_id", "machine_id").agg(F.count("*").alias("n"))
     machines = tasks_per_machine.groupBy("job_id").agg(
         F.count("*").alias("machines"), F.max("n").alias("max_tasks_per_machine")
     )
-    tasks = task_usage.select("job_id", "task_index").distinct().groupBy("job_id").agg(F.count("*").alias("tasks"))
+    # Distinct tasks come from the (much smaller) distinct placements, not the samples.
+    tasks = placements.select("job_id", "task_index").distinct().groupBy("job_id").agg(F.count("*").alias("tasks"))
     return tasks.join(machines, "job_id").select("job_id", "tasks", "machines", "max_tasks_per_machine")
