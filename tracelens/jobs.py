@@ -503,3 +503,7 @@ def preemption_share_by_priority(spark: SparkSession, root: str) -> DataFrame:
 
 def request_overcommit_by_machine(spark: SparkSession, root: str) -> DataFrame:
     return usage.request_overcommit_by_machine(t.task_events(spark, root), t.machine_events(spark, root))
+
+
+def daily_cluster_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return load.daily_cluster_utilization(t.task_usage(spark, root), t.machine_events(spark, root))

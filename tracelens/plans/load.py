@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tracelens.functions.columns import seconds, window_of
 from tracelens.operators.intervals import split_into_windows
 from tracelens.operators.joins import broadcast_if_small
-from tracelens.plans.machines import machine_capacity_history
+from tracelens.plans.machines import machine_capacity_history, machine_segments
 from tracelens.operators.topk import top_k_per_group
-from tracelens.schemas import END_OF_TRACE_US, EVICT, HOUR_US, RESOURCES, SCHEDULE, TASK_KEY, WINDOW_US
+from tracelens.schemas import DAY_US, END_OF_TRACE_US, EVICT, HOUR_US, RESOURCES, SCHEDULE, TASK_KEY, WINDOW_US
 
 
 def machine_load(task_usage: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
@@ -242,3 +242,34 @@ def eviction_hotspots(task_events: DataFrame, k: int = 100) -> DataFrame:
         "evictions",
         F.try_divide(F.col("evictions"), F.col("schedules")).alias("rate"),
     )
+
+
+def daily_cluster_utilization(task_usage: DataFrame, machine_events: DataFrame) -> DataFrame:
+    """Mean CPU in use against mean CPU capacity online, per day.
+
+    Both sides are time integrals split at day boundaries with the same interval operator:
+    usage samples (non-null CPU rate) contribute rate x overlap, and the up segments of the
+    machine timelines (as in :func:`tracelens.plans.machines.maintenance_loss`) contribute
+    capacity x overlap; each sum is divided by the length of a day.
+    Columns: day, cpu_used, cpus_up, utilization.
+    """
+    used = (
+        split_into_windows(
+            task_usage.where(F.col("cpu_rate").isNotNull()).select("start_us", "end_us", "cpu_rate"), window_us=DAY_US
+        )
+        .groupBy(F.col("window_id").alias("day"))
+        .agg((F.sum(F.col("cpu_rate") * F.col("overlap_us")) / F.lit(DAY_US)).alias("cpu_used"))
+    )
+    segments = machine_segments(machine_events).where((F.col("state") == "up") & F.col("capacity").isNotNull())
+    online = (
+        split_into_windows(segments.select("start_us", "end_us", "capacity"), window_us=DAY_US)
+        .groupBy(F.col("window_id").alias("day"))
+        .agg((F.sum(F.col("capacity") * F.col("overlap_us")) / F.lit(DAY_US)).alias("cpus_up"))
+    )
+    days = used.join(online, "day", "full")
+    return days.select(
+        "day",
+        F.coalesce("cpu_used", F.lit(0.0)).alias("cpu_used"),
+        F.coalesce("cpus_up", F.lit(0.0)).alias("cpus_up"),
+        F.try_divide(F.col("cpu_used"), F.col("cpus_up")).alias("utilization"),
+    )
