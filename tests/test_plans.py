@@ -25,6 +25,8 @@ BATCH_ANALYSES = [
     "constraint_violations", "constrained_tasks_by_class", "approx_distinct_tasks_per_machine",
     "approx_top_jobs_by_cpu", "approx_usage_quantiles_by_class", "late_usage_samples",
     "scheduling_delay_by_priority", "platform_capacity", "eviction_hotspots",
+    "outage_duration_histogram", "preemption_share_by_priority", "request_overcommit_by_machine",
+    "daily_cluster_utilization",
 ]
 
 # Windows without a partition key, allowed only over tables of bounded size:
