@@ -181,17 +181,6 @@ def constraint_satisfying_machines(
     op = F.col("comparison_operator")
     value = F.col("attribute_value")
 
-    # Equality counts for non-null values, set counts per attribute.
-    eq = _count_at(keys.where(value.isNotNull()), by_value, ["attribute_name", "attribute_value"], "n_eq", bounded)
-    with_set = _count_at(
-        keys.where(value.isNull()).withColumn("n_eq", F.lit(None).cast("bigint")),
-        by_name,
-        ["attribute_name"],
-        "n_set",
-        bounded,
-    )
-    eq = eq.withColumn("n_set", F.lit(None).cast("bigint"))
-
     # Ordered comparisons: integer values of the attribute that pass, counted as of the time.
     values = set_versions.select("attribute_name", F.col("attribute_value").alias("cand_value")).distinct().where(
         is_integer_text("cand_value")
@@ -202,18 +191,29 @@ def constraint_satisfying_machines(
             _as_integer("cand_value") > _as_integer("attribute_value")
         )
     )
-    pair_counts = _count_at(
-        pairs.withColumnRenamed("attribute_value", "q_value").withColumnRenamed("cand_value", "attribute_value"),
-        by_value,
-        ["attribute_name", "attribute_value"],
-        "n",
-        bounded,
+    # One lookup in the per-value step counts serves both the constraint's own value
+    # ('eq') and every integer value that passes an ordered comparison ('ord').
+    head = ["time_us", "comparison_operator", "attribute_name"]
+    value_queries = keys.where(value.isNotNull()).select(
+        *head, F.col("attribute_value").alias("q_value"), "attribute_value", F.lit("eq").alias("kind")
+    ).unionByName(
+        pairs.select(
+            *head, F.col("attribute_value").alias("q_value"), F.col("cand_value").alias("attribute_value"),
+            F.lit("ord").alias("kind"),
+        )
+    )
+    counted = _count_at(value_queries, by_value, ["attribute_name", "attribute_value"], "n", bounded)
+    by_key = counted.groupBy(*head, F.col("q_value").alias("attribute_value")).agg(
+        F.max(F.when(F.col("kind") == "eq", F.col("n"))).alias("n_eq"),
+        F.sum(F.when(F.col("kind") == "ord", F.col("n"))).alias("n_ord"),
+        F.lit(None).cast("bigint").alias("n_set"),
+    )
+    # Presence counts per attribute for constraints without a value.
+    with_set = _count_at(keys.where(value.isNull()), by_name, ["attribute_name"], "n_set", bounded).select(
+        *head, "attribute_value", F.lit(None).cast("bigint").alias("n_eq"), F.lit(None).cast("bigint").alias("n_ord"),
+        "n_set",
     )
-    ordered_counts = pair_counts.groupBy("time_us", "comparison_operator", "attribute_name", "q_value").agg(
-        F.sum("n").alias("n_ord")
-    ).withColumnRenamed("q_value", "attribute_value")
 
-    looked_up = eq.unionByName(with_set)
     total = F.lit(n_candidates)
     machines = (
         F.when(op == CMP_EQUAL, F.when(value.isNotNull(), F.col("n_eq")).otherwise(total - F.col("n_set")))
@@ -221,7 +221,7 @@ def constraint_satisfying_machines(
         .when(op.isin(CMP_LESS_THAN, CMP_GREATER_THAN), F.coalesce(F.col("n_ord"), F.lit(0)))
     )
     key_cols = ["time_us", "comparison_operator", "attribute_name", "attribute_value"]
-    per_key = looked_up.join(ordered_counts, key_cols, "left")
+    per_key = by_key.unionByName(with_set)
     per_key = per_key.select(*key_cols, F.coalesce(machines, F.lit(0)).cast("bigint").alias("machines"))
     # Null attribute values must match in the join back to the rows.
     per_key = per_key.select(*[F.col(c).alias(f"k_{c}") for c in key_cols], "machines")
