@@ -86,3 +86,83 @@ def test_attempts_match_a_plain_loop(spark, data_dir, dataset):
     root = data_dir / dataset
     got = [tuple(r) for r in jobs.task_attempts(spark, str(root)).collect()]
     assert sorted(got, key=str) == sorted(_attempts(root), key=str)
+
+
+def _delays(root):
+    import numpy as np
+
+    rows = pq.read_table(f"{root}/task_events.parquet").to_pylist()
+    rows = list({tuple(sorted(r.items(), key=lambda kv: kv[0])): r for r in rows}.values())
+    by_task, klass = {}, {}
+    for r in rows:
+        key = (r["job_id"], r["task_index"])
+        by_task.setdefault(key, []).append(r)
+        if r["scheduling_class"] is not None:
+            klass[key] = min(klass.get(key, r["scheduling_class"]), r["scheduling_class"])
+    per_class = {}
+    for key, events in by_task.items():
+        if key not in klass:
+            continue
+        events.sort(key=lambda r: (r["time_us"], r["event_type"], r["machine_id"] is not None, r["machine_id"] or 0))
+        for i, r in enumerate(events):
+            if r["event_type"] != 0 or not 0 < r["time_us"] < END:
+                continue
+            delay = None
+            for later in events[i + 1 :]:
+                if later["event_type"] == 0:
+                    break
+                if later["event_type"] == 1:
+                    delay = (later["time_us"] - r["time_us"]) / 1e6
+                    break
+            per_class.setdefault(klass[key], []).append(delay)
+    out = {}
+    for c, delays in per_class.items():
+        served = np.array([d for d in delays if d is not None])
+        stats = (len(delays), sum(d is None for d in delays))
+        if len(served):
+            stats += (served.mean(), np.quantile(served, 0.5), np.quantile(served, 0.9))
+        else:
+            stats += (None, None, None)
+        out[c] = stats
+    return out
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_scheduling_delay_matches_a_plain_loop(spark, data_dir, dataset):
+    root = data_dir / dataset
+    want = _delays(root)
+    got = {r[0]: tuple(r[1:]) for r in jobs.scheduling_delay_by_class(spark, str(root)).collect()}
+    assert rows_equal([(c, *v) for c, v in got.items()], [(c, *v) for c, v in want.items()], rel=1e-9)
+
+
+def _history(root):
+    rows = pq.read_table(f"{root}/machine_events.parquet").to_pylist()
+    rows = [r for r in {tuple(sorted(r.items())): r for r in rows}.values() if r["time_us"] != END]
+    rank = {1: 0, 0: 1, 2: 2}
+    by_machine = {}
+    for r in rows:
+        by_machine.setdefault(r["machine_id"], []).append(r)
+    out = []
+    for m, events in by_machine.items():
+        events.sort(key=lambda r: (r["time_us"], rank.get(r["event_type"], 2), (r["cpus"] is not None, r["cpus"] or 0.0)))
+        state = cpus = memory = platform = None
+        versions = []
+        for i, r in enumerate(events):
+            if r["event_type"] in (0, 1):
+                state = "up" if r["event_type"] == 0 else "down"
+            cpus = r["cpus"] if r["cpus"] is not None else cpus
+            memory = r["memory"] if r["memory"] is not None else memory
+            platform = r["platform_id"] if r["platform_id"] is not None else platform
+            if i + 1 == len(events) or events[i + 1]["time_us"] != r["time_us"]:
+                versions.append([m, r["time_us"], None, state, cpus, memory, platform])
+        for a, b in zip(versions, versions[1:]):
+            a[2] = b[1]
+        out += [tuple(v) for v in versions]
+    return out
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_capacity_history_matches_a_plain_loop(spark, data_dir, dataset):
+    root = data_dir / dataset
+    got = [tuple(r) for r in jobs.machine_capacity_history(spark, str(root)).collect()]
+    assert rows_equal(got, _history(root))
