@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.columns import is_integer_text
 from tracelens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, has_at_most
+from tracelens.sources.storage import checkpoint_root
 from tracelens.schemas import (
     CMP_EQUAL,
     CMP_GREATER_THAN,
@@ -170,14 +171,17 @@ def constraint_satisfying_machines(
     # attribute log, which is cluster-sized: one count of it bounds every table below.
     bounded = has_at_most(machine_attributes, DEFAULT_BROADCAST_ROWS // 2)
     versions = attribute_versions(machine_attributes.join(candidates, "machine_id", "left_semi"))
-    set_versions = versions.where("is_set")
+    # Both tables feed several lookups below; they are written once to the shared
+    # checkpoint folder instead of being recomputed for each (and lineage stays short).
+    checkpoint_root(machine_events.sparkSession)
+    set_versions = versions.where("is_set").checkpoint()
     n_candidates = machine_events.select("machine_id").distinct().agg(F.count("*")).scalar()
 
     by_value = _step_counts(set_versions, ["attribute_name", "attribute_value"])
     by_name = _step_counts(set_versions, ["attribute_name"])
 
     constraints = task_constraints.distinct()
-    keys = constraints.select("time_us", "comparison_operator", "attribute_name", "attribute_value").distinct()
+    keys = constraints.select("time_us", "comparison_operator", "attribute_name", "attribute_value").distinct().checkpoint()
     op = F.col("comparison_operator")
     value = F.col("attribute_value")
 
