@@ -166,3 +166,36 @@ def test_capacity_history_matches_a_plain_loop(spark, data_dir, dataset):
     root = data_dir / dataset
     got = [tuple(r) for r in jobs.machine_capacity_history(spark, str(root)).collect()]
     assert rows_equal(got, _history(root))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_colocation_and_overlap_match_plain_python(spark, data_dir, dataset):
+    from collections import Counter, defaultdict
+
+    root = data_dir / dataset
+    usage = pq.read_table(f"{root}/task_usage.parquet").to_pylist()
+    events = pq.read_table(f"{root}/task_events.parquet").to_pylist()
+
+    placements = {(r["job_id"], r["task_index"], r["machine_id"]) for r in usage}
+    per_job = defaultdict(Counter)
+    for job, _, machine in placements:
+        per_job[job][machine] += 1
+    shares = {j: max(c.values()) / sum(c.values()) for j, c in per_job.items() if sum(c.values()) > 1}
+    got = {r.job_id: r.share for r in jobs.job_colocation(spark, str(root)).collect()}
+    assert got.keys() == shares.keys() and all(math.isclose(got[j], shares[j]) for j in got)
+
+    columns = {"cpu": ("cpu_request", "cpu_rate"), "memory": ("memory_request", "canonical_memory"),
+               "disk": ("disk_request", "local_disk_usage")}
+    want = {}
+    for resource, (req, use) in columns.items():
+        values = defaultdict(list)
+        for r in usage:
+            if r[use] is not None:
+                values[(r["job_id"], r["task_index"])].append(r[use])
+        means = sorted(((-sum(v) / len(v), k) for k, v in values.items()))[:100]
+        consumers = {k for _, k in means}
+        requests = sorted((-r[req], r["job_id"], r["task_index"]) for r in events if r[req] is not None)[:100]
+        matched = sum((j, t) in consumers for _, j, t in requests)
+        want[resource] = (matched, len(consumers))
+    got = {r.resource: (r.matched, r.consumers) for r in jobs.request_usage_overlap(spark, str(root)).collect()}
+    assert got == want
