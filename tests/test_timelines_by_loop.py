@@ -199,3 +199,26 @@ def test_colocation_and_overlap_match_plain_python(spark, data_dir, dataset):
         want[resource] = (matched, len(consumers))
     got = {r.resource: (r.matched, r.consumers) for r in jobs.request_usage_overlap(spark, str(root)).collect()}
     assert got == want
+
+
+def test_machine_load_matches_plain_python(spark, data_dir):
+    from collections import defaultdict
+
+    root = data_dir / "odd"
+    w = 300_000_000
+    want = defaultdict(float)
+    seen = set()
+    for r in pq.read_table(f"{root}/task_usage.parquet").to_pylist():
+        s, e = r["start_us"], r["end_us"]
+        if r["cpu_rate"] is None or not (0 <= s < e < END):
+            continue
+        for window in range(s // w, (e - 1) // w + 1):
+            overlap = min(e, (window + 1) * w) - max(s, window * w)
+            want[(r["machine_id"], window)] += r["cpu_rate"] * overlap / w
+            seen.add((r["machine_id"], window))
+    got = {
+        (r.machine_id, r.window_id): r.load
+        for r in jobs.machine_load(spark, str(root)).where("resource = 'cpu'").collect()
+    }
+    assert got.keys() == seen
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-12) for k in got)
