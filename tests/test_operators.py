@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import bit_length_bucket, is_integer_text
+from tracelens.operators.graph import connected_components
 from tracelens.operators.intervals import split_into_windows
 from tracelens.operators.quantiles import exact_quantiles
 from tracelens.operators.topk import top_k_per_group
@@ -77,3 +78,12 @@ def test_scalar_helpers(spark):
     assert [r.ok for r in df.select(is_integer_text("t").alias("ok")).collect()] == [
         True, True, True, False, False, False, False, False, False, False
     ]
+
+
+def test_components_of_a_long_chain(spark):
+    n = 1000
+    order = np.random.default_rng(5).permutation(n)
+    edges = [(int(order[i]), int(order[i + 1])) for i in range(n - 1)] + [(2000, 2001), (5, 5), (None, 3)]
+    df = spark.createDataFrame(edges, "a bigint, b bigint")
+    got = {r.node: r.component for r in connected_components(df, "a", "b").collect()}
+    assert got == {**{i: 0 for i in range(n)}, 2000: 2000, 2001: 2000}
