@@ -22,8 +22,11 @@ from pyspark.sql import types as T
 from tracelens.llm.storage import new_folder
 from tracelens.streaming.common import batch_writer, latest_per_key, run_until_caught_up
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without reserving megabytes ahead for each partition's log files.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 ARRIVALS = T.StructType(
     [
@@ -68,8 +71,9 @@ def remember(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.max(F.struct("doc_id", "location")).alias("kept"))
         .select("digest", "copies", F.col("kept.doc_id").alias("keep_id"), F.col("kept.location").alias("location"))
     )
-    earlier = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    earlier = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = (
             seen.writeStream.outputMode("update")
@@ -79,7 +83,8 @@ def remember(spark: SparkSession, folder: str) -> DataFrame:
             .start()
         )
     finally:
-        spark.conf.set(STATE_STORE, earlier)
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     run_until_caught_up(query)
     state = latest_per_key(spark, f"{folder}/state", ["digest"], ["copies", "keep_id", "location"])
     if state is None:
