@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracelens.llm.storage import new_folder
+from tracelens.llm.storage import new_folder, stored
 from tracelens.streaming.common import batch_writer, latest_per_key, run_until_caught_up
 
 # State on disk, without reserving megabytes ahead for each partition's log files.
@@ -108,7 +108,8 @@ def exact_duplicates(
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "exact-dedup")
     deliver(docs, folder, digest)
-    state = remember(spark, folder)
+    # Read from files, the state is an even side of the joins below, which can then split a hot digest.
+    state = stored(remember(spark, folder), "exact-dedup-state")
     arrivals = spark.read.schema(ARRIVALS).parquet(f"{folder}/arrivals")
 
     # Full texts of the hits, copies combined before the shuffle by grouping on the text itself.
