@@ -22,10 +22,12 @@ from pyspark.sql import types as T
 from tracelens.llm.storage import new_folder, stored
 from tracelens.streaming.common import batch_writer, latest_per_key, run_until_caught_up
 
-# State on disk, without reserving megabytes ahead for each partition's log files.
+# State on disk. Neither log files nor write buffers take megabytes ahead for each partition.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "2",
+    "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "2",
 }
 
 ARRIVALS = T.StructType(
