@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 END = "\0"  # marks a word's end inside the automaton; no mapped byte is this character
-WORD_CACHE = 1_000_000
+WORD_CACHE = 500_000
 
 
 def _byte_symbols() -> list[str]:
