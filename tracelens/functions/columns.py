@@ -44,7 +44,7 @@ def traced_time(col="time_us", allow_zero: bool = False) -> Column:
 
 def window_of(time_col, window_us: int = WINDOW_US) -> Column:
     """Index of the measurement window holding a time: ``time div window_us``."""
-    return F.floor(_col(time_col) / F.lit(window_us)).cast("bigint")
+    return F.call_function("div", _col(time_col), F.lit(window_us))
 
 
 def overlap_us(start, end, window_id, window_us: int = WINDOW_US) -> Column:
@@ -64,6 +64,19 @@ def is_integer_text(text) -> Column:
     return F.regexp_like(_col(text), F.lit(INTEGER_TEXT))
 
 
+def integer_order(text) -> Column:
+    """A sort key for integer texts of any length: by sign, then number of digits, then digits.
+
+    Null unless :func:`is_integer_text` holds.
+    """
+    c = _col(text)
+    digits = F.regexp_replace(c, F.lit("^-?0*"), F.lit(""))
+    sign = F.when(digits == "", 0).when(c.startswith("-"), -1).otherwise(1)
+    # More digits, or larger ones, make a negative number smaller.
+    ordered = F.when(sign == -1, F.translate(digits, "0123456789", "9876543210")).otherwise(digits)
+    return F.when(is_integer_text(c), F.struct(sign.alias("sign"), (sign * F.length(digits)).alias("size"), ordered.alias("digits")))
+
+
 def state_name(event_type) -> Column:
     """'up' after an ADD, 'down' after a REMOVE, null otherwise."""
     c = _col(event_type)

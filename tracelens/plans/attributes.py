@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions.columns import is_integer_text
-from tracelens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, has_at_most
+from tracelens.functions.columns import integer_order, is_integer_text
+from tracelens.operators.joins import broadcast_if_small
 from tracelens.sources.storage import checkpoint_root
 from tracelens.schemas import (
     CMP_EQUAL,
@@ -85,21 +85,22 @@ def attribute_versions(machine_attributes: DataFrame) -> DataFrame:
     )
 
 
-def _as_integer(col: str) -> F.Column:
-    return F.when(is_integer_text(col), F.col(col).try_cast("decimal(38,0)"))
-
-
-def _step_counts(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """Number of machines in a state over time, as intervals of constant count per key.
-
-    Columns: keys..., from_us, to_us (null: open), n.
-    """
+def _changes(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """Changes in the number of machines per key and time. Columns: keys..., t, d."""
     deltas = versions.select(*keys, F.col("valid_from_us").alias("t"), F.lit(1).alias("d")).unionByName(
         versions.where(F.col("valid_to_us").isNotNull()).select(
             *keys, F.col("valid_to_us").alias("t"), F.lit(-1).alias("d")
         )
     )
-    per_time = deltas.groupBy(*keys, "t").agg(F.sum("d").alias("d"))
+    return deltas.groupBy(*keys, "t").agg(F.sum("d").alias("d"))
+
+
+def _step_counts(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Number of machines over time, as intervals of constant count per key.
+
+    Columns: keys..., from_us, to_us (null: open), n.
+    """
+    per_time = changes.groupBy(*keys, "t").agg(F.sum("d").alias("d"))
     w = Window.partitionBy(*keys).orderBy("t")
     steps = per_time.select(
         *keys,
@@ -115,14 +116,13 @@ _BUCKET_US = DAY_US
 _LONG_US = 32 * DAY_US
 
 
-def _count_at(queries: DataFrame, steps: DataFrame, keys: list[str], out: str, bounded: bool) -> DataFrame:
+def _count_at(queries: DataFrame, steps: DataFrame, keys: list[str], out: str) -> DataFrame:
     """Adds ``out``: the step count of ``keys`` at each query's ``time_us`` (0 if none).
 
     A range join done as equi-joins: intervals up to ``_LONG_US`` are exploded into the days
     they cover and matched on (keys, day), so each query only meets the intervals of its own
     day; the few long or open-ended intervals per key are matched on the keys alone. Each
-    query falls in at most one interval of its key. ``bounded`` says the step table is
-    known to be small enough to broadcast.
+    query falls in at most one interval of its key.
     """
     # Query rows are distinct, so their own columns identify them in the join back.
     cols = queries.columns
@@ -140,7 +140,7 @@ def _count_at(queries: DataFrame, steps: DataFrame, keys: list[str], out: str, b
     long = steps.where(is_long)
 
     def matches(side: DataFrame, join_keys: list[str]) -> DataFrame:
-        s = (F.broadcast(side) if bounded else side).alias("s")
+        s = side.alias("s")
         cond = [F.col(f"q.{k}") == F.col(f"s.{k}") for k in join_keys] + [
             F.col("s.from_us") <= F.col("q.time_us"),
             F.col("s.to_us").isNull() | (F.col("s.to_us") > F.col("q.time_us")),
@@ -162,14 +162,12 @@ def constraint_satisfying_machines(
 
     Candidates are the machines of the machine log. Counts come from step functions of
     machines per (attribute, value) and per attribute over time, looked up as of each
-    constraint's time; comparisons ``<``/``>`` sum the counts of the integer values that
-    pass. No constraint is paired with individual machines.
+    constraint's time. An ordered comparison is counted once per distinct threshold: the step
+    functions of the integer values that pass add up to one, whatever the number of constraints
+    and times that use it. No constraint is paired with machines or with attribute values.
     Columns: the six constraint columns and machines.
     """
     candidates = broadcast_if_small(machine_events.select("machine_id").distinct(), size_source=machine_events)
-    # Versions, step intervals (two per version) and distinct values all derive from the
-    # attribute log, which is cluster-sized: one count of it bounds every table below.
-    bounded = has_at_most(machine_attributes, DEFAULT_BROADCAST_ROWS // 2)
     versions = attribute_versions(machine_attributes.join(candidates, "machine_id", "left_semi"))
     # Both tables feed several lookups below; they are written once to the shared
     # checkpoint folder instead of being recomputed for each (and lineage stays short).
@@ -177,56 +175,39 @@ def constraint_satisfying_machines(
     set_versions = versions.where("is_set").checkpoint()
     n_candidates = machine_events.select("machine_id").distinct().agg(F.count("*")).scalar()
 
-    by_value = _step_counts(set_versions, ["attribute_name", "attribute_value"])
-    by_name = _step_counts(set_versions, ["attribute_name"])
+    changes = _changes(set_versions, ["attribute_name", "attribute_value"]).checkpoint()
+    by_value = _step_counts(changes, ["attribute_name", "attribute_value"])
+    by_name = _step_counts(changes, ["attribute_name"])
 
     constraints = task_constraints.distinct()
-    keys = constraints.select("time_us", "comparison_operator", "attribute_name", "attribute_value").distinct().checkpoint()
+    key_cols = ["time_us", "comparison_operator", "attribute_name", "attribute_value"]
+    keys = constraints.select(*key_cols).distinct().checkpoint()
     op = F.col("comparison_operator")
     value = F.col("attribute_value")
 
-    # Ordered comparisons: integer values of the attribute that pass, counted as of the time.
-    values = set_versions.select("attribute_name", F.col("attribute_value").alias("cand_value")).distinct().where(
-        is_integer_text("cand_value")
-    )
-    ordered = keys.where(op.isin(CMP_LESS_THAN, CMP_GREATER_THAN) & is_integer_text("attribute_value"))
-    pairs = ordered.join(F.broadcast(values) if bounded else values, "attribute_name").where(
-        F.when(op == CMP_LESS_THAN, _as_integer("cand_value") < _as_integer("attribute_value")).otherwise(
-            _as_integer("cand_value") > _as_integer("attribute_value")
+    # Ordered comparisons: one step function per (operator, attribute, threshold).
+    threshold = ["comparison_operator", "attribute_name", "attribute_value"]
+    is_ordered = op.isin(CMP_LESS_THAN, CMP_GREATER_THAN)
+    ordered = keys.where(is_ordered & is_integer_text("attribute_value"))
+    found = changes.where(is_integer_text("attribute_value")).withColumnRenamed("attribute_value", "found")
+    passing = ordered.select(*threshold).distinct().join(found, "attribute_name").where(
+        F.when(op == CMP_LESS_THAN, integer_order("found") < integer_order("attribute_value")).otherwise(
+            integer_order("found") > integer_order("attribute_value")
         )
     )
-    # One lookup in the per-value step counts serves both the constraint's own value
-    # ('eq') and every integer value that passes an ordered comparison ('ord').
-    head = ["time_us", "comparison_operator", "attribute_name"]
-    value_queries = keys.where(value.isNotNull()).select(
-        *head, F.col("attribute_value").alias("q_value"), "attribute_value", F.lit("eq").alias("kind")
-    ).unionByName(
-        pairs.select(
-            *head, F.col("attribute_value").alias("q_value"), F.col("cand_value").alias("attribute_value"),
-            F.lit("ord").alias("kind"),
-        )
-    )
-    counted = _count_at(value_queries, by_value, ["attribute_name", "attribute_value"], "n", bounded)
-    by_key = counted.groupBy(*head, F.col("q_value").alias("attribute_value")).agg(
-        F.max(F.when(F.col("kind") == "eq", F.col("n"))).alias("n_eq"),
-        F.sum(F.when(F.col("kind") == "ord", F.col("n"))).alias("n_ord"),
-        F.lit(None).cast("bigint").alias("n_set"),
-    )
-    # Presence counts per attribute for constraints without a value.
-    with_set = _count_at(keys.where(value.isNull()), by_name, ["attribute_name"], "n_set", bounded).select(
-        *head, "attribute_value", F.lit(None).cast("bigint").alias("n_eq"), F.lit(None).cast("bigint").alias("n_ord"),
-        "n_set",
-    )
+    by_threshold = _step_counts(passing, threshold)
 
-    total = F.lit(n_candidates)
-    machines = (
-        F.when(op == CMP_EQUAL, F.when(value.isNotNull(), F.col("n_eq")).otherwise(total - F.col("n_set")))
-        .when(op == CMP_NOT_EQUAL, F.when(value.isNotNull(), total - F.col("n_eq")).otherwise(F.col("n_set")))
-        .when(op.isin(CMP_LESS_THAN, CMP_GREATER_THAN), F.coalesce(F.col("n_ord"), F.lit(0)))
+    counted = (
+        _count_at(keys.where(value.isNotNull() & ~is_ordered), by_value, ["attribute_name", "attribute_value"], "n")
+        .unionByName(_count_at(keys.where(value.isNull() & ~is_ordered), by_name, ["attribute_name"], "n"))
+        .unionByName(_count_at(ordered, by_threshold, threshold, "n"))
+        .unionByName(keys.where(is_ordered & ~F.coalesce(is_integer_text("attribute_value"), F.lit(False))).withColumn("n", F.lit(0).cast("bigint")))
     )
-    key_cols = ["time_us", "comparison_operator", "attribute_name", "attribute_value"]
-    per_key = by_key.unionByName(with_set)
-    per_key = per_key.select(*key_cols, F.coalesce(machines, F.lit(0)).cast("bigint").alias("machines"))
+    total = F.lit(n_candidates)
+    # Without a value, EQUAL asks for the attribute to be absent and NOT EQUAL for it to be set.
+    others = op == F.when(value.isNotNull(), CMP_NOT_EQUAL).otherwise(CMP_EQUAL)
+    machines = F.when(op.isin(CMP_EQUAL, CMP_NOT_EQUAL) | is_ordered, F.when(others, total - F.col("n")).otherwise(F.col("n")))
+    per_key = counted.select(*key_cols, F.coalesce(machines, F.lit(0)).cast("bigint").alias("machines"))
     # Null attribute values must match in the join back to the rows.
     per_key = per_key.select(*[F.col(c).alias(f"k_{c}") for c in key_cols], "machines")
     cond = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in key_cols]
@@ -247,8 +228,8 @@ def _satisfied(op, want, is_set, have) -> F.Column:
             & is_integer_text(have)
             & is_integer_text(want)
             & F.when(
-                op == CMP_LESS_THAN, have.try_cast("decimal(38,0)") < want.try_cast("decimal(38,0)")
-            ).otherwise(have.try_cast("decimal(38,0)") > want.try_cast("decimal(38,0)")),
+                op == CMP_LESS_THAN, integer_order(have) < integer_order(want)
+            ).otherwise(integer_order(have) > integer_order(want)),
         )
     )
 
