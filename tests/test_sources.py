@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tracelens.schemas import JOB_EVENTS, MACHINE_ATTRIBUTES
+from tracelens.schemas import JOB_EVENTS, MACHINE_ATTRIBUTES, MACHINE_EVENTS
 from tracelens.sources import csv as trace_csv
 from tracelens.sources.shard_lines import parse_event_lines
 
@@ -41,7 +41,7 @@ WANT_JOBS = {
 }
 
 
-def test_lenient_scan_reads_plain_and_gzip_shards(spark, shard_root):
+def test_scan_reads_plain_and_gzip_shards(spark, shard_root):
     got = {tuple(r) for r in trace_csv.scan_machine_attributes(spark, str(shard_root)).collect()}
     assert got == WANT_ATTRIBUTES
     assert {tuple(r) for r in trace_csv.scan_job_events(spark, str(shard_root)).collect()} == WANT_JOBS
@@ -92,3 +92,11 @@ def test_shard_line_reasons(spark):
     }
     tasks = {r.line_no: (r.reason, r.cpu_request) for r in parse_event_lines(df, "task_events").collect()}
     assert tasks == {1: (None, 5e-05), 2: ("bad_cpu_request", None)}
+
+
+def test_scan_stops_at_a_malformed_value(spark):
+    folder = tempfile.mkdtemp(prefix="tracelens-malformed-")
+    with open(f"{folder}/part-00000.csv", "w") as f:
+        f.write("0,5,0,p,0.5,0.5\n0,x5,0,p,0.5,0.5\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        trace_csv.scan_trace_csv(spark, folder, MACHINE_EVENTS).collect()

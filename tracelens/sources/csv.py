@@ -1,8 +1,8 @@
 """Headerless, unquoted, comma-separated trace shards (plain or gzip).
 
 Two readers are offered. :func:`scan_trace_csv` is Spark's CSV reader with the fixed
-schema and quoting switched off: fast, column-pruned, and lenient (a short line is padded
-with nulls). :func:`read_trace_csv_strict` reads the shards as text and checks every field
+schema and quoting switched off: fast and column-pruned; it stops at a malformed value
+in a column that is read. :func:`read_trace_csv_strict` reads the shards as text and checks every field
 of every line with built-in expressions; a malformed line stops the job through
 ``raise_error``, so validation needs no separate pass over the data.
 
@@ -21,13 +21,16 @@ from tracelens.sources.shard_lines import field_checks
 
 
 def scan_trace_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Lenient typed scan of headerless CSV shards: empty field = null, no quoting."""
+    """Typed scan of headerless CSV shards: empty field = null, no quoting.
+
+    A malformed value in a column that is read stops the scan.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "false")
         .option("quote", "")
         .option("nullValue", "")
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .csv(path)
     )
 
