@@ -7,8 +7,8 @@ table.
 
 The merged log is stored as a sequence of versions partitioned by day; each version holds
 only rows that no earlier version has, so the log is the union of its versions. A merge
-compares the new rows only with the log's partitions for the days they fall on, and
-writes just the rows that are really new: its cost follows the delivery, not the log.
+compares the given log and the new rows with it and writes just the rows that it lacks, so
+rows appended to the given log between two merges arrive as well.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.schemas import DAY_US, JOB_EVENTS, TASK_EVENTS
+from tracelens.schemas import DAY_US
 from tracelens.sources.shard_lines import quarantined_event_lines, valid_event_lines
 
 
@@ -38,34 +38,14 @@ def task_line_quarantine(shard_lines: DataFrame) -> DataFrame:
     return quarantined_event_lines(shard_lines, "task_events")
 
 
-def merge_job_events(job_log: DataFrame, shard_lines: DataFrame) -> DataFrame:
-    """Distinct rows of the job log and the valid new job lines (nulls equal)."""
-    cols = JOB_EVENTS.fieldNames()
-    return job_log.select(*cols).unionByName(parse_job_event_lines(shard_lines).select(*cols)).distinct()
-
-
-def merge_task_events(task_log: DataFrame, shard_lines: DataFrame) -> DataFrame:
-    """Distinct rows of the task log and the valid new task lines (nulls equal)."""
-    cols = TASK_EVENTS.fieldNames()
-    return task_log.select(*cols).unionByName(parse_task_event_lines(shard_lines).select(*cols)).distinct()
-
-
 def log_day() -> F.Column:
     """Partition column of a merged log: the day of the event (sentinel times included)."""
     return F.floor(F.col("time_us") / F.lit(DAY_US)).cast("bigint")
 
 
 def rows_to_add(current_log: DataFrame | None, base_log: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Rows the merged log lacks, with their ``day``.
-
-    Without a merged log yet, that is every distinct row of the base log and the new rows.
-    Otherwise it is the distinct new rows minus the log (a null-safe set difference),
-    comparing only the log partitions of the days that the new rows touch.
-    """
+    """Distinct rows of the base log and the new rows that the merged log lacks, with their ``day``."""
     cols = base_log.columns
-    if current_log is None:
-        return base_log.select(*cols).unionByName(new_rows.select(*cols)).distinct().withColumn("day", log_day())
-    fresh = new_rows.select(*cols).distinct().withColumn("day", log_day())
-    touched = fresh.select("day").distinct()
-    nearby = current_log.join(F.broadcast(touched), "day", "left_semi").select(*cols, "day")
-    return fresh.subtract(nearby)
+    known = base_log.select(*cols).unionByName(new_rows.select(*cols)).withColumn("day", log_day())
+    # A null-safe set difference; both sides are shuffled by whole rows.
+    return known.distinct() if current_log is None else known.subtract(current_log.select(*cols, "day"))

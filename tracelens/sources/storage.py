@@ -84,7 +84,7 @@ def output_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of job folders changes, so that tables written in an older
 # layout are never read as if they had the current one.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def job_workspace(spark: SparkSession, job: str, source_root: str) -> str:
@@ -126,13 +126,13 @@ def committed_versions(spark: SparkSession, table_root: str) -> list[str]:
     ]
 
 
-def read_all_versions(spark: SparkSession, table_root: str) -> DataFrame | None:
+def read_all_versions(spark: SparkSession, table_root: str, schema) -> DataFrame | None:
     """Union of every committed version of an append-by-version table (a ``v`` column
     names the version; partition columns of the versions are kept)."""
     paths = committed_versions(spark, table_root)
     if not paths:
         return None
-    return spark.read.option("basePath", table_root).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", table_root).parquet(*paths)
 
 
 def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame | None:
