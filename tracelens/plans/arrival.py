@@ -1,62 +1,26 @@
-"""Samples that arrive behind the event-time watermark.
-
-Rows of a log arrive in order of file name (shards are named in delivery order) and, within
-a file, in row order. The watermark when a row arrives is the largest in-trace event time
-(sample end) among the rows that arrived before it, minus the allowed lateness; a row whose
-end lies below that watermark arrived late, and a streaming aggregation with that
-watermark would have dropped it.
-
-The running maximum over arrival order is computed as a distributed prefix scan. Rows are
-cut into segments, one per (file, input partition), and numbered inside a segment with
-``monotonically_increasing_id``; each segment's maximum is carried into the segments after
-it through a table with one row per segment, and a running window inside each segment adds
-the rest. No step gathers more than one input split.
-"""
+"""Lateness of usage samples, judged by the times at which they were delivered."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelens.schemas import END_OF_TRACE_US, HOUR_US
+from tracelens.functions.columns import traced_time
 
-_IDX_BITS = 33
+HOUR_US = 3_600_000_000
 
 
-def late_usage_samples(task_usage: DataFrame, allowed_lateness_us: int = HOUR_US) -> DataFrame:
-    """Samples whose end lies more than ``allowed_lateness_us`` behind the latest sample end
-    seen before them.
+def late_usage_samples(usage_deliveries: DataFrame, allowed_lateness_us: int = HOUR_US) -> DataFrame:
+    """Samples that end before the watermark at their delivery.
 
-    Columns: arrival (position in arrival order, comparable within one read), start_us,
-    end_us, job_id, task_index, machine_id, watermark_us, behind_us.
+    All samples with one ``delivered_us`` arrive together. The watermark then is the latest end
+    seen in earlier collections, less the allowed lateness; the first collection has none.
+    Columns: those of the delivery table, and watermark_us.
     """
-    event = F.when((F.col("end_us") >= 0) & (F.col("end_us") < F.lit(END_OF_TRACE_US)), F.col("end_us"))
-    numbered = task_usage.select(
-        F.input_file_name().alias("_file"),
-        F.monotonically_increasing_id().alias("arrival"),
-        "start_us",
-        "end_us",
-        "job_id",
-        "task_index",
-        "machine_id",
-    ).withColumn("_part", F.shiftright("arrival", _IDX_BITS)).withColumn("_event", event)
-    segment = ["_file", "_part"]
-    per_segment = numbered.groupBy(*segment).agg(F.max("_event").alias("_seg_max"), F.min("arrival").alias("_first"))
-    earlier = Window.orderBy("_file", "_first").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (file, input partition), so this unpartitioned window stays small.
-    carry = per_segment.select(*segment, F.max("_seg_max").over(earlier).alias("_carry"))
-    within = Window.partitionBy(*segment).orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    seen = numbered.withColumn("_before", F.max("_event").over(within)).join(F.broadcast(carry), segment, "left")
-    high = F.greatest(F.col("_before"), F.col("_carry"))
-    flagged = seen.withColumn("watermark_us", high - F.lit(allowed_lateness_us))
-    late = flagged.where(F.col("_event").isNotNull() & (F.col("_event") < F.col("watermark_us")))
-    return late.select(
-        "arrival",
-        "start_us",
-        "end_us",
-        "job_id",
-        "task_index",
-        "machine_id",
-        "watermark_us",
-        (F.col("watermark_us") - F.col("end_us")).alias("behind_us"),
-    )
+    traced = usage_deliveries.where(traced_time("end_us", allow_zero=True))
+    # One row per collection time, at most one for every 300 seconds of the trace.
+    collections = traced.groupBy("delivered_us").agg(F.max("end_us").alias("latest"))
+    earlier = Window.orderBy("delivered_us").rowsBetween(Window.unboundedPreceding, -1)
+    watermarks = collections.select("delivered_us", (F.max("latest").over(earlier) - allowed_lateness_us).alias("watermark_us"))
+    late = traced.join(watermarks, "delivered_us").where(F.col("end_us") < F.col("watermark_us"))
+    return late.select(*usage_deliveries.columns, "watermark_us")

@@ -89,6 +89,10 @@ TASK_USAGE = _schema(
     " max_disk_io_time double, cycles_per_instruction double, memory_accesses_per_instruction double,"
     " sample_portion double, aggregation_type int, sampled_cpu_usage double"
 )
+USAGE_DELIVERIES = _schema(
+    "delivered_us bigint, start_us bigint, end_us bigint, job_id bigint, task_index int, machine_id bigint,"
+    " cpu_rate double"
+)
 SHARD_LINES = _schema("shard string, line_no bigint, line string")
 
 TRACE_TABLES = {
@@ -99,6 +103,6 @@ TRACE_TABLES = {
     "task_constraints": TASK_CONSTRAINTS,
     "task_usage": TASK_USAGE,
 }
-ALL_TABLES = dict(TRACE_TABLES, shard_lines=SHARD_LINES)
+ALL_TABLES = dict(TRACE_TABLES, shard_lines=SHARD_LINES, usage_deliveries=USAGE_DELIVERIES)
 
 TASK_KEY = ("job_id", "task_index")

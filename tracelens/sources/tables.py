@@ -51,5 +51,9 @@ def task_usage(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "task_usage")
 
 
+def usage_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "usage_deliveries")
+
+
 def shard_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shard_lines")
