@@ -142,21 +142,22 @@ def test_eviction_predictor_quality(spark, data_dir):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_late_samples_match_running_maximum(spark, data_dir, dataset):
-    import pyarrow.parquet as pq
-
-    root = data_dir / dataset
-    usage = pq.read_table(f"{root}/task_usage.parquet").to_pandas()
-    event = usage["end_us"].where((usage["end_us"] >= 0) & (usage["end_us"] < END))
-    before = event.astype("float64").cummax().shift(1)
-    watermark = before - 3_600_000_000
-    late = usage[event.notna() & (event < watermark)]
-    want = sorted(zip(late["start_us"], late["end_us"], late["job_id"], late["task_index"], (watermark[late.index]).astype("int64")))
-    got = sorted(
-        (r.start_us, r.end_us, r.job_id, r.task_index, r.watermark_us)
-        for r in jobs.late_usage_samples(spark, str(root)).collect()
-    )
-    assert got == want
+def test_late_samples_lie_behind_earlier_deliveries(spark, data_dir, dataset):
+    rows = _con(data_dir / dataset).execute(
+        "SELECT delivered_us, start_us, end_us, job_id, task_index, machine_id"
+        f" FROM read_parquet('{data_dir / dataset}/usage_deliveries.parquet') ORDER BY delivered_us"
+    ).fetchall()
+    want, latest, current, waiting = [], None, None, []
+    for r in rows:
+        if r[0] != current:
+            latest = max([latest or 0, *waiting]) if waiting or latest is not None else None
+            current, waiting = r[0], []
+        if 0 <= r[2] < END:
+            waiting.append(r[2])
+            if latest is not None and r[2] < latest - 3_600_000_000:
+                want.append((*r, latest - 3_600_000_000))
+    got = [(r.delivered_us, r.start_us, r.end_us, r.job_id, r.task_index, r.machine_id, r.watermark_us) for r in jobs.late_usage_samples(spark, str(data_dir / dataset)).collect()]
+    assert want and sorted(got) == sorted(want)
 
 
 def test_load_forecast_beats_last_value_on_held_out_windows(spark, data_dir):
@@ -185,29 +186,14 @@ def test_forecast_targets_each_machines_next_window(spark, data_dir):
 def test_capacity_families_group_equal_machines(spark, data_dir):
     rows = jobs.machine_capacity_clusters(spark, str(data_dir / "sf0.01")).toPandas()
     assert rows["machine_id"].is_unique
-    assert rows.groupby(["cpus", "memory"])["family"].nunique().max() == 1
-    for _, g in rows.groupby("family"):
-        assert g["cpus"].mean() == pytest.approx(g["family_cpus"].iloc[0])
-        assert g["memory"].mean() == pytest.approx(g["family_memory"].iloc[0])
-        assert len(g) == g["family_machines"].iloc[0]
-
-
-def test_late_samples_follow_file_name_order(spark, data_dir):
-    import tempfile
-
-    import pyarrow.parquet as pq
-
-    from tracelens.plans.arrival import late_usage_samples
-
-    usage = pq.read_table(f"{data_dir / 'sf0.01'}/task_usage.parquet").to_pandas()
-    folder = tempfile.mkdtemp(prefix="tracelens-arrival-")
-    # Three shards, named in delivery order, each written as its own file.
-    chunks = [usage.iloc[i::3] for i in range(3)][::-1]
-    for n, chunk in enumerate(chunks):
-        chunk.to_parquet(f"{folder}/part-{n:05d}.parquet", index=False)
-    arrived = __import__("pandas").concat(chunks, ignore_index=True)
-    event = arrived["end_us"].where((arrived["end_us"] >= 0) & (arrived["end_us"] < END))
-    watermark = event.astype("float64").cummax().shift(1) - 3_600_000_000
-    want = int((event.notna() & (event < watermark)).sum())
-    df = spark.read.schema(spark.read.parquet(folder).schema).parquet(folder)
-    assert late_usage_samples(df).count() == want
+    families = rows.groupby(["cpus", "memory"])
+    assert (rows["family"] == families["machine_id"].transform("min")).all()
+    assert (rows["family_machines"] == families["machine_id"].transform("size")).all()
+
+
+def test_every_kind_of_machine_is_a_family(spark):
+    from tracelens.plans.learning import machine_capacity_clusters
+
+    events = [(0, i, 0, "p", (i % 12) / 12, 0.5) for i in range(60)]
+    df = spark.createDataFrame(events, "time_us bigint, machine_id bigint, event_type int, platform_id string, cpus double, memory double")
+    assert {r.family for r in machine_capacity_clusters(df).collect()} == set(range(12))

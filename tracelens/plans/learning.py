@@ -1,4 +1,4 @@
-"""Models trained on the trace with Spark ML: eviction risk, hardware families, load forecast.
+"""Models trained on the trace with Spark ML: eviction risk and load forecast; and hardware families.
 
 Features are assembled with built-in DataFrame expressions and the estimators are Spark ML
 ones, so training and scoring run distributed over the executors.
@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 from tracelens.plans.load import machine_load
 from tracelens.plans.machines import machine_inventory_latest
 from tracelens.schemas import EVICT, SUBMIT, TASK_KEY, WINDOW_US
+from tracelens.sources.storage import checkpoint_root
 
 EVICTION_FEATURES = ["priority", "scheduling_class", "cpu_request", "memory_request", "disk_request", "different_machines"]
 
@@ -68,42 +67,38 @@ def score_evictions(model: PipelineModel, task_events: DataFrame) -> DataFrame:
     return scored.select(*TASK_KEY, "label", vector_to_array("probability")[1].alias("p_evict"))
 
 
-def machine_capacity_clusters(machine_events: DataFrame, max_families: int = 8, seed: int = 11) -> DataFrame:
+def base_rate_scores(task_events: DataFrame) -> DataFrame:
+    """Held-out tasks scored with the share of evicted training tasks (one half if there are none)."""
+    examples = eviction_examples(task_events)
+    rate = examples.where(~is_holdout(F.col("job_id"))).agg(F.coalesce(F.avg("label"), F.lit(0.5))).scalar()
+    return examples.where(is_holdout(F.col("job_id"))).select(*TASK_KEY, "label", rate.alias("p_evict"))
+
+
+def machine_capacity_clusters(machine_events: DataFrame) -> DataFrame:
     """Groups machines into hardware families by current CPU and memory capacity.
 
-    K-means is fitted for 2 to ``max_families`` clusters (never more than the number of
-    distinct capacity pairs) and the clustering with the best silhouette is kept.
-    Columns: machine_id, cpus, memory, family, family_cpus, family_memory, family_machines.
+    Capacities come from a short list of machine models, so machines with equal capacities
+    form one family; it is named by its smallest machine id. Machines without a known
+    capacity are left out. Columns: machine_id, cpus, memory, family, family_machines.
     """
-    machines = machine_inventory_latest(machine_events).where(
-        F.col("cpus").isNotNull() & F.col("memory").isNotNull()
-    ).select("machine_id", "cpus", "memory")
-    data = VectorAssembler(inputCols=["cpus", "memory"], outputCol="features").transform(machines).cache()
-    distinct_pairs = data.select("cpus", "memory").distinct().count()
-    best, best_score = None, None
-    for k in range(2, min(max_families, distinct_pairs) + 1):
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="family").fit(data)
-        score = ClusteringEvaluator(featuresCol="features", predictionCol="family").evaluate(model.transform(data))
-        if best_score is None or score > best_score:
-            best, best_score = model, score
-    if best is None:
-        assigned = data.withColumn("family", F.lit(0))
-    else:
-        assigned = best.transform(data)
-    families = assigned.groupBy("family").agg(
-        F.avg("cpus").alias("family_cpus"), F.avg("memory").alias("family_memory"), F.count("*").alias("family_machines")
-    )
-    out = assigned.join(families, "family").select(
-        "machine_id", "cpus", "memory", F.col("family").cast("int"), "family_cpus", "family_memory", "family_machines"
+    machines = machine_inventory_latest(machine_events).where(F.col("cpus").isNotNull() & F.col("memory").isNotNull())
+    families = machines.groupBy("cpus", "memory").agg(
+        F.min("machine_id").alias("family"), F.count("*").alias("family_machines")
     )
-    data.unpersist()
-    return out
+    return machines.join(families, ["cpus", "memory"]).select("machine_id", "cpus", "memory", "family", "family_machines")
 
 
 def _lagged_cpu_load(task_usage: DataFrame, lags: int, window_us: int) -> DataFrame:
     """CPU load per machine and window with the loads of the ``lags`` previous windows
     (0 when the machine had no load there). Windows of one machine form a bounded group."""
-    cpu = machine_load(task_usage, window_us).where(F.col("resource") == "cpu").select("machine_id", "window_id", "load")
+    return _with_lags(_cpu_load(task_usage, window_us), lags)
+
+
+def _cpu_load(task_usage: DataFrame, window_us: int) -> DataFrame:
+    return machine_load(task_usage, window_us).where(F.col("resource") == "cpu").select("machine_id", "window_id", "load")
+
+
+def _with_lags(cpu: DataFrame, lags: int) -> DataFrame:
     w = Window.partitionBy("machine_id").orderBy("window_id")
     out = cpu
     for k in range(1, lags + 1):
@@ -151,23 +146,15 @@ def machine_load_forecast(task_usage: DataFrame, lags: int = 3, window_us: int =
     windows. Columns: machine_id, window_id (the forecast window), forecast, last_load.
     """
     feats = [f"lag{k}" for k in range(1, lags + 1)] + ["recent_mean"]
-    history = _lagged_cpu_load(task_usage, lags, window_us)
-    assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="load", regParam=0.01).fit(assembler.transform(history))
-    # Features for the next window: shift every cell one window ahead and recompute lags.
-    latest = history.groupBy("machine_id").agg(F.max("window_id").alias("last_window"))
-    cpu = history.select("machine_id", "window_id", "load")
-    nxt = latest.select("machine_id", (F.col("last_window") + 1).alias("window_id"))
-    rows = cpu.join(latest, "machine_id").where(F.col("window_id") > F.col("last_window") - 12).select(
-        "machine_id", "window_id", "load"
-    )
-    both = rows.unionByName(nxt.withColumn("load", F.lit(None).cast("double")))
-    w = Window.partitionBy("machine_id").orderBy("window_id")
-    for k in range(1, lags + 1):
-        both = both.withColumn(f"lag{k}", F.coalesce(F.sum("load").over(w.rangeBetween(-k, -k)), F.lit(0.0)))
-    both = both.withColumn("recent_mean", F.coalesce(F.avg("load").over(w.rangeBetween(-12, -1)), F.lit(0.0)))
-    target = both.join(nxt, ["machine_id", "window_id"], "left_semi")
-    predicted = model.transform(assembler.transform(target))
+    checkpoint_root(task_usage.sparkSession)
+    cpu = _cpu_load(task_usage, window_us).checkpoint()
+    # The window to forecast is one more row per machine, with a load not known yet.
+    ahead = cpu.groupBy("machine_id").agg((F.max("window_id") + 1).alias("window_id")).withColumn("load", F.lit(None).cast("double"))
+    rows = VectorAssembler(inputCols=feats, outputCol="features").transform(_with_lags(cpu.unionByName(ahead), lags))
+    if cpu.isEmpty():
+        return ahead.select("machine_id", "window_id", F.col("load").alias("forecast"), F.col("load").alias("last_load"))
+    model = LinearRegression(featuresCol="features", labelCol="load", regParam=0.01).fit(rows.where(F.col("load").isNotNull()))
+    predicted = model.transform(rows.where(F.col("load").isNull()))
     return predicted.select(
         "machine_id",
         "window_id",
