@@ -9,7 +9,8 @@ WITH e AS (
         last_value(memory IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS memory,
         last_value(platform_id IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS platform_id
     FROM e WINDOW w AS (PARTITION BY machine_id ORDER BY time_us,
-                        CASE event_type WHEN 1 THEN 0 WHEN 0 THEN 1 ELSE 2 END, cpus ASC NULLS FIRST)
+                        CASE event_type WHEN 1 THEN 0 WHEN 0 THEN 1 ELSE 2 END, cpus ASC NULLS FIRST,
+                        memory ASC NULLS FIRST, platform_id ASC NULLS FIRST)
 )
 SELECT machine_id, time_us AS valid_from_us,
        lead(time_us) OVER (PARTITION BY machine_id ORDER BY time_us) AS valid_to_us,

@@ -26,13 +26,14 @@ def machine_cpu_distribution(machine_events: DataFrame) -> DataFrame:
 
 
 def _event_order() -> list:
-    """Per-machine event order: time, then REMOVE before ADD before UPDATE, then cpus nulls first."""
+    """Per-machine event order: time, then REMOVE before ADD before UPDATE, then cpus, memory and
+    platform, each with nulls first; rows tied on all of these are equal."""
     type_rank = (
         F.when(F.col("event_type") == MACHINE_REMOVE, 0)
         .when(F.col("event_type") == MACHINE_ADD, 1)
         .otherwise(2)
     )
-    return [F.col("time_us"), type_rank, F.col("cpus").asc_nulls_first()]
+    return [F.col("time_us"), type_rank, *(F.col(c).asc_nulls_first() for c in ("cpus", "memory", "platform_id"))]
 
 
 def _latest_state(frame: Window) -> F.Column:
@@ -163,19 +164,21 @@ def inventory_state(machine_events: DataFrame) -> DataFrame:
     """Each machine's latest value of every field, with the position that set it.
 
     A field's position is the sort key of the event that last set it in the per-machine
-    event order (time, REMOVE before ADD before UPDATE, cpus with nulls first). The table is
+    event order (time, REMOVE before ADD before UPDATE, then the values with nulls first). The table is
     an aggregation, not a window, and two such tables merge exactly by taking, per field,
     the value at the larger position (:func:`merge_inventory`).
     Columns: machine_id, last_event_us, and <field>, <field>_key for state, cpus, memory,
     platform_id.
     """
     events = machine_events.where(F.col("time_us") != F.lit(END_OF_TRACE_US))
-    _, type_rank, _ = _event_order()
+    _, type_rank, *_ = _event_order()
     position = F.struct(
         F.col("time_us").alias("t"),
         type_rank.alias("r"),
-        F.col("cpus").isNotNull().alias("c_set"),
+        # Structs compare a null below any value, which puts nulls first.
         F.col("cpus").alias("c"),
+        F.col("memory").alias("m"),
+        F.col("platform_id").alias("p"),
     )
     sources = {
         "state": (F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE), state_name("event_type")),
