@@ -7,6 +7,8 @@ import re
 import pytest
 
 from tracelens import jobs
+from tracelens.plans.lifecycle import distinct_task_events
+from tracelens.schemas import TASK_EVENTS
 
 BATCH_ANALYSES = [
     "machine_cpu_distribution", "machine_outages", "maintenance_loss", "machine_churn_by_day",
@@ -30,7 +32,7 @@ BATCH_ANALYSES = [
 ]
 
 # Windows without a partition key, allowed only over tables of bounded size:
-# one row per input partition, or at most k rows after a limit.
+# one row per collection of samples (every 300 s), or at most k rows after a limit.
 BOUNDED_GLOBAL_WINDOWS = {"late_usage_samples", "top_users_by_cpu"}
 
 
@@ -58,6 +60,11 @@ def test_top_k_is_limited_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_task_log_is_shuffled_once_for_lifecycles(spark, data_dir):
-    plan = _plan(jobs.task_lifecycle(spark, str(data_dir / "sf0.001")))
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_repeats_of_a_hot_task_are_dropped_before_the_shuffle(spark):
+    # Made-up log: one task holds a third of all rows, nearly all of them repeats.
+    rows = [(i % 40, None, 1 if i % 3 == 0 else i, 0, 7, 1, "u", 0, 0, 0.1, 0.1, 0.1, 0) for i in range(9000)]
+    events = spark.createDataFrame(rows, TASK_EVENTS).coalesce(2)
+    result = distinct_task_events(events)
+    assert result.where("job_id = 1").count() == 40
+    plan = _plan(result)
+    assert plan.rindex("HashAggregate") > plan.index("Exchange hashpartitioning")

@@ -2,13 +2,12 @@
 
 ``percentile`` collects every value of a group into one buffer, which is fine for
 bounded groups (the windows of one machine) but not for groups that grow with the data
-(all submissions of a scheduling class). :func:`exact_quantiles` instead sorts the values
-globally by (group, value) with a range shuffle, numbers rows inside each sorted
-partition, turns per-partition counts into offsets, and then fetches only the two
-neighbouring ranks each quantile needs. No task holds more than its own range partition,
-and a hot group simply spans several partitions. The numbered values are checkpointed to the
-shared checkpoint folder, so an executor lost later recomputes nothing before that point
-and every branch sees the same partitions.
+(all submissions of a scheduling class). :func:`exact_quantiles` instead counts equal values,
+deals the counts out by (group, value) ranges, adds them up within each range and across
+ranges, and then fetches only the values at the two neighbouring ranks each quantile needs. No
+task holds more than its own range, and a hot group simply spans several. The dealt counts are
+checkpointed to the shared checkpoint folder, so an executor lost later recomputes nothing
+before that point and every branch sees the same ranges.
 
 The offset and target tables hold one row per (group, partition) and per (group, rank
 wanted); they are joined without a broadcast hint so that adaptive execution broadcasts
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 
 from tracelens.sources.storage import checkpoint_root
 
-_IDX_BITS = 33
-
 
 def exact_quantiles(
     df: DataFrame, group_cols: list[str], value_col: str, quantiles: list[float], num_partitions: int | None = None
@@ -35,33 +32,30 @@ def exact_quantiles(
     """
     spark = df.sparkSession
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Equal values travel as one row with their count, so a common value can't fill a partition.
     values = df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    ordered = values.repartitionByRange(n_parts, *group_cols, "_v").sortWithinPartitions(*group_cols, "_v")
-    # monotonically_increasing_id packs (partition index, row index within the partition);
-    # after the sort the row index is the position in sorted order.
-    numbered = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
-        *group_cols,
-        "_v",
-        F.shiftright("_mid", _IDX_BITS).alias("_pid"),
-        F.col("_mid").bitwiseAND(F.lit((1 << _IDX_BITS) - 1)).alias("_idx"),
-    )
-    # Counts and ranks must see the same partitions; the range bounds come from sampling
-    # rows whose order after a shuffle is not fixed, so the numbered values are written once
+    values = values.groupBy(*group_cols, "_v").agg(F.count("*").alias("_n"))
+    # Ranks and totals must see the same partitions; the range bounds come from sampling
+    # rows whose order after a shuffle is not fixed, so the partitioned values are written once
     # to the shared checkpoint folder and both branches read that copy.
     checkpoint_root(spark)
-    numbered = numbered.checkpoint()
-    counts = numbered.groupBy(*group_cols, "_pid").agg(F.count("*").alias("_n"), F.min("_idx").alias("_first"))
+    ordered = values.repartitionByRange(n_parts, *group_cols, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    counts = ordered.groupBy(*group_cols, "_pid").agg(F.sum("_n").alias("_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
     offsets = counts.select(
         *group_cols,
         "_pid",
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(whole).alias("_total"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(whole).alias("_total"),
     )
-    ranked = numbered.join(offsets, [*group_cols, "_pid"]).select(
-        *group_cols, "_v", "_total", (F.col("_offset") + F.col("_idx") - F.col("_first")).alias("_rank")
+    upto = Window.partitionBy(*group_cols, "_pid").orderBy("_v")
+    # A value holds the ranks from _first to _last.
+    ranked = ordered.withColumn("_upto", F.sum("_n").over(upto)).join(offsets, [*group_cols, "_pid"]).select(
+        *group_cols,
+        "_v",
+        (F.col("_offset") + F.col("_upto") - F.col("_n")).alias("_first"),
+        (F.col("_offset") + F.col("_upto") - 1).alias("_last"),
     )
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     totals = offsets.select(*group_cols, "_total").distinct()
@@ -72,7 +66,7 @@ def exact_quantiles(
         .withColumn("_hi", F.ceil("_pos").cast("bigint"))
     )
     wanted = targets.select(*group_cols, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
-    picked = ranked.join(wanted, [*group_cols, "_rank"]).select(*group_cols, "_rank", "_v")
+    picked = ranked.join(wanted, group_cols).where(F.col("_rank").between(F.col("_first"), F.col("_last"))).select(*group_cols, "_rank", "_v")
     lo = picked.select(*group_cols, F.col("_rank").alias("_lo"), F.col("_v").alias("_lo_v"))
     hi = picked.select(*group_cols, F.col("_rank").alias("_hi"), F.col("_v").alias("_hi_v"))
     out = targets.join(lo, [*group_cols, "_lo"]).join(hi, [*group_cols, "_hi"])

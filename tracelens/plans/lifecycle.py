@@ -23,8 +23,9 @@ def _terminal() -> F.Column:
 
 
 def distinct_task_events(task_events: DataFrame) -> DataFrame:
-    """Distinct task-event rows, hash-partitioned by task for the per-task steps that follow."""
-    return task_events.repartition(*TASK_KEY).distinct()
+    """Distinct task-event rows; repeats are dropped before the shuffle, which spreads a task's
+    rows by their values."""
+    return task_events.distinct()
 
 
 def _final(time_col: str = "time_us") -> F.Column:

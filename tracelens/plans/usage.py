@@ -70,8 +70,7 @@ def top_users_by_cpu(task_events: DataFrame, task_usage: DataFrame, k: int = 100
     Columns: rank, user_name, cpu_seconds, share.
     """
     totals = user_usage_totals(task_events, task_usage).select("user_name", "cpu_seconds")
-    # One row per user: the user population, not the workload, bounds this window.
-    with_total = totals.withColumn("_all", F.sum("cpu_seconds").over(Window.partitionBy()))
+    with_total = totals.withColumn("_all", totals.agg(F.sum("cpu_seconds")).scalar())
     top = with_total.where(F.col("user_name").isNotNull()).orderBy(
         F.col("cpu_seconds").desc_nulls_last(), F.col("user_name").asc()
     ).limit(k)
