@@ -1,6 +1,6 @@
 """Session settings for running the analyses at scale.
 
-``recommended_conf`` sizes shuffle and scan partitions from the input volume so that each
+``recommended_conf`` sizes shuffle partitions from the shuffled volume so that each
 task handles about ``target_partition_bytes``; the rest switches on adaptive execution
 (partition coalescing, skew-join splitting, runtime broadcast) and the RocksDB state
 store for the streaming jobs. Callers that already own a session can apply the returned
@@ -17,11 +17,19 @@ MB = 1024 * 1024
 
 
 def recommended_conf(
-    input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * MB
+    input_bytes: int,
+    total_cores: int,
+    target_partition_bytes: int = 256 * MB,
+    shuffled_bytes: int | None = None,
 ) -> dict[str, str]:
-    """Settings for a job reading about ``input_bytes`` on ``total_cores`` executor cores."""
+    """Settings for a job reading about ``input_bytes`` on ``total_cores`` executor cores.
+
+    ``shuffled_bytes`` is what the largest shuffle writes; analyses combine rows before they
+    shuffle, so a twentieth of the input is assumed.
+    """
+    shuffled_bytes = input_bytes // 20 if shuffled_bytes is None else shuffled_bytes
     # At least a few waves of tasks per core, and partitions near the target size.
-    partitions = max(total_cores * 3, math.ceil(input_bytes / target_partition_bytes))
+    partitions = max(total_cores * 3, math.ceil(shuffled_bytes / target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
