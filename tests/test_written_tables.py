@@ -48,3 +48,18 @@ def test_reruns_add_versions_and_never_overwrite(spark, data_dir):
     assert first != second and storage.path_exists(spark, first + "/_SUCCESS")
     columns = ["machine_id", "state", "cpus", "memory", "platform_id", "last_event_us"]
     assert again == sorted((tuple(r) for r in spark.read.parquet(first).select(*columns).collect()), key=str)
+
+
+def test_printed_answers_follow_the_analyses(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    rows = jobs.trace_answers_printout(spark, root).collect()
+    assert [(r.question, r.line) for r in rows] == sorted((r.question, r.line) for r in rows)
+    lines = lambda q: [r for r in rows if r.question == q]
+    capacities = sorted((r.cpus, r.machines) for r in jobs.machine_cpu_distribution(spark, root).collect())
+    assert [(r.percent, r.amount) for r in lines("q1")] == [(round(c * 100), n) for c, n in capacities]
+    classes = sorted((r.scheduling_class, r.jobs) for r in jobs.jobs_per_class(spark, root).collect())
+    assert [(r.scheduling_class, r.amount) for r in lines("q3_jobs")] == classes
+    for answer in jobs.trace_questions_report(spark, root).collect():
+        (line,) = lines(answer.question)
+        assert line.verdict == answer.verdict
+        assert line.percent is None if answer.value is None else abs(line.percent - answer.value * 100) <= 0.0051

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tracelens.plans import (
     approx,
@@ -278,8 +279,7 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
     """Writes ``df`` as the next version of the table at ``path`` and reads it back."""
     version = storage.write_new_version(df, path, partition_by)
     reader = df.sparkSession.read
-    # Partitioned tables get their partition columns back from the folder names.
-    return reader.parquet(version) if partition_by else reader.schema(df.schema).parquet(version)
+    return reader.schema(df.schema).parquet(version)
 
 
 def dedup_trace_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -345,10 +345,12 @@ def _merge(spark: SparkSession, root: str, job: str, table: str, schema, parse,
     lines = t.shard_lines(spark, root)
     _write(quarantine(lines), f"{ws}/quarantine")
     log_root = f"{ws}/{table}"
-    current = storage.read_all_versions(spark, log_root)
+    stored = StructType([*schema.fields, StructField("day", LongType())])
+    current = storage.read_all_versions(spark, log_root, stored)
     added = shards.rows_to_add(current, t.read_table(spark, root, table), parse(lines))
-    storage.write_new_version(added, log_root, partition_by=["day"])
-    return storage.read_all_versions(spark, log_root).select(*schema.fieldNames())
+    # Rebalancing splits large days and merges small pieces, so files follow the data volume.
+    storage.write_new_version(added.hint("rebalance", "day"), log_root, partition_by=["day"])
+    return storage.read_all_versions(spark, log_root, stored).select(*schema.fieldNames())
 
 
 def merge_job_event_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -400,7 +402,7 @@ def usage_rollup_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Writes the hourly per-machine rollup partitioned by day and returns it."""
     ws = storage.job_workspace(spark, "usage_rollup_hourly", root)
     rollup = load.usage_rollup_hourly(t.task_usage(spark, root))
-    written = _write(rollup.repartition("day"), f"{ws}/rollup", partition_by=["day"])
+    written = _write(rollup.hint("rebalance", "day"), f"{ws}/rollup", partition_by=["day"])
     return written.select("machine_id", "hour", "samples", "tasks", "cpu_seconds", "memory_seconds", "peak_cpu")
 
 
@@ -415,6 +417,13 @@ def trace_questions_report(spark: SparkSession, root: str) -> DataFrame:
     return _write(report_df.coalesce(1), f"{ws}/report")
 
 
+def trace_answers_printout(spark: SparkSession, root: str) -> DataFrame:
+    """The answers to the trace questions as lines to print."""
+    return report.trace_answers_printout(
+        t.machine_events(spark, root), t.job_events(spark, root), t.task_events(spark, root), t.task_usage(spark, root)
+    )
+
+
 # Approximate summaries, families and models
 
 
@@ -438,6 +447,8 @@ def eviction_predictor(spark: SparkSession, root: str) -> DataFrame:
     """Trains the eviction model on the training tasks, saves it, and scores held-out tasks."""
     ws = storage.job_workspace(spark, "eviction_predictor", root)
     events = t.task_events(spark, root)
+    if learning.eviction_examples(events).where(~learning.is_holdout(F.col("job_id"))).isEmpty():
+        return learning.base_rate_scores(events)
     model = learning.train_eviction_model(events)
     model.write().save(storage.next_version_path(spark, f"{ws}/model"))
     return learning.score_evictions(model, events)
@@ -452,7 +463,8 @@ def machine_load_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_usage_samples(spark: SparkSession, root: str) -> DataFrame:
-    return arrival.late_usage_samples(t.task_usage(spark, root))
+    """Usage samples that arrive behind the watermark of earlier collections."""
+    return arrival.late_usage_samples(t.usage_deliveries(spark, root))
 
 
 # Streaming jobs (resume from their checkpoint when run again)

@@ -5,7 +5,7 @@ WITH t AS (
     FROM task_events GROUP BY job_id, task_index
 ), c AS (
     SELECT (SELECT min(scheduling_class) FROM task_events) AS lowest_class,
-           count(*) FILTER (WHERE evicted) AS evicted,
+           count(*) FILTER (WHERE evicted AND EXISTS (SELECT 1 FROM task_events WHERE scheduling_class IS NOT NULL)) AS evicted,
            count(*) FILTER (WHERE evicted AND low) AS evicted_lowest
     FROM t
 )

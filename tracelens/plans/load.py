@@ -196,7 +196,7 @@ def load_anomaly_windows(task_usage: DataFrame, threshold: float = 3.0, window_u
     """
     cpu = machine_load(task_usage, window_us).where(F.col("resource") == "cpu")
     per_machine = Window.partitionBy("machine_id")
-    z = (F.col("load") - F.avg("load").over(per_machine)) / F.stddev_pop("load").over(per_machine)
+    z = F.try_divide(F.col("load") - F.avg("load").over(per_machine), F.stddev_pop("load").over(per_machine))
     scored = cpu.select("machine_id", "window_id", "load", F.stddev_pop("load").over(per_machine).alias("_sd"), z.alias("z"))
     return scored.where((F.col("_sd") > 0) & (F.col("z") > threshold)).select("machine_id", "window_id", "load", "z")
 

@@ -10,19 +10,6 @@ from tracelens.schemas import END_OF_TRACE_US, TASK_USAGE, WINDOW_US
 _USAGE_DOUBLES = [f.name for f in TASK_USAGE.fields if f.dataType.typeName() == "double"]
 
 
-def repeat_counts(table_name: str, df: DataFrame) -> DataFrame:
-    """Rows, distinct rows and repeats of one table (nulls equal to nulls).
-
-    Columns: table_name, rows, distinct_rows, repeated.
-    """
-    grouped = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
-    return grouped.agg(
-        F.lit(table_name).alias("table_name"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count("*").alias("distinct_rows"),
-    ).withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
-
-
 def usage_rejection_reason() -> F.Column:
     """The first rule a usage sample breaks, or null when it is valid."""
     sentinel = F.lit(END_OF_TRACE_US)
@@ -60,19 +47,3 @@ def classify_usage(task_usage: DataFrame, groups: DataFrame | None = None) -> tu
     invalid = task_usage.withColumn("reason", usage_rejection_reason()).where(F.col("reason").isNotNull())
     quarantined = invalid.unionByName(extra.select(*cols, F.lit("repeat").alias("reason")))
     return clean, quarantined
-
-
-def usage_validation_counts(task_usage: DataFrame) -> DataFrame:
-    """Rows per reason, 'valid' for one copy of each distinct valid sample. Columns: reason, rows."""
-    cols = task_usage.columns
-    reasoned = task_usage.withColumn("reason", usage_rejection_reason())
-    invalid = reasoned.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count("*").alias("rows"))
-    groups = reasoned.where(F.col("reason").isNull()).groupBy(*cols).agg(F.count("*").alias("_copies"))
-    valid = groups.agg(
-        F.count("*").alias("valid"), F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeat")
-    )
-    valid_rows = valid.select(F.inline(F.array(
-        F.struct(F.lit("valid").alias("reason"), F.col("valid").alias("rows")),
-        F.struct(F.lit("repeat").alias("reason"), F.col("repeat").alias("rows")),
-    )))
-    return invalid.unionByName(valid_rows).where(F.col("rows") > 0)

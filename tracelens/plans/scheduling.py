@@ -74,6 +74,9 @@ def evicted_lowest_class_share(task_events: DataFrame) -> DataFrame:
         F.coalesce(F.sum("evicted"), F.lit(0)).cast("bigint").alias("evicted"),
         F.coalesce(F.min_by("evicted", "scheduling_class"), F.lit(0)).cast("bigint").alias("evicted_lowest"),
     )
+    # A log without any class has no lowest one to ask about.
+    some = lambda c: F.when(F.col("lowest_class").isNull(), 0).otherwise(F.col(c)).alias(c)
+    one = one.select("lowest_class", some("evicted"), some("evicted_lowest"))
     share = F.try_divide(F.col("evicted_lowest"), F.col("evicted"))
     return one.select(
         F.col("lowest_class").cast("int"), "evicted", "evicted_lowest", share.alias("share"), verdict(share).alias("verdict")
