@@ -28,7 +28,7 @@ BATCH_ANALYSES = [
     "approx_top_jobs_by_cpu", "approx_usage_quantiles_by_class", "late_usage_samples",
     "scheduling_delay_by_priority", "platform_capacity", "eviction_hotspots",
     "outage_duration_histogram", "preemption_share_by_priority", "request_overcommit_by_machine",
-    "daily_cluster_utilization",
+    "daily_cluster_utilization", "outage_task_impact", "suggested_requests_by_template", "neighbour_slowdown",
 ]
 
 # Windows without a partition key, allowed only over tables of bounded size:

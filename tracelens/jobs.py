@@ -25,9 +25,12 @@ from tracelens.plans import (
     lifecycle,
     load,
     machines,
+    neighbours,
+    outages,
     quality,
     report,
     resources,
+    sampling,
     scheduling,
     shards,
     usage,
@@ -379,6 +382,37 @@ def merge_task_event_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refresh_job_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Merges delivered job lines and brings the table of job summaries up to date.
+
+    The table holds one row per job, the newest version counting; a refresh adds rows for new
+    and changed jobs only, and none when nothing has changed. Returns the summaries that the
+    delivered lines add to the job log or change.
+    """
+    ws = storage.job_workspace(spark, "refresh_job_summaries", root)
+    before = lifecycle.job_lifecycle(t.job_events(spark, root))
+    after = lifecycle.job_lifecycle(merge_job_event_shards(spark, root))
+    if not storage.committed_versions(spark, f"{ws}/summaries"):
+        storage.write_new_version(before, f"{ws}/summaries")
+    current = job_summaries(spark, root)
+    # Written first: it is both the update and what tells whether there is one.
+    updates = _write(lifecycle.changed_summaries(current, after), f"{ws}/updates")
+    if not updates.isEmpty():
+        storage.write_new_version(updates.drop("change"), f"{ws}/summaries")
+    return lifecycle.changed_summaries(before, after)
+
+
+def job_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`refresh_job_summaries` keeps, one row per job."""
+    ws = storage.job_workspace(spark, "refresh_job_summaries", root)
+    schema = lifecycle.job_lifecycle(spark.createDataFrame([], JOB_EVENTS)).schema
+    versions = storage.read_all_versions(spark, f"{ws}/summaries", schema)
+    if versions is None:
+        return spark.createDataFrame([], schema)
+    newest = versions.groupBy("job_id").agg(F.max_by(F.struct(*schema.fieldNames()), "v").alias("_row"))
+    return newest.select("_row.*")
+
+
 # Machine history and inventory
 
 
@@ -406,6 +440,32 @@ def usage_rollup_hourly(spark: SparkSession, root: str) -> DataFrame:
     return written.select("machine_id", "hour", "samples", "tasks", "cpu_seconds", "memory_seconds", "peak_cpu")
 
 
+def hourly_usage_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the hourly CPU totals as published on time, and restated totals for the hours
+    with late samples."""
+    ws = storage.job_workspace(spark, "hourly_usage_restatements", root)
+    hours = _write(arrival.hourly_cpu_by_delivery(t.usage_deliveries(spark, root)), f"{ws}/hours")
+    on_time = hours.where("samples_in_time > 0").select("machine_id", "hour", F.col("cpu_seconds_in_time").alias("cpu_seconds"))
+    late = hours.where("late_samples > 0").select("machine_id", "hour", "cpu_seconds", "late_samples")
+    return arrival.with_restatements(_write(on_time, f"{ws}/published"), _write(late, f"{ws}/restated"))
+
+
+def consistent_trace_sample(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
+    """Writes a small trace with everything about a ``fraction`` of the jobs, and counts its rows per job.
+
+    Each run writes its own trace folder ``sample/v=...``, on which every job here can run.
+    """
+    ws = storage.job_workspace(spark, "consistent_trace_sample", root)
+    sample = storage.next_version_path(spark, f"{ws}/sample")
+    for name in sampling.JOB_TABLES:
+        t.read_table(spark, root, name).where(sampling.is_drawn(fraction)).write.parquet(f"{sample}/{name}")
+    drawn = {name: t.read_table(spark, sample, name) for name in sampling.JOB_TABLES}
+    for name in sampling.MACHINE_TABLES:
+        rows = sampling.on_sampled_machines(t.read_table(spark, root, name), drawn["task_events"], drawn["task_usage"])
+        rows.write.parquet(f"{sample}/{name}")
+    return sampling.rows_per_job(drawn)
+
+
 # The trace questions
 
 
@@ -519,3 +579,17 @@ def request_overcommit_by_machine(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_cluster_utilization(spark: SparkSession, root: str) -> DataFrame:
     return load.daily_cluster_utilization(t.task_usage(spark, root), t.machine_events(spark, root))
+
+
+def outage_task_impact(spark: SparkSession, root: str) -> DataFrame:
+    return outages.outage_task_impact(t.machine_events(spark, root), t.task_events(spark, root))
+
+
+def suggested_requests_by_template(spark: SparkSession, root: str) -> DataFrame:
+    return resources.suggested_requests_by_template(
+        t.job_events(spark, root), t.task_events(spark, root), t.task_usage(spark, root)
+    )
+
+
+def neighbour_slowdown(spark: SparkSession, root: str) -> DataFrame:
+    return neighbours.neighbour_slowdown(t.task_usage(spark, root))

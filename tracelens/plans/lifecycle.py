@@ -64,6 +64,20 @@ def job_lifecycle(job_events: DataFrame) -> DataFrame:
     )
 
 
+def changed_summaries(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` (both as from :func:`job_lifecycle`) that ``before`` lacks or has otherwise.
+
+    Columns: those of ``after``, and change ('new' or 'changed').
+    """
+    values = [c for c in after.columns if c != "job_id"]
+    old = before.select("job_id", F.struct(*values).alias("_old"))
+    return (
+        after.join(old, "job_id", "left")
+        .where(~F.struct(*values).eqNullSafe(F.col("_old")))
+        .select(*after.columns, F.when(F.col("_old").isNull(), "new").otherwise("changed").alias("change"))
+    )
+
+
 def task_lifecycle(task_events: DataFrame) -> DataFrame:
     """One row per task: counts of distinct submit/schedule/evict/fail/kill rows, machines,
     first submission, end and final event, and smallest class.

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import verdict
+from tracelens.operators.quantiles import exact_quantiles
 from tracelens.operators.topk import top_k_per_group
 from tracelens.schemas import RESOURCES, TASK_KEY
+from tracelens.sources.storage import checkpoint_root
 
 
 def _unpivot(df: DataFrame, columns: dict[str, str], value: str, keep: list[str]) -> DataFrame:
@@ -97,3 +99,37 @@ def request_usage_overlap(task_events: DataFrame, task_usage: DataFrame, k: int
 def request_usage_overlap_distinct(task_events: DataFrame, task_usage: DataFrame, k: int = 100) -> DataFrame:
     """As :func:`request_usage_overlap` with each task ranked once by its largest request."""
     return _overlap(top_task_requests(task_events, k), top_consumers(task_usage, k))
+
+
+def job_templates(job_events: DataFrame) -> DataFrame:
+    """Each job's template: the logical name of its earliest row that has one, ties to the smallest."""
+    named = job_events.where(F.col("logical_job_name").isNotNull())
+    first = named.groupBy("job_id").agg(F.min(F.struct("time_us", "logical_job_name")).alias("_n"))
+    return first.select("job_id", F.col("_n.logical_job_name").alias("logical_job_name"))
+
+
+def suggested_requests_by_template(
+    job_events: DataFrame, task_events: DataFrame, task_usage: DataFrame, quantile: float = 0.95
+) -> DataFrame:
+    """Requests that would have covered the peak usage of most tasks of each job template.
+
+    A task counts with its largest request and largest usage of a resource, where it has both.
+    The suggestion is the ``quantile`` of the peaks, linearly interpolated.
+    Columns: resource, logical_job_name, tasks, mean_request, suggested, ratio.
+    """
+    requested = task_events.groupBy(*TASK_KEY).agg(*[F.max(req).alias(f"{r}_request") for r, (req, _) in RESOURCES.items()])
+    used = task_usage.groupBy(*TASK_KEY).agg(*[F.max(use).alias(f"{r}_peak") for r, (_, use) in RESOURCES.items()])
+    values = F.array(
+        *[F.struct(F.lit(r).alias("resource"), F.col(f"{r}_request").alias("request"), F.col(f"{r}_peak").alias("peak")) for r in RESOURCES]
+    )
+    tasks = requested.join(used, list(TASK_KEY)).join(job_templates(job_events), "job_id")
+    rows = tasks.select("logical_job_name", F.inline(values)).where("request is not null and peak is not null")
+    # Means and quantiles both start from these rows, one per task and resource.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    template = ["resource", "logical_job_name"]
+    means = rows.groupBy(*template).agg(F.count("*").alias("tasks"), F.avg("request").alias("mean_request"))
+    peaks = exact_quantiles(rows, template, "peak", [quantile]).select(*template, F.col("value").alias("suggested"))
+    return means.join(peaks, template).select(
+        *template, "tasks", "mean_request", "suggested", F.try_divide("suggested", "mean_request").alias("ratio")
+    )
