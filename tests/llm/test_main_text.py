@@ -36,6 +36,17 @@ def test_pages_without_an_article(extra):
     assert main_text(f"<html><body>{extra}{body}{extra}</body></html>") == f"A headline here\n{LONG}\n{LONG} éé"
 
 
+@pytest.mark.parametrize("extra", AROUND)
+def test_short_texts_and_lists_without_an_article(extra):
+    body = f"<div class='page with-sidebar'><div id='content'><div class='post-header'><h1>Head</h1></div><p>{LONG}</p><p>Short.</p><ul><li>one<li>two</ul></div></div>"
+    assert main_text(f"<html><body>{extra}{body}{extra}</body></html>") == f"Head\n{LONG}\nShort.\none\ntwo"
+
+
+def test_plain_text_and_articles_of_any_size():
+    assert main_text("Just  a line") == "Just a line"
+    assert main_text(f"<article><p>{LONG * 30}</p></article><p>{LONG}</p><article><p>Tiny.</p></article>") == f"{LONG * 30}\nTiny."
+
+
 def test_tables(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<article><p>cut off <a hre"), (3, "u", "<p"), (None, "u", "<article>" + "<p>word</p>" * 50_000)]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id bigint, url string, html string, text string")

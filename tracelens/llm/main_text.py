@@ -1,15 +1,16 @@
 """Main text of web pages from flat text blocks and a decision tree.
 
 A page is read as a flat sequence of text blocks. Each block is described by its words and
-share of linked words, those of the blocks before and after it, and the kind of page region it
-lies in. A decision tree, trained on the blocks of a few labelled pages, tells main text from
-the rest.
+share of linked words, those of the blocks before and after it, the kind of page region it
+lies in, and how much of the page's running text stands in the same region. A decision tree,
+trained on the blocks of a few labelled pages, tells main text from the rest.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -33,12 +34,16 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = {"article", "main"}
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-# Words in class, id or role that name a region around the main text.
+# Elements that shape text inside a region without being regions themselves.
+TEXT_LEVEL = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption address center".split())
+# Words in class, id or role that name a region around the main text. Layouts "with-sidebar" hold more than that.
 ASIDE_NAMES = re.compile(
-    r"\b(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|login|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|pager|popup|promo|recommended|related|replies|reply|search|share|sharing|sidebar|signup|skip|social|sponsored|sponsor|subscribe|subscription|tags|toolbar|widget)\b"
+    r"(?<!with-)(?<!has-)(?<!no-)\b(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|login|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|pager|popup|promo|recommended|related|replies|reply|search|share|sharing|sidebar|signup|skip|social|sponsored|sponsor|subscribe|subscription|tags|toolbar|widget)\b"
 )
+# Names that stand for the region of the main text itself.
+MAIN_NAMES = re.compile(r"(?<![\w-])(?:main|content|main-content|(?:article|post|entry|story)(?:-(?:content|body|text))?)(?![\w-])")
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "aside", "place")
+FEATURES = ("region", "words", "linked", "words_before", "linked_before", "words_after", "linked_after")
 
 
 @dataclass
@@ -47,18 +52,22 @@ class Block:
     words: int
     linked: float  # share of words inside links
     aside: bool  # in a region that names itself as something else than main text
-    main: bool  # in an article or main element
+    main: bool  # in an article or main element, or a region of such a name
     labelled: bool  # marked as main text in a training page
+    region: int  # number of the closest element that is a region
 
 
-def _is_aside(name: str, attributes: str, inside_main: bool) -> bool:
+def _kind(name: str, attributes: str, inside_main: bool) -> tuple[bool, bool]:
+    """Whether an element is a region aside from the main text, and whether it is the main text's own."""
+    inside_main = inside_main or name in MAIN
     # An article's own header holds its title.
     if name in ASIDE and not (name == "header" and inside_main):
-        return True
+        return True, inside_main
     if name in ("body", "html", *MAIN) or "=" not in attributes:
-        return False
-    named = " ".join(NAMES.findall(attributes)).lower()
-    return bool(ASIDE_NAMES.search(named.replace("_", " ")))
+        return False, inside_main
+    named = " ".join(NAMES.findall(attributes)).lower().replace("_", " ")
+    aside = any(m != "header" or not inside_main for m in ASIDE_NAMES.findall(named))
+    return aside, inside_main or (not aside and bool(MAIN_NAMES.search(named)))
 
 
 def blocks(page: str) -> list[Block]:
@@ -66,9 +75,10 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool, bool, bool]] = []  # name, aside, main, labelled
-    state = (False, False, False)
-    links = 0
+    outside = (False, False, False, 0)  # aside, main, labelled, region
+    open_tags: list[tuple] = []  # name, then as above
+    state = outside
+    links = regions = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -102,27 +112,38 @@ def blocks(page: str) -> list[Block]:
         if name in VOID or tag[4].endswith("/"):
             continue
         if not tag[2]:
-            _, aside, main, labelled = open_tags[-1] if open_tags else ("", False, False, False)
-            main = main or name in MAIN
-            open_tags.append((name, aside or _is_aside(name, tag[4], main), main, labelled or "data-main" in tag[4]))
+            aside, inside_main, labelled, region = state
+            own_aside, main = _kind(name, tag[4], inside_main)
+            # The parts of an article are one region.
+            if own_aside or not (inside_main or name in TEXT_LEVEL):
+                regions += 1
+                region = regions
+            open_tags.append((name, aside or own_aside, main, labelled or "data-main" in tag[4], region))
         elif any(name == t[0] for t in open_tags):
             # Elements left open inside the one that ends here end with it.
             while open_tags.pop()[0] != name:
                 pass
         links = 0
-        state = open_tags[-1][1:] if open_tags else (False, False, False)
+        state = open_tags[-1][1:] if open_tags else outside
     add(page[at:])
     close()
     return found
 
 
 def features(page: list[Block]) -> np.ndarray:
-    """One row of FEATURES per block. ``place``: 1 in the page's article, 0 outside it, 0.5 if it has none."""
+    """One row of FEATURES per block.
+
+    ``region`` is 1 in the page's article or, if it has none, in the region with at least half of
+    its unlinked words; 0 outside an article and in regions aside; else 0.5.
+    """
+    text: Counter[int] = Counter()
+    for b in page:
+        text[b.region] += 0 if b.aside else b.words * (1 - b.linked)
+    has_main, half = any(b.main for b in page), text.total() / 2
+    region = np.array([0.0 if b.aside else float(b.main) if has_main else 1.0 if text[b.region] >= half > 0 else 0.5 for b in page]).reshape(-1, 1)
     own = np.array([(b.words, b.linked) for b in page], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    has_main = any(b.main for b in page)
-    region = np.array([(b.aside, float(b.main) if has_main else 0.5) for b in page], float).reshape(-1, 2)
-    return np.hstack([own, np.vstack([edge, own[:-1]])[: len(own)], np.vstack([own[1:], edge])[: len(own)], region])
+    return np.hstack([region, own, np.vstack([edge, own[:-1]])[: len(own)], np.vstack([own[1:], edge])[: len(own)]])
 
 
 def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | float:
