@@ -128,8 +128,7 @@ def test_request_usage_overlap(trace):
 
 
 def test_load_and_peaks(trace):
-    cells = load.machine_load(trace["task_usage"])
-    peaks = load.load_peaks(cells).where("resource = 'cpu'").select("machine_id", "window_id", "load", "is_peak")
+    peaks = load.load_peaks(trace["task_usage"]).where("resource = 'cpu'").select("machine_id", "window_id", "load", "is_peak")
     assert rows_equal(
         rows(peaks),
         [(1, 0, 0.375, False), (1, 1, 0.75, True), (2, 0, 0.25, True), (2, 1, 0.125, False),

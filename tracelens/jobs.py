@@ -137,7 +137,7 @@ def machine_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_peaks(spark: SparkSession, root: str) -> DataFrame:
-    return load.load_peaks(load.machine_load(t.task_usage(spark, root)))
+    return load.load_peaks(t.task_usage(spark, root))
 
 
 def eviction_timeline(spark: SparkSession, root: str) -> DataFrame:

@@ -19,48 +19,59 @@ from tracelens.operators.topk import top_k_per_group
 from tracelens.schemas import DAY_US, END_OF_TRACE_US, EVICT, HOUR_US, RESOURCES, SCHEDULE, TASK_KEY, WINDOW_US
 
 
-def machine_load(task_usage: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
-    """Consumption per resource, machine and window.
+def load_cells(
+    task_usage: DataFrame, window_us: int = WINDOW_US, by: tuple[str, ...] = ("machine_id", "window_id")
+) -> DataFrame:
+    """Consumption per machine and window, one column per resource.
 
-    A cell exists for a resource when at least one sample with a non-null value of that
-    resource overlaps it. Columns: resource, machine_id, window_id, load.
+    A resource is null where no sample with a value of it overlaps the window.
+    Columns: those of ``by``, cpu, memory, disk.
     """
     usage_cols = {r: use for r, (_, use) in RESOURCES.items()}
     pieces = split_into_windows(
         task_usage.select("machine_id", "start_us", "end_us", *usage_cols.values()), window_us=window_us
     )
-    aggs = []
-    for resource, col in usage_cols.items():
-        aggs.append(F.sum(F.col(col) * F.col("overlap_us")).alias(f"{resource}_sum"))
-        aggs.append(F.count(col).alias(f"{resource}_n"))
-    cells = pieces.groupBy("machine_id", "window_id").agg(*aggs)
-    per_resource = F.array(
-        *[
-            F.struct(
-                F.lit(r).alias("resource"),
-                F.col(f"{r}_n").alias("n"),
-                (F.col(f"{r}_sum") / F.lit(window_us)).alias("load"),
-            )
-            for r in usage_cols
-        ]
-    )
-    return (
-        cells.select("machine_id", "window_id", F.inline(per_resource))
-        .where(F.col("n") > 0)
-        .select("resource", "machine_id", "window_id", "load")
+    return pieces.groupBy(*by).agg(
+        *[(F.sum(F.col(col) * F.col("overlap_us")) / F.lit(window_us)).alias(r) for r, col in usage_cols.items()]
     )
 
 
-def load_peaks(load: DataFrame, quantile: float = 0.95) -> DataFrame:
-    """Flags cells whose load is strictly above the machine's ``quantile`` of load.
+def _per_resource(cells: DataFrame, keep: list[str], *more: str) -> DataFrame:
+    """One row per cell and resource with a load. Column ``x`` of ``more`` comes from ``cpu_x``, ``memory_x``, ``disk_x``."""
+    values = [
+        F.struct(F.lit(r).alias("resource"), F.col(r).alias("load"), *[F.col(f"{r}_{x}").alias(x) for x in more]) for r in RESOURCES
+    ]
+    return cells.select(*keep, F.inline(F.array(*values))).where(F.col("load").isNotNull())
+
+
+def machine_load(task_usage: DataFrame, window_us: int = WINDOW_US) -> DataFrame:
+    """Consumption per resource, machine and window.
+
+    A cell exists for a resource when at least one sample with a non-null value of that
+    resource overlaps it. Columns: resource, machine_id, window_id, load.
+    """
+    return _per_resource(load_cells(task_usage, window_us), ["machine_id", "window_id"]).select("resource", "machine_id", "window_id", "load")
+
+
+def _with_thresholds(cells: DataFrame, quantile: float) -> DataFrame:
+    """Adds each machine's ``quantile`` of load per resource.
 
     The threshold interpolates linearly between closest ranks. A machine has at most one
     cell per window of the trace (8,352 over 29 days), so the exact per-machine percentile
-    works on a bounded group. Columns: resource, machine_id, window_id, load, is_peak.
+    works on a bounded group, and each cell travels as one row for all resources.
     """
-    per_machine = Window.partitionBy("resource", "machine_id")
-    threshold = F.percentile("load", F.lit(quantile)).over(per_machine)
-    return load.select("resource", "machine_id", "window_id", "load", (F.col("load") > threshold).alias("is_peak"))
+    per_machine = Window.partitionBy("machine_id")
+    return cells.select("*", *[F.percentile(r, F.lit(quantile)).over(per_machine).alias(f"{r}_threshold") for r in RESOURCES])
+
+
+def load_peaks(task_usage: DataFrame, window_us: int = WINDOW_US, quantile: float = 0.95) -> DataFrame:
+    """Flags cells whose load is strictly above the machine's ``quantile`` of load.
+
+    Columns: resource, machine_id, window_id, load, is_peak.
+    """
+    marked = _with_thresholds(load_cells(task_usage, window_us), quantile)
+    cells = _per_resource(marked, ["machine_id", "window_id"], "threshold")
+    return cells.select("resource", "machine_id", "window_id", "load", (F.col("load") > F.col("threshold")).alias("is_peak"))
 
 
 def eviction_timeline(task_events: DataFrame) -> DataFrame:
@@ -92,10 +103,14 @@ def peak_eviction_correlation(
     Columns: resource, cells, peak_cells, evictions, peak_evictions, peak_rate,
     offpeak_rate, pearson.
     """
-    peaks = load_peaks(machine_load(task_usage, window_us), quantile)
     counts = evictions_per_cell(task_events, window_us)
-    cells = peaks.join(counts, ["machine_id", "window_id"], "left").withColumn(
-        "evictions", F.coalesce("evictions", F.lit(0)).cast("double")
+    # Evictions join before the cells split by resource.
+    marked = _with_thresholds(load_cells(task_usage, window_us), quantile).join(counts, ["machine_id", "window_id"], "left")
+    cells = _per_resource(marked, ["evictions"], "threshold").select(
+        "resource",
+        "load",
+        (F.col("load") > F.col("threshold")).alias("is_peak"),
+        F.coalesce("evictions", F.lit(0)).cast("double").alias("evictions"),
     )
     per_resource = cells.groupBy("resource").agg(
         F.count("*").alias("cells"),
@@ -125,10 +140,8 @@ def cluster_usage_by_window(task_usage: DataFrame, window_us: int = WINDOW_US) -
 
     Columns: window_id, cpu_load, memory_load, disk_load, tasks.
     """
-    load = machine_load(task_usage, window_us)
-    totals = load.groupBy("window_id").agg(
-        *[F.coalesce(F.sum(F.when(F.col("resource") == r, F.col("load"))), F.lit(0.0)).alias(f"{r}_load") for r in RESOURCES]
-    )
+    loads = load_cells(task_usage, window_us, by=("window_id",)).where(F.coalesce(*RESOURCES).isNotNull())
+    totals = loads.select("window_id", *[F.coalesce(r, F.lit(0.0)).alias(f"{r}_load") for r in RESOURCES])
     pieces = split_into_windows(task_usage.select(*TASK_KEY, "start_us", "end_us"), window_us=window_us)
     tasks = pieces.select("window_id", *TASK_KEY).distinct().groupBy("window_id").agg(F.count("*").alias("tasks"))
     return totals.join(tasks, "window_id", "left").select(

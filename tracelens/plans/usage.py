@@ -158,36 +158,40 @@ def wasted_cpu_by_outcome(task_events: DataFrame, task_usage: DataFrame) -> Data
     """CPU-seconds spent in task attempts, by how the attempt ended (null: unfinished).
 
     A distinct sample belongs to the latest-starting attempt of the same task on the same
-    machine that covers it. Samples are first summed per (task, machine, interval), the
-    only fields the assignment depends on (one shuffle by that interval key does both the
-    distinct and the sums), then joined with the attempts on (task, machine) plus the
-    covering condition. Columns: outcome, attempts, cpu_seconds.
+    machine that covers it. Attempts and samples of a task on a machine form one sequence in
+    time, in which each sample sees the attempts started so far. A task's attempt with an end
+    ends before the next one starts, so a sample that outlasts the latest attempt can only
+    belong to one without an end. Columns: outcome, attempts, cpu_seconds.
     """
-    attempts = task_attempts(task_events).where(F.col("machine_id").isNotNull())
-    interval = [*TASK_KEY, "machine_id", "start_us", "end_us"]
+    place = [*TASK_KEY, "machine_id"]
+    interval = [*place, "start_us", "end_us"]
     # One measurement interval of one task on one machine has only its own copies, so
     # hashing by it is safe from hot keys and serves both the distinct and the sums.
     samples = (
-        task_usage.where(F.col("cpu_rate").isNotNull() & _in_trace_interval())
+        task_usage.where(F.col("cpu_rate").isNotNull() & F.col("machine_id").isNotNull() & _in_trace_interval())
         .repartition(*interval)
         .distinct()
         .groupBy(*interval)
         .agg(F.sum(F.col("cpu_rate") * _length_s()).alias("cpu_seconds"))
+        .withColumnRenamed("end_us", "sample_end_us")
     )
-    a = attempts.select(
-        *TASK_KEY, "machine_id", F.col("start_us").alias("a_start"), F.col("end_us").alias("a_end"), "attempt", "outcome"
+    attempts = task_attempts(task_events).select(*place, "start_us", "attempt", F.struct("end_us", "outcome").alias("ran"))
+    sequence = attempts.unionByName(samples, allowMissingColumns=True)
+    so_far = (
+        Window.partitionBy(*place)
+        .orderBy("start_us", F.col("ran").isNull(), "attempt")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    cond = [*TASK_KEY, "machine_id"]
-    covered = samples.join(a, cond).where(
-        (F.col("a_start") <= F.col("start_us")) & (F.col("a_end").isNull() | (F.col("a_end") >= F.col("end_us")))
-    )
-    owner = covered.groupBy(*TASK_KEY, "machine_id", "start_us", "end_us").agg(
-        F.max_by(F.struct("attempt", "outcome", "cpu_seconds"), F.struct("a_start", "attempt")).alias("_o")
-    )
-    cpu = owner.groupBy(F.col("_o.outcome").alias("outcome")).agg(F.sum("_o.cpu_seconds").alias("cpu_seconds"))
-    counts = task_attempts(task_events).groupBy("outcome").agg(F.count("*").alias("attempts"))
-    return counts.join(cpu, counts["outcome"].eqNullSafe(cpu["outcome"]), "left").select(
-        counts["outcome"], "attempts", F.coalesce(cpu["cpu_seconds"], F.lit(0.0)).alias("cpu_seconds")
+    seen = sequence.select(
+        "sample_end_us",
+        "cpu_seconds",
+        F.last("ran", ignorenulls=True).over(so_far).alias("latest"),
+        F.max(F.col("ran").isNotNull() & F.col("ran.end_us").isNull()).over(so_far).alias("any_unended"),
+    ).where(F.col("latest").isNotNull())
+    is_attempt = F.col("sample_end_us").isNull()
+    in_latest = is_attempt | F.col("latest.end_us").isNull() | (F.col("latest.end_us") >= F.col("sample_end_us"))
+    return seen.where(in_latest | F.col("any_unended")).groupBy(F.when(in_latest, F.col("latest.outcome")).alias("outcome")).agg(
+        F.count_if(is_attempt).alias("attempts"), F.coalesce(F.sum("cpu_seconds"), F.lit(0.0)).alias("cpu_seconds")
     )
 
 
