@@ -60,3 +60,10 @@ def test_tables(spark, make_docs):
     assert find_leaks(make_docs([]), bench).count() == 0
     assert find_leaks(docs, bench.limit(0)).count() == 0
     assert sum(len(b.names) for b in item_blocks(bench, block_chars=20)) == 2
+
+
+def test_phrases_repeated_in_text_and_items():
+    # Made-up items that share their opening words.
+    items = Items([(n, f"what is the capital city of place{n} in year{n} after all") for n in range(20)])
+    found = items.leaks("What is the capital city of nowhere? " * 300)
+    assert [(name, tiles) for name, _, tiles in found] == [(n, [(6, 0, 0)]) for n in range(20)]

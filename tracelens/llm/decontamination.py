@@ -52,6 +52,10 @@ def tile(matches: list[tuple[int, int, int]], item_tokens: int) -> list[tuple[in
             tiles.append((n, i, d))
             in_item[i : i + n] = True
             in_doc.update(range(d, d + n))
+            # Without room for another tile, the other matches can't add anything.
+            taken = np.flatnonzero(np.concatenate(([True], in_item, [True])))
+            if np.diff(taken).max() <= MIN_MATCH:
+                break
             continue
         # Partly covered by a longer tile: what is left returns to the queue.
         start = None
@@ -94,13 +98,22 @@ class Items:
             return []
         doc = np.repeat(np.arange(len(hashes)), count)
         seed = np.repeat(left - np.cumsum(count) + count, count) + np.arange(count.sum())
+        order = np.argsort(self.owner[seed], kind="stable")
+        seed, doc = seed[order], doc[order]
         owner, place = self.owner[seed], self.place[seed]
+        borders = [0, *(np.flatnonzero(np.diff(owner)) + 1).tolist(), len(owner)]
         result = []
-        for item in np.unique(owner):
-            mine = owner == item
-            d, i, own = doc[mine], place[mine], self.texts[item]
+        for start, end in zip(borders, borders[1:]):
+            item = owner[start]
+            d, i, own = doc[start:end], place[start:end], self.texts[item]
             same = np.all([ids[d + k] == own[i + k] for k in range(MIN_MATCH)], axis=0)
             d, i = d[same], i[same]
+            # Tiles cover no more of the item than its seeds do.
+            reached = np.zeros(len(own), bool)
+            for k in range(MIN_MATCH):
+                reached[i + k] = True
+            if reached.mean() < COVERAGE:
+                continue
             # Seeds that follow each other on one diagonal make up one longer match.
             order = np.lexsort((d, d - i))
             d, i = d[order], i[order]
