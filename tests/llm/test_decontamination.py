@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tracelens.llm.decontamination import COVERAGE, MIN_MATCH, Items, find_leaks, item_blocks, without_leaks, words
+from tracelens.llm.decontamination import MIN_MATCH, Items, find_leaks, item_blocks, needed, without_leaks, words
 
 
 def slow_coverage(item, doc):
@@ -36,7 +36,7 @@ def test_matches_the_direct_version():
             doc[rng.randrange(len(doc))] = "x"
         want = slow_coverage(item, doc)
         got = Items([(1, " ".join(item))]).leaks(" ".join(doc))
-        assert (want >= COVERAGE) == bool(got)
+        assert (want * len(item) >= needed(len(item)) - 1e-9) == bool(got)
         assert not got or abs(got[0][1] - want) < 0.21
 
 
@@ -59,11 +59,29 @@ def test_tables(spark, make_docs):
     assert sorted(r.doc_id for r in left.collect()) == [3, 4, 5] and left.columns == docs.columns
     assert find_leaks(make_docs([]), bench).count() == 0
     assert find_leaks(docs, bench.limit(0)).count() == 0
-    assert sum(len(b.names) for b in item_blocks(bench, block_chars=20)) == 2
+    assert sum(len(b.names) for b in item_blocks(bench, block_chars=20)) == 3
 
 
 def test_phrases_repeated_in_text_and_items():
     # Made-up items that share their opening words.
     items = Items([(n, f"what is the capital city of place{n} in year{n} after all") for n in range(20)])
-    found = items.leaks("What is the capital city of nowhere? " * 300)
-    assert [(name, tiles) for name, _, tiles in found] == [(n, [(6, 0, 0)]) for n in range(20)]
+    assert items.leaks("What is the capital city of nowhere? " * 300) == []
+    found = items.leaks("What is the capital city of nowhere? " * 300 + "What is the capital city of place7 in year7 after all?")
+    assert [(name, tiles) for name, _, tiles in found] == [(7, [(11, 0, 2100)])]
+
+
+def test_short_items_need_more_than_a_stock_opening():
+    # Made-up test items.
+    items = Items([(1, "Which of the following is a mammal?"), (2, "What is 2 + 2?"), (3, "Name three noble gases")])
+    held = lambda text: [name for name, _, _ in items.leaks(text)]
+    assert held("Which of the following is a bird? Name three gases. What is 2?") == []
+    assert sorted(held("Q: which of the following is a mammal? Q: what is 2+2? Name three noble gases!")) == [1, 2, 3]
+
+
+def test_scripts_without_spaces():
+    # Made-up test items in Chinese, Japanese and Thai.
+    texts = ["中国的首都是哪里？", "日本で一番高い山は何ですか。その高さも答えてください。", "เมืองหลวงของประเทศไทยคือเมืองอะไร"]
+    items = Items(list(enumerate(texts)))
+    for n, text in enumerate(texts):
+        assert [(name, share) for name, share, _ in items.leaks(f"1. {text} 42")] == [(n, 1.0)]
+    assert items.leaks("中国的首都很大。日本で一番高い塔は何ですか。เมืองหลวงของประเทศลาว") == []
