@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import string
 
-from tracelens.llm.license_notices import CONTAINED, OPENINGS, license_notices, templates
+from tracelens.llm.license_notices import CONTAINED, OPENINGS, license_notices, license_texts, templates
 
 SPACES = str.maketrans({c: " " for c in string.punctuation})
 
@@ -48,3 +48,25 @@ def test_odd_tables(make_docs):
     got = sorted((r.doc_id or 0, r.notices, r.first_word) for r in license_notices(make_docs(rows)).collect())
     assert got == [(0, 1, 0), (1, 1, 0), (1, 1, 0), (5, 2, 60_000)]
     assert license_notices(make_docs([])).count() == 0
+
+
+def test_headers_texts_and_identifiers(make_docs):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; "
+    later = "either version {} of the License, or (at your option) any later version."
+    texts = license_texts()
+    cases = [
+        (header.format("library", "Lesser") + later.format("2.1"), ["LGPL-2.1"]),
+        (header.format("program", "Affero") + later.format("3"), ["AGPL-3.0"]),
+        (header.format("program", "") + later.format("2"), ["GPL-2.0"]),
+        (header.format("program", "Affero"), ["AGPL"]),
+        ("Available under the MIT License", ["MIT"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR Zlib) and more", ["GPL-2.0", "Zlib"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        # A licence text without its beginning and its last part.
+        *((" ".join(texts[k].split()[40:-40]), [k]) for k in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "Apache-2.0", "MPL-2.0")),
+    ]
+    got = {}
+    for r in license_notices(make_docs([(i, t) for i, (t, _) in enumerate(cases)])).collect():
+        got.setdefault(r.doc_id, []).append(r.license)
+    assert got == {i: names for i, (_, names) in enumerate(cases)}

@@ -4,15 +4,18 @@ Every notice template is compared with text windows of its own length that overl
 seven eighths. MinHash values, each a band of its own, propose windows: a window that shares
 60% of its shingles with a template is missed once in 60,000 times, and one that holds a whole
 template shares at least 88%. A proposed window counts if it really contains four fifths of the
-template's shingles.
+template's shingles. Templates are short notices, the headers of source files and whole licence
+texts. SPDX lines are read as such, whatever licence they name.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,18 @@ BANDS = 12
 PUNCTUATION = bytes(32 if chr(b) in string.punctuation else b for b in range(256))
 FACTORS = np.random.default_rng(3).integers(0, 2**63, BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
-LEADS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+LEADS = (
+    "Licensed under", "Released under", "Distributed under", "This work is licensed under", "Available under", "Published under",
+    "Provided under", "Covered by", "Governed by", "Subject to", "under the terms of", "under the terms and conditions of",
+)
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 # Names under which notices cite each licence, by SPDX identifier.
 NAMES = {
     "MIT": ["the MIT License"],
@@ -41,7 +55,14 @@ NAMES = {
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "EPL-2.0": ["the Eclipse Public License 2.0"],
-    **{f"CC-{k}-{v}": [f"CC {k} {v}"] for k in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for v in ("3.0", "4.0")},
+    "GPL": ["the GNU General Public License"],
+    "LGPL": ["the GNU Lesser General Public License"],
+    "AGPL": ["the GNU Affero General Public License"],
+    **{
+        f"CC-{k}-{v}": [f"CC {k} {v}", f"a Creative Commons {name} {v} {area} License", f"the Creative Commons {name} {v} {area} License"]
+        for k, name in CREATIVE_COMMONS.items()
+        for v, area in (("3.0", "Unported"), ("4.0", "International"))
+    },
 }
 # Opening words of licence texts and of the notices that go into source files.
 OPENINGS = {
@@ -50,13 +71,55 @@ OPENINGS = {
     "Apache-2.0": "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "LGPL": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "AGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
 
+# Licence versions that the headers of GNU programs name.
+GNU_VERSIONS = {"GPL": ("1", "2", "3"), "LGPL": ("2.1", "3"), "AGPL": ("3",)}
+# All Creative Commons 4.0 texts share most of their words; this sentence tells them apart.
+CREATIVE_COMMONS_TERMS = "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons {} 4.0 International Public License"
+# The Affero licence has the terms of GPL 3 under its own name, and this section.
+AFFERO_SECTION = """Notwithstanding any other provision of this License, if you modify the Program, your modified version
+must prominently offer all users interacting with it remotely through a computer network (if your version supports such
+interaction) an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding
+Source from a network server at no charge, through some standard or customary means of facilitating copying of software."""
+SPDX_NAME = r"\(*[a-z0-9][\w.+:-]*\)*"
+SPDX_LINE = re.compile(rf"SPDX-License-Identifier:[ \t]*((?i:{SPDX_NAME})(?:[ \t]+(?:AND|OR|WITH)[ \t]+(?i:{SPDX_NAME}))*)")
+
+
+def license_texts() -> dict[str, str]:
+    """Whole licence texts by SPDX identifier."""
+    files = resources.files(__package__).joinpath("license_texts").iterdir()
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(files, key=lambda f: f.name) if f.name.endswith(".txt")}
+    affero = re.sub(r"GNU\s+General", "GNU Affero General", texts["GPL-3.0"], flags=re.I)
+    return texts | {"AGPL-3.0": affero.replace("  14. Revised", f"{AFFERO_SECTION}\n\n  14. Revised")}
+
+
 def templates() -> list[tuple[str, str]]:
     """(licence, text) of every notice that is searched for."""
-    return [(k, f"{lead} {n}") for k, names in NAMES.items() for n in names for lead in LEADS] + list(OPENINGS.items())
+    short = [(k, f"{lead} {n}") for k, names in NAMES.items() for n in names for lead in LEADS]
+    headers = [
+        (f"{k}-{v if '.' in v else v + '.0'}", f"{OPENINGS[k]}, either version {v} of the License, or (at your option) any later version")
+        for k, versions in GNU_VERSIONS.items()
+        for v in versions
+    ]
+    terms = [(f"CC-{k}-4.0", CREATIVE_COMMONS_TERMS.format(name)) for k, name in CREATIVE_COMMONS.items()]
+    return short + list(OPENINGS.items()) + headers + terms + list(license_texts().items())
+
+
+def spdx_names(text: str) -> list[tuple[str, int]]:
+    """(licence, first word) of each licence that the SPDX lines of a text name, without exceptions."""
+    found = []
+    for line in SPDX_LINE.finditer(text):
+        first = len(_plain(text[: line.start()]).split())
+        for name in re.sub(r"\s+WITH\s+\S+", "", line[1]).split():
+            name = re.sub(r"(?:-only|-or-later|\+)$", "", name.strip("().:"))
+            if name not in ("AND", "OR", "NONE", "NOASSERTION"):
+                found.append((next((k for k in NAMES if k.lower() == name.lower()), name), first))
+    return found
 
 
 def _plain(text: str | None) -> bytes:
@@ -68,7 +131,9 @@ class Templates:
 
     def __init__(self, texts: list[tuple[str, str]]) -> None:
         self.names = [name for name, _ in texts]
-        self.shingles = [np.unique(shingle_hashes([_plain(t)])[0]) for _, t in texts]
+        hashes = [shingle_hashes([_plain(t)])[0] for _, t in texts]
+        self.sizes = [len(h) for h in hashes]
+        self.shingles, self.places = zip(*(np.unique(h, return_index=True) for h in hashes))
         self.values = np.array([[(s * f).min() for f in FACTORS] for s in self.shingles])
         setters = defaultdict(list)
         for t, s in enumerate(self.shingles):
@@ -78,7 +143,7 @@ class Templates:
         self.anchors = np.array(sorted(setters), np.uint64)
 
     def search(self, hashes: np.ndarray) -> list[tuple[int, int, float]]:
-        """(template, first shingle of the window, containment) for the shingles of one text.
+        """(template, where it begins, containment) for the shingles of one text.
 
         A window's value can equal a template's only if the shingle that sets it is there, so
         windows without any such shingle need no look.
@@ -88,7 +153,7 @@ class Templates:
         proposed = set()
         for p in hit.tolist():
             for t, k in self.setters[int(hashes[p])]:
-                size = len(self.shingles[t])
+                size = self.sizes[t]
                 step = max(1, size // 8)
                 first = max(0, -(-(p - size + 1) // step)) * step
                 for start in range(first, p + 1, step):
@@ -97,21 +162,25 @@ class Templates:
         found = []
         for t, start in proposed:
             own = self.shingles[t]
-            step = max(1, len(own) // 8)
+            step = max(1, self.sizes[t] // 8)
             # The next window starts a step further on, so look that far past the edges.
-            window = hashes[max(0, start - step) : start + len(own) + step]
+            edge = max(0, start - step)
+            window = hashes[edge : start + self.sizes[t] + step]
             share = np.isin(own, window).mean()
             if share >= CONTAINED:
-                found.append((t, start, float(share)))
+                # Most shared shingles agree on where the template begins.
+                at = np.flatnonzero(np.isin(window, own))
+                begins = np.sort(edge + at - self.places[t][np.searchsorted(own, window[at])])
+                found.append((t, max(0, int(begins[len(begins) // 2])), float(share)))
         return found
 
     def notices(self, hashes: np.ndarray) -> list[tuple[str, float, int]]:
         """(licence, containment, first word) of the notices in one text, best matches first;
-        where templates overlap, the one contained best stays, then the longest."""
+        where templates overlap, the one that shares most shingles stays, then the one contained best."""
         taken, result = [], []
-        order = sorted(self.search(hashes), key=lambda m: (-m[2], -len(self.shingles[m[0]]), m[1], self.names[m[0]]))
+        order = sorted(self.search(hashes), key=lambda m: (-round(m[2] * len(self.shingles[m[0]])), -m[2], m[1], self.names[m[0]]))
         for t, start, share in order:
-            end = start + len(self.shingles[t]) + SHINGLE - 1
+            end = start + self.sizes[t] + SHINGLE - 1
             if all(end <= a or b <= start for a, b in taken):
                 taken.append((start, end))
                 result.append((self.names[t], share, start))
@@ -127,9 +196,12 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            hashes, _ = shingle_hashes([_plain(text.as_py())])
+            text = text.as_py()
+            hashes, _ = shingle_hashes([_plain(text)])
+            found = known().notices(hashes) if len(hashes) else []
+            found += [(name, 1.0, start) for name, start in spdx_names(text)]
             best = {}
-            for name, share, start in known().notices(hashes) if len(hashes) else []:
+            for name, share, start in found:
                 count, top, first = best.get(name, (0, 0.0, start))
                 best[name] = (count + 1, max(top, share), min(first, start))
             rows += [(doc_id, name, *b) for name, b in sorted(best.items())]
