@@ -47,6 +47,20 @@ def test_plain_text_and_articles_of_any_size():
     assert main_text(f"<article><p>{LONG * 30}</p></article><p>{LONG}</p><article><p>Tiny.</p></article>") == f"{LONG * 30}\nTiny."
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [
+        '<svg class="icon" viewBox="0 0 9 9"/>', "<svg/>", "<svg><path d='M0 0'/><text>Icon</text></svg>",
+        "<datalist id=d><option value=a></datalist>", "<datalist><option>One<option>Two</datalist>",
+        "<select><option>One<option selected>Two</select>", "<option>One</option>", "<option value=a>",
+    ],
+)
+def test_hidden_elements_without_end_tags(extra):
+    article = f"<article><h1>Head</h1><p>{LONG}</p></article>"
+    assert main_text(f"<html><body>{extra}{article}</body></html>") == f"Head\n{LONG}"
+    assert main_text(f"<html><body>{extra}{article}<svg></svg><select><option>x</option></select></body></html>") == f"Head\n{LONG}"
+
+
 def test_tables(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<article><p>cut off <a hre"), (3, "u", "<p"), (None, "u", "<article>" + "<p>word</p>" * 50_000)]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id bigint, url string, html string, text string")

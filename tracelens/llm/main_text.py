@@ -22,10 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
-HIDDEN = "script|style|title|noscript|template|textarea|select|option|button|svg|iframe|object"
+HIDDEN = "script|style|title|noscript|template|textarea|select|datalist|button|svg|iframe|object"
+# An option may lack its end tag; it ends at the next tag.
+OPTION = r"<option(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>[^<]*(?:</option\s*>)?"
+# Only foreign elements such as svg can close themselves.
+EMPTY_SVG = r"<svg(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*)?/>"
 # A tag may be cut off by the end of the page.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|{EMPTY_SVG}|{OPTION}|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 INLINE = set(
