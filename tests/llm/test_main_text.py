@@ -61,6 +61,14 @@ def test_hidden_elements_without_end_tags(extra):
     assert main_text(f"<html><body>{extra}{article}<svg></svg><select><option>x</option></select></body></html>") == f"Head\n{LONG}"
 
 
+@pytest.mark.parametrize("name", ["layout sidebar-right", "header-fixed", "post category-social"])
+def test_names_do_not_hide_the_main_text(name):
+    comments = f"<section class='comments'><article><p>{LONG}</p></article></section>"
+    text = f"<h1>Head</h1><p>{LONG}</p><p>{LONG}</p>"
+    assert main_text(f"<body><div class='{name}'><article>{text}</article>{comments}</div></body>") == f"Head\n{LONG}\n{LONG}"
+    assert main_text(f"<body><div class='{name}'>{text}</div><div class='sidebar'>{LONG}</div></body>") == f"Head\n{LONG}\n{LONG}"
+
+
 def test_tables(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<article><p>cut off <a hre"), (3, "u", "<p"), (None, "u", "<article>" + "<p>word</p>" * 50_000)]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id bigint, url string, html string, text string")

@@ -59,6 +59,30 @@ class Block:
     main: bool  # in an article or main element, or a region of such a name
     labelled: bool  # marked as main text in a training page
     region: int  # number of the closest element that is a region
+    named: tuple[int, ...] = ()  # regions around it that only their names put aside
+
+
+def _heed_names(page: list[Block], articles: list[tuple[int, ...]]) -> None:
+    """Puts blocks aside whose regions are named so, except for regions that hold the main text.
+
+    ``articles`` has the regions put aside by name around each article or main element. Names
+    of layouts and categories can look like those of a sidebar, so the regions around the least
+    enclosed articles don't count, nor, without an article, those with most of the page's text.
+    """
+    if articles:
+        least = min(map(len, articles))
+        holders = {n for around in articles if len(around) == least for n in around}
+    else:
+        text: Counter[int] = Counter()
+        total = 0.0
+        for b in page:
+            own = 0 if b.aside else b.words * (1 - b.linked)
+            total += own
+            for n in b.named:
+                text[n] += own
+        holders = {n for n, own in text.items() if own > total / 2}
+    for b in page:
+        b.aside = b.aside or not holders.issuperset(b.named)
 
 
 def _kind(name: str, attributes: str, inside_main: bool) -> tuple[bool, bool]:
@@ -79,7 +103,8 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    outside = (False, False, False, 0)  # aside, main, labelled, region
+    outside = (False, False, False, 0, ())  # aside, main, labelled, region, named
+    articles: list[tuple[int, ...]] = []
     open_tags: list[tuple] = []  # name, then as above
     state = outside
     links = regions = 0
@@ -116,13 +141,17 @@ def blocks(page: str) -> list[Block]:
         if name in VOID or tag[4].endswith("/"):
             continue
         if not tag[2]:
-            aside, inside_main, labelled, region = state
+            aside, inside_main, labelled, region, named = state
             own_aside, main = _kind(name, tag[4], inside_main)
             # The parts of an article are one region.
             if own_aside or not (inside_main or name in TEXT_LEVEL):
                 regions += 1
                 region = regions
-            open_tags.append((name, aside or own_aside, main, labelled or "data-main" in tag[4], region))
+            if own_aside and name not in ASIDE:
+                named, own_aside = (*named, region), False
+            if name in MAIN and not aside:
+                articles.append(named)
+            open_tags.append((name, aside or own_aside, main, labelled or "data-main" in tag[4], region, named))
         elif any(name == t[0] for t in open_tags):
             # Elements left open inside the one that ends here end with it.
             while open_tags.pop()[0] != name:
@@ -131,6 +160,7 @@ def blocks(page: str) -> list[Block]:
         state = open_tags[-1][1:] if open_tags else outside
     add(page[at:])
     close()
+    _heed_names(found, articles)
     return found
 
 
