@@ -11,7 +11,9 @@ from tracelens.llm.license_notices import license_notices
 from tracelens.llm.main_text import extract_main_text
 from tracelens.llm.near_duplicates import near_duplicates
 from tracelens.llm.quality import learn_quality, score_documents
+from tracelens.llm.ranked_search import ranked_documents
 from tracelens.llm.sharding import Tree, assign_shards
+from tracelens.llm.simhash import simhash_components
 from tracelens.llm.storage import new_folder, read_corpus
 from tracelens.llm.web_archive import read_archive, write_archive
 
@@ -73,3 +75,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for every document, learned from labelled ones."""
     docs = read_corpus(spark, root, "documents")
     return score_documents(docs, learn_quality(docs, read_corpus(spark, root, "labels")))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint and the group of near duplicates of every document."""
+    return simhash_components(read_corpus(spark, root, "documents"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that fit each benchmark item best."""
+    return ranked_documents(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
