@@ -41,6 +41,7 @@ class DoubleArray:
     def __init__(self) -> None:
         self.base = np.zeros(1, np.int64)
         self.check = np.full(1, np.iinfo(np.int64).max)  # taken, but nobody's child
+        self.end = 1  # behind the last slot taken
 
     def _reserve(self, size: int) -> None:
         more = size - len(self.check)
@@ -55,22 +56,25 @@ class DoubleArray:
         sizes = np.diff(borders)
         for i in np.flatnonzero(sizes > 1):
             part = slice(borders[i], borders[i + 1])
-            self._place(parents[borders[i]], np.sort(turns[part]))
+            self._place(int(parents[borders[i]]), np.sort(turns[part]))
         only = borders[:-1][sizes == 1]
-        self._reserve(len(self.check) + max(0, len(only) - np.count_nonzero(self.check < 0)))
-        slots = np.flatnonzero(self.check < 0)[: len(only)]
-        self.check[slots] = parents[only]
-        self.base[parents[only]] = slots - turns[only]
+        self._reserve(self.end + len(only))
+        slots = np.flatnonzero(self.check[: self.end + len(only)] < 0)[: len(only)]
+        self._take(parents[only], slots, turns[only])
 
     def _place(self, parent: int, turns: np.ndarray, tried: int = 256) -> None:
-        """Fits several children into free slots, or behind all others."""
-        end, span = len(self.check), turns - turns[0]
-        free = np.flatnonzero(self.check[: max(0, end - span[-1])] < 0)[:tried]
+        """Fits several children between the slots taken, or behind them all."""
+        span = turns - turns[0]
+        self._reserve(self.end + int(span[-1]) + 1)
+        free = np.flatnonzero(self.check[: self.end] < 0)[:tried]
         fits = np.flatnonzero((self.check[free[:, None] + span] < 0).all(1))
-        first = int(free[fits[0]]) if len(fits) else end
-        self._reserve(first + int(span[-1]) + 1)
-        self.check[first + span] = parent
-        self.base[parent] = first - turns[0]
+        first = free[fits[0]] if len(fits) else self.end
+        self._take(parent, first + span, turns)
+
+    def _take(self, parents: np.ndarray | int, slots: np.ndarray, turns: np.ndarray) -> None:
+        self.check[slots] = parents
+        self.base[parents] = (slots - turns)[0] if np.isscalar(parents) else slots - turns
+        self.end = max(self.end, int(slots.max(initial=0)) + 1)
 
     def child(self, nodes: np.ndarray, turns: np.ndarray) -> np.ndarray:
         slots = self.base[nodes] + turns
@@ -79,6 +83,15 @@ class DoubleArray:
         return slots
 
 
+def _dense(digests: pa.Array, depth: np.ndarray) -> np.ndarray:
+    """Numbers turns by where they first occur, level by level, so that siblings have close numbers."""
+    turns = digests.dictionary_encode().indices.to_numpy()
+    _, first = np.unique(turns[np.argsort(depth, kind="stable")], return_index=True)
+    number = np.empty(len(first), np.int64)
+    number[np.argsort(first)] = np.arange(len(first))
+    return number[turns]
+
+
 def _shared(a: list[bytes], b: list[bytes]) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
@@ -101,7 +114,7 @@ def shard_nodes(rows: pa.Table, shared: int, follows: bool) -> pa.RecordBatch:
     paths = rows["path"].combine_chunks()
     lengths = paths.value_lengths().to_numpy().astype(np.int64)
     starts = np.cumsum(lengths) - lengths
-    turns = paths.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+    turns = _dense(paths.flatten(), np.arange(lengths.sum()) - np.repeat(starts, lengths))
     words = rows["words"].combine_chunks().flatten().to_numpy()
     convs, members = rows["conv_id"].to_numpy(), rows["members"].to_numpy()
 
