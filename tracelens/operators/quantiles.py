@@ -30,16 +30,31 @@ def exact_quantiles(
     The value at quantile ``q`` of ``n`` sorted values is the linear interpolation at
     position ``q * (n - 1)`` (0-based), as in ``percentile``.
     """
+    counts = counted_values(df.where(F.col(value_col).isNotNull()), group_cols, value_col, num_partitions)
+    return quantiles_of_counts(counts, group_cols, value_col, quantiles)
+
+
+def counted_values(df: DataFrame, group_cols: list[str], value_col: str, num_partitions: int | None = None) -> DataFrame:
+    """How often each value, null included, occurs in each group, dealt out by ranges and checkpointed.
+
+    Returns ``group_cols``, ``value_col``, n and the range ``_pid``.
+    """
     spark = df.sparkSession
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Equal values travel as one row with their count, so a common value can't fill a partition.
-    values = df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    values = values.groupBy(*group_cols, "_v").agg(F.count("*").alias("_n"))
+    values = df.groupBy(*group_cols, value_col).agg(F.count("*").alias("n"))
     # Ranks and totals must see the same partitions; the range bounds come from sampling
     # rows whose order after a shuffle is not fixed, so the partitioned values are written once
     # to the shared checkpoint folder and both branches read that copy.
     checkpoint_root(spark)
-    ordered = values.repartitionByRange(n_parts, *group_cols, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    return values.repartitionByRange(n_parts, *group_cols, value_col).withColumn("_pid", F.spark_partition_id()).checkpoint()
+
+
+def quantiles_of_counts(counts: DataFrame, group_cols: list[str], value_col: str, quantiles: list[float]) -> DataFrame:
+    """:func:`exact_quantiles` of values counted by :func:`counted_values`; null values are left out."""
+    ordered = counts.where(F.col(value_col).isNotNull()).select(
+        *group_cols, F.col(value_col).alias("_v"), F.col("n").alias("_n"), "_pid"
+    )
     counts = ordered.groupBy(*group_cols, "_pid").agg(F.sum("_n").alias("_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)

@@ -1,10 +1,8 @@
 """Job and task lifecycles: submissions, schedulings, attempts and how they end.
 
-Per-task work needs the task's distinct rows. The task log is hash-partitioned once by
-(job_id, task_index); the distinct step, the per-task windows and the per-task
-aggregates that follow all reuse that partitioning, so the log is shuffled a single time.
-Tasks have tens of events, so per-task windows are small; the hot service job spreads
-over many tasks and therefore over many partitions.
+Repeated rows are dropped first, in a shuffle that spreads a task's rows by their values. What
+then needs a task's rows in order is shuffled by task; the histories of tasks that hold a large
+share of the log are spread over several Spark tasks (:mod:`tracelens.operators.scan`).
 """
 
 from __future__ import annotations
@@ -13,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import bit_length_bucket, seconds
-from tracelens.operators.quantiles import exact_quantiles
+from tracelens.operators.quantiles import counted_values, quantiles_of_counts
+from tracelens.operators.scan import running_count
 from tracelens.schemas import END_OF_TRACE_US, EVICT, FAIL, KILL, SCHEDULE, SUBMIT, TASK_KEY, TERMINAL_EVENTS
 
 
-
 def _terminal() -> F.Column:
     return F.col("event_type").isin(*TERMINAL_EVENTS)
 
@@ -112,9 +110,15 @@ def task_lifecycle(task_events: DataFrame) -> DataFrame:
     )
 
 
-def _task_order() -> Window:
-    """Per-task event order: time, event type, then machine (nulls first) to settle ties."""
-    return Window.partitionBy(*TASK_KEY).orderBy("time_us", "event_type", F.col("machine_id").asc_nulls_first())
+def _numbered(task_events: DataFrame, event_type: int, name: str) -> DataFrame:
+    """Distinct events with ``name``: the task's events of one type so far.
+
+    A task's events are ordered by time, event type, then machine with nulls first to settle ties.
+    """
+    order = ["time_us", "event_type", F.col("machine_id").asc_nulls_first()]
+    opens = F.col("event_type") == event_type
+    rows = running_count(distinct_task_events(task_events), list(TASK_KEY), order, opens, name, log=task_events)
+    return rows.where(F.col(name) > 0)
 
 
 def task_attempts(task_events: DataFrame) -> DataFrame:
@@ -129,11 +133,7 @@ def task_attempts(task_events: DataFrame) -> DataFrame:
 
 def attempts_with_requests(task_events: DataFrame) -> DataFrame:
     """:func:`task_attempts` plus the CPU and memory request carried by each SCHEDULE row."""
-    d = distinct_task_events(task_events)
-    is_schedule = (F.col("event_type") == SCHEDULE).cast("int")
-    numbered = d.withColumn(
-        "attempt", F.sum(is_schedule).over(_task_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).where(F.col("attempt") > 0)
+    numbered = _numbered(task_events, SCHEDULE, "attempt")
     per_attempt = numbered.groupBy(*TASK_KEY, "attempt").agg(
         F.min(
             F.when(F.col("event_type") == SCHEDULE, F.struct("time_us", "machine_id", "cpu_request", "memory_request"))
@@ -158,11 +158,7 @@ def task_submissions(task_events: DataFrame) -> DataFrame:
     A submission is served by the task's first SCHEDULE at or after it and before its next
     SUBMIT. Columns: job_id, task_index, submit_us, delay_s (null when never served).
     """
-    d = distinct_task_events(task_events)
-    is_submit = (F.col("event_type") == SUBMIT).cast("int")
-    numbered = d.withColumn(
-        "_n", F.sum(is_submit).over(_task_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).where(F.col("_n") > 0)
+    numbered = _numbered(task_events, SUBMIT, "_n")
     per_submission = numbered.groupBy(*TASK_KEY, "_n").agg(
         F.min(F.when(F.col("event_type") == SUBMIT, F.col("time_us"))).alias("submit_us"),
         F.min(F.when(F.col("event_type") == SCHEDULE, F.col("time_us"))).alias("schedule_us"),
@@ -197,12 +193,14 @@ def _delay_by(task_events: DataFrame, attribute: str) -> DataFrame:
         F.col(attribute).isNotNull()
     )
     subs = task_submissions(task_events).join(groups, list(TASK_KEY))
-    stats = subs.groupBy(attribute).agg(
-        F.count("*").alias("submissions"),
-        F.count_if(F.col("delay_s").isNull()).alias("unscheduled"),
-        F.avg("delay_s").alias("mean_delay_s"),
+    # All figures come from the same counts, so the submissions are worked out once.
+    counts = counted_values(subs, [attribute], "delay_s")
+    stats = counts.groupBy(attribute).agg(
+        F.sum("n").alias("submissions"),
+        F.coalesce(F.sum(F.when(F.col("delay_s").isNull(), F.col("n"))), F.lit(0)).alias("unscheduled"),
+        (F.sum(F.col("delay_s") * F.col("n")) / F.sum(F.when(F.col("delay_s").isNotNull(), F.col("n")))).alias("mean_delay_s"),
     )
-    q = exact_quantiles(subs, [attribute], "delay_s", [0.5, 0.9])
+    q = quantiles_of_counts(counts, [attribute], "delay_s", [0.5, 0.9])
     qs = q.groupBy(attribute).agg(
         F.max(F.when(F.col("quantile") == 0.5, F.col("value"))).alias("median_delay_s"),
         F.max(F.when(F.col("quantile") == 0.9, F.col("value"))).alias("p90_delay_s"),
