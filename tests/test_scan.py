@@ -51,7 +51,7 @@ def test_a_large_group_is_spread_over_tasks(spark):
     rows = spark.range(4000).select(F.lit(7).alias("k"), F.col("id").alias("t"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        counted = scan.carried_count(rows, ["k"], ["t"], (F.col("t") % 3 == 0).cast("int"), "n")
+        counted = scan.running_sums(rows, ["k"], ["t"], {"n": (F.col("t") % 3 == 0).cast("int")})
         got = counted.withColumn("task", F.spark_partition_id()).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -19,8 +19,10 @@ from tracelens.plans import (
     approx,
     arrival,
     attributes,
+    change_points,
     colocation,
     families,
+    frontier,
     learning,
     lifecycle,
     load,
@@ -33,11 +35,13 @@ from tracelens.plans import (
     sampling,
     scheduling,
     shards,
+    survival,
     usage,
 )
 from tracelens.schemas import JOB_EVENTS, TASK_EVENTS, TRACE_TABLES
 from tracelens.sources import storage
 from tracelens.sources import tables as t
+from tracelens.streaming import consumption, overdue, sessions
 from tracelens.streaming import jobs as streams
 
 
@@ -550,6 +554,21 @@ def task_events_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     return streams.run_task_line_ingest(spark, root, ws)
 
 
+def overdue_tasks_stream(spark: SparkSession, root: str) -> DataFrame:
+    ws = storage.job_workspace(spark, "overdue_tasks_stream", root)
+    return overdue.run_overdue_tasks(spark, root, ws)
+
+
+def usage_by_attempt_stream(spark: SparkSession, root: str) -> DataFrame:
+    ws = storage.job_workspace(spark, "usage_by_attempt_stream", root)
+    return consumption.run_usage_by_attempt(spark, root, ws)
+
+
+def submission_sessions(spark: SparkSession, root: str) -> DataFrame:
+    ws = storage.job_workspace(spark, "submission_sessions", root)
+    return sessions.run_submission_sessions(spark, root, ws)
+
+
 # Further analyses of the same trace
 
 
@@ -593,3 +612,33 @@ def suggested_requests_by_template(spark: SparkSession, root: str) -> DataFrame:
 
 def neighbour_slowdown(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.neighbour_slowdown(t.task_usage(spark, root))
+
+
+def eviction_survival_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    return survival.eviction_survival_by_priority(t.task_events(spark, root))
+
+
+def straggler_tasks(spark: SparkSession, root: str) -> DataFrame:
+    return survival.straggler_tasks(t.task_events(spark, root))
+
+
+def load_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return change_points.load_change_points(t.task_usage(spark, root))
+
+
+def machine_frontier(spark: SparkSession, root: str) -> DataFrame:
+    return frontier.machine_frontier(t.machine_events(spark, root), t.task_usage(spark, root))
+
+
+def usage_totals_by_level(spark: SparkSession, root: str) -> DataFrame:
+    return usage.usage_totals_by_level(t.task_events(spark, root), t.task_usage(spark, root), t.machine_events(spark, root))
+
+
+def returning_users(spark: SparkSession, root: str) -> DataFrame:
+    """Adds the log's users to the table of daily sketches and compares all days in it.
+
+    A log that holds only new rows is enough to bring the table up to date.
+    """
+    ws = storage.job_workspace(spark, "returning_users", root)
+    days = approx.merge_daily_users(storage.read_latest(spark, f"{ws}/days"), approx.daily_users(t.job_events(spark, root)))
+    return approx.returning_users(_write(days, f"{ws}/days"))

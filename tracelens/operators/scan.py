@@ -1,4 +1,4 @@
-"""Running counts within groups of any size.
+"""Running counts and sums within groups of any size.
 
 A window reads each group in one task. Where one key holds a large share of a log, that task
 would hold up the rest, so the rows of such keys are dealt out by ranges of their order: each
@@ -42,12 +42,15 @@ def running_count(
     if large is None:
         return rows.withColumn(name, F.sum(step).over(whole))
     usual = rows.join(F.broadcast(large), keys, "left_anti").withColumn(name, F.sum(step).over(whole))
-    spread = carried_count(rows.join(F.broadcast(large), keys, "left_semi"), keys, order, step, name)
+    spread = running_sums(rows.join(F.broadcast(large), keys, "left_semi"), keys, order, {name: step})
     return usual.unionByName(spread)
 
 
-def carried_count(rows: DataFrame, keys: list[str], order: list[Column | str], step: Column, name: str) -> DataFrame:
-    """:func:`running_count` over ranges of rows, with the ranges' totals carried forward."""
+def running_sums(rows: DataFrame, keys: list[str], order: list[Column | str], sums: dict[str, Column]) -> DataFrame:
+    """``rows`` with running sums in ``order``, worked out over ranges of rows whose totals are carried forward.
+
+    ``keys`` must not be null; the ranges are checkpointed to the shared checkpoint folder.
+    """
     spark = rows.sparkSession
     checkpoint_root(spark)
     total_order = [*order, *rows.columns]
@@ -55,13 +58,11 @@ def carried_count(rows: DataFrame, keys: list[str], order: list[Column | str], s
     # Range borders come from a sample, so the dealt rows are kept for all that reads them.
     dealt = rows.repartitionByRange(parts, *keys, *total_order).withColumn("_range", F.spark_partition_id()).checkpoint()
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = dealt.groupBy(*keys, "_range").agg(F.sum(step).alias("_sum")).select(
-        *keys, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carry")
-    )
+    totals = dealt.groupBy(*keys, "_range").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    carry = totals.select(*keys, "_range", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_{n}") for n in sums])
     within = Window.partitionBy(*keys, "_range").orderBy(*total_order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        dealt.withColumn(name, F.sum(step).over(within))
+        dealt.select("*", *[F.sum(c).over(within).alias(n) for n, c in sums.items()])
         .join(carry, [*keys, "_range"])
-        .withColumn(name, F.col(name) + F.col("_carry"))
-        .select(*rows.columns, name)
+        .select(*rows.columns, *[(F.col(n) + F.col(f"_{n}")).alias(n) for n in sums])
     )

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.functions.columns import seconds
-from tracelens.schemas import END_OF_TRACE_US, TASK_KEY
+from tracelens.functions.columns import seconds, traced_time, window_of
+from tracelens.schemas import DAY_US, END_OF_TRACE_US, SUBMIT, TASK_KEY
+
+# A day's sketch is exact up to 2**15 users.
+USER_SKETCH_BITS = 15
 
 
 def approx_distinct_tasks_per_machine(task_usage: DataFrame, lg_config_k: int = 16) -> DataFrame:
@@ -78,3 +81,31 @@ def approx_usage_quantiles_by_class(task_events: DataFrame, task_usage: DataFram
         q[1].alias("p90"),
         q[2].alias("p99"),
     )
+
+
+def daily_users(job_events: DataFrame) -> DataFrame:
+    """A sketch of the users who submitted jobs on each day. Columns: day, users (binary)."""
+    known = job_events.where((F.col("event_type") == SUBMIT) & F.col("user_name").isNotNull() & traced_time("time_us"))
+    return known.groupBy(window_of("time_us", DAY_US).alias("day")).agg(
+        F.theta_sketch_agg("user_name", F.lit(USER_SKETCH_BITS)).alias("users")
+    )
+
+
+def merge_daily_users(current: DataFrame | None, update: DataFrame) -> DataFrame:
+    """Adds users to the days' sketches; a user added again changes nothing."""
+    if current is None:
+        return update
+    return current.unionByName(update).groupBy("day").agg(F.theta_union_agg("users", F.lit(USER_SKETCH_BITS)).alias("users"))
+
+
+def returning_users(days: DataFrame) -> DataFrame:
+    """Estimated users active on both of any two days, from the sketches of :func:`daily_users`.
+
+    Exact up to 32,768 users a day; beyond that the standard error is about 0.6% of the users
+    active on either day. Columns: first_day, second_day, users.
+    """
+    first = days.select(F.col("day").alias("first_day"), F.col("users").alias("a"))
+    second = days.select(F.col("day").alias("second_day"), F.col("users").alias("b"))
+    return first.join(second, F.col("first_day") < F.col("second_day")).select(
+        "first_day", "second_day", F.theta_sketch_estimate(F.theta_intersection("a", "b")).cast("double").alias("users")
+    )

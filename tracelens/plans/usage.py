@@ -64,6 +64,37 @@ def user_usage_totals(task_events: DataFrame, task_usage: DataFrame) -> DataFram
     )
 
 
+def usage_totals_by_level(task_events: DataFrame, task_usage: DataFrame, machine_events: DataFrame) -> DataFrame:
+    """CPU-seconds by smallest task class, smallest priority and machine platform, with all subtotals.
+
+    Samples are summed per task and machine before any join. A task counts at its first
+    platform where platforms are summed over, so levels need no distinct step of their own.
+
+    Columns: level (4 if classes are summed over, 2 if priorities, 1 if platforms, added up),
+    scheduling_class, priority, platform_id (null where summed over or unknown), tasks, cpu_seconds.
+    """
+    levels = ["scheduling_class", "priority", "platform_id"]
+    used = distinct_usage(task_usage).where(F.col("cpu_rate").isNotNull())
+    per_machine = used.groupBy(*TASK_KEY, "machine_id").agg(F.sum(F.col("cpu_rate") * _length_s()).alias("cpu_seconds"))
+    platforms = machine_inventory_latest(machine_events).select("machine_id", "platform_id")
+    per_platform = (
+        per_machine.join(platforms, "machine_id", "left").groupBy(*TASK_KEY, "platform_id").agg(F.sum("cpu_seconds").alias("cpu_seconds"))
+    )
+    tasks = task_events.groupBy(*TASK_KEY).agg(F.min("scheduling_class").alias("scheduling_class"), F.min("priority").alias("priority"))
+    first = F.row_number().over(Window.partitionBy(*TASK_KEY).orderBy("platform_id")) == 1
+    rows = per_platform.withColumn("first", first).join(tasks, list(TASK_KEY), "left")
+    totals = rows.cube(*levels).agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.count("*").alias("placed"),
+        F.count_if("first").alias("counted"),
+        F.sum("cpu_seconds").alias("cpu_seconds"),
+    )
+    by_platform = F.col("level").bitwiseAND(1) == 0
+    return totals.where("placed > 0").select(
+        "level", *levels, F.when(by_platform, F.col("placed")).otherwise(F.col("counted")).alias("tasks"), "cpu_seconds"
+    )
+
+
 def top_users_by_cpu(task_events: DataFrame, task_usage: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` named users with the most CPU-seconds and their share of all CPU-seconds.
 

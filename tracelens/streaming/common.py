@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,18 @@ def batch_writer(path: str):
     return write
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, which steps with timers need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if earlier is None else spark.conf.set(name, earlier)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Waits until an available-now query has consumed everything, re-raising failures."""
     query.awaitTermination()
