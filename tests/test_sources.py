@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import gzip
 import tempfile
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tracelens.schemas import JOB_EVENTS, MACHINE_ATTRIBUTES, MACHINE_EVENTS
+from tracelens.schemas import JOB_EVENTS, MACHINE_ATTRIBUTES, MACHINE_EVENTS, TRACE_TABLES
 from tracelens.sources import csv as trace_csv
 from tracelens.sources.shard_lines import parse_event_lines
 
@@ -47,6 +49,27 @@ def test_scan_reads_plain_and_gzip_shards(spark, shard_root):
     assert {tuple(r) for r in trace_csv.scan_job_events(spark, str(shard_root)).collect()} == WANT_JOBS
 
 
+def test_scans_read_all_six_logs(spark, data_dir):
+    """Shards written from real rows, field by field, give back these rows."""
+    text = lambda v: "" if v is None else repr(v) if isinstance(v, float) else str(v)
+    root = Path(tempfile.mkdtemp(prefix="tracelens-shards-"))
+    scans = {
+        "machine_events": trace_csv.scan_machine_events,
+        "machine_attributes": trace_csv.scan_machine_attributes,
+        "job_events": trace_csv.scan_job_events,
+        "task_events": trace_csv.scan_task_events,
+        "task_constraints": trace_csv.scan_task_constraints,
+        "task_usage": trace_csv.scan_task_usage,
+    }
+    for name, scan in scans.items():
+        rows = [tuple(r.values()) for r in pq.read_table(data_dir / "odd" / f"{name}.parquet").to_pylist()]
+        assert len(rows) > 20
+        _shards(root, name, [",".join(map(text, r)) for r in rows])
+        scanned = scan(spark, str(root))
+        assert scanned.schema == TRACE_TABLES[name]
+        assert Counter(tuple(r) for r in scanned.collect()) == Counter(rows)
+
+
 def test_strict_reader_types_every_field(spark, shard_root):
     df = trace_csv.read_trace_csv_strict(spark, f"{shard_root}/machine_attributes/", MACHINE_ATTRIBUTES)
     assert df.schema == MACHINE_ATTRIBUTES

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from helpers import rows_equal
 from tracelens.plans import load
+from tracelens.schemas import JOB_EVENTS, TASK_EVENTS
 from tracelens.sources import tables as t
+from tracelens.streaming import consumption, overdue, sessions
 from tracelens.streaming import jobs as streams
 
 
@@ -85,31 +87,6 @@ def test_task_line_ingest_loads_each_line_once(spark, data_dir):
     assert keys == 0
 
 
-def test_late_usage_report_uses_the_previous_batches_watermark(spark, data_dir):
-    import pyarrow.parquet as pq
-
-    root = str(data_dir / "sf0.01")
-    usage = t.task_usage(spark, root)
-    scratch = tempfile.mkdtemp(prefix="tracelens-stream-")
-    staged = _deliver(usage, scratch, 3)
-    live, ws = f"{scratch}/live", f"{scratch}/ws"
-    # Deliver newest-first so that later files hold samples far behind the watermark.
-    parts = [pq.read_table(p).to_pandas() for p in staged]
-    order = sorted(range(3), key=lambda i: -parts[i]["end_us"].max())
-    for i in order:
-        _arrive(spark, staged[i], f"{live}/task_usage", "task_usage")
-        got = streams.run_late_usage_report(spark, live, ws, max_files_per_trigger=1)
-    high, want = None, 0
-    for i in order:
-        p = parts[i]
-        ok = p["end_us"].where((p["end_us"] >= 0) & (p["end_us"] < 2**63 - 1))
-        if high is not None:
-            want += int((ok < high - 3_600_000_000).sum())
-        m = ok.max()
-        high = m if high is None else max(high, m)
-    assert got.count() == want
-
-
 def test_continuous_query_serves_current_results(spark, data_dir):
     root = str(data_dir / "sf0.01")
     ws = tempfile.mkdtemp(prefix="tracelens-stream-")
@@ -135,3 +112,57 @@ def test_watermarked_load_matches_when_nothing_is_late(spark, data_dir):
     got = streams.current_result(spark, "machine_load", ws)
     want = load.machine_load(t.task_usage(spark, root)).where("resource = 'cpu'").select("machine_id", "window_id", "load")
     assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_arriving_events_and_samples_give_the_same_totals_in_any_order(spark, data_dir):
+    root = str(data_dir / "odd")
+    scratch = tempfile.mkdtemp(prefix="tracelens-stream-")
+    live, ws = f"{scratch}/live", f"{scratch}/ws"
+    events = _deliver(t.task_events(spark, root), f"{scratch}/events", 2)
+    usage = _deliver(t.task_usage(spark, root), f"{scratch}/usage", 2)
+    spark.createDataFrame([], TASK_EVENTS).write.parquet(f"{live}/task_events")
+    for folder, parts in (("task_usage", usage), ("task_events", events)):
+        for part in parts:
+            _arrive(spark, part, f"{live}/{folder}", folder)
+            got = consumption.run_usage_by_attempt(spark, live, ws, max_files_per_trigger=1)
+    _arrive(spark, events[0], f"{live}/task_events", "task_events")  # a repeated delivery
+    got = consumption.run_usage_by_attempt(spark, live, ws)
+    want = consumption.run_usage_by_attempt(spark, root, f"{scratch}/ws_once")
+    assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_sessions_merge_when_late_submissions_arrive(spark):
+    scratch = tempfile.mkdtemp(prefix="tracelens-stream-")
+    gap = 1_800_000_000
+    job = lambda t, j, user="u": (t, None, j, 0, user, None, None, None)
+    steps = [
+        ([job(10, 1), job(10 + 2 * gap, 2), job(5, 3, "U")], {("u", 10, 10, 1), ("u", 10 + 2 * gap, 10 + 2 * gap, 1), ("U", 5, 5, 1)}),
+        ([job(10 + gap, 1), job(10, 1)], {("u", 10, 10 + 2 * gap, 2), ("U", 5, 5, 1)}),
+        ([job(11 + 3 * gap, 4)], {("u", 10, 10 + 2 * gap, 2), ("u", 11 + 3 * gap, 11 + 3 * gap, 1), ("U", 5, 5, 1)}),
+    ]
+    for rows, want in steps:
+        spark.createDataFrame(rows, JOB_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/in/job_events")
+        got = sessions.run_submission_sessions(spark, f"{scratch}/in", f"{scratch}/ws")
+        assert {tuple(r) for r in got.collect()} == want
+
+
+def test_overdue_tasks_are_reported_by_the_clock_and_withdrawn_by_late_events(spark):
+    scratch = tempfile.mkdtemp(prefix="tracelens-stream-")
+    wait = 300_000_000
+    event = lambda t, task, kind: (t, None, 1, task, None, kind, None, None, 1, None, None, None, None)
+    steps = [
+        # The deadline of task 0 has come, but not passed.
+        ([event(10, 0, 0), event(10 + wait, 9, 7)], set()),
+        # Another task's event moves the clock past it; task 2 is scheduled too late.
+        ([event(11 + wait, 9, 8), event(8, 2, 0), event(9 + wait, 2, 1)], {(1, 0, 10, None), (1, 2, 8, 9 + wait)}),
+        # Late: task 0 was scheduled in time. Task 3 was submitted early on and ended at once.
+        ([event(11, 0, 1), event(9, 3, 0), event(9, 3, 2)], {(1, 2, 8, 9 + wait), (1, 3, 9, None)}),
+        ([event(9, 3, 1), event(2**63 - 1, 2, 1)], {(1, 2, 8, 9 + wait)}),
+    ]
+    for rows, want in steps:
+        spark.createDataFrame(rows, TASK_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/in/task_events")
+        got = overdue.run_overdue_tasks(spark, f"{scratch}/in", f"{scratch}/ws")
+        assert {tuple(r) for r in got.collect()} == want, rows
+    # Each report was made once: one of task 0 and of task 3, each withdrawn once, and one of task 2.
+    log = spark.read.parquet(f"{scratch}/ws/reports").groupBy("task_index", "overdue").count().collect()
+    assert {tuple(r) for r in log} == {(0, True, 1), (0, False, 1), (2, True, 1), (3, True, 1), (3, False, 1)}

@@ -2,10 +2,8 @@
 
 Attribute state follows a simple rule: for each (machine, attribute) the row with the
 latest time decides; among rows at the same time a deletion wins, then the largest value
-by byte order. Attribute history is cluster-sized (it grows with the number of machines,
-not with the workload), so per-attribute versions and step counts built from it are small
-and are broadcast behind a size check; constraint rows, which grow with the workload, are
-never shuffled against each machine.
+by byte order. Attribute history grows with the number of machines, not with the workload;
+constraint rows, which do grow with it, are never paired with each machine.
 """
 
 from __future__ import annotations
@@ -14,14 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import integer_order, is_integer_text
-from tracelens.operators.joins import broadcast_if_small
 from tracelens.sources.storage import checkpoint_root
 from tracelens.schemas import (
     CMP_EQUAL,
     CMP_GREATER_THAN,
     CMP_LESS_THAN,
     CMP_NOT_EQUAL,
-    DAY_US,
     END_OF_TRACE_US,
     SCHEDULE,
     TASK_KEY,
@@ -95,64 +91,36 @@ def _changes(versions: DataFrame, keys: list[str]) -> DataFrame:
     return deltas.groupBy(*keys, "t").agg(F.sum("d").alias("d"))
 
 
-def _step_counts(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Number of machines over time, as intervals of constant count per key.
+def _rank_ranges(position: F.Column, size: F.Column) -> F.Column:
+    """The ranges of ranks that a position from 1 to ``size`` lies in, as in a binary indexed tree.
 
-    Columns: keys..., from_us, to_us (null: open), n.
+    A range is known by its last rank q * 2**j with q odd, and has 2**j ranks.
     """
-    per_time = changes.groupBy(*keys, "t").agg(F.sum("d").alias("d"))
-    w = Window.partitionBy(*keys).orderBy("t")
-    steps = per_time.select(
-        *keys,
-        F.col("t").alias("from_us"),
-        F.lead("t").over(w).alias("to_us"),
-        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
-    )
-    return steps.where(F.col("n") != 0)
+    levels = F.sequence(F.lit(0), F.length(F.bin(size)) - 1)
+    ends = F.transform(levels, lambda j: F.ceil(position / F.pow(F.lit(2), j)).cast("bigint") * F.pow(F.lit(2), j).cast("bigint"))
+    odd = lambda end, j: F.floor(end / F.pow(F.lit(2), j)).cast("bigint") % 2 == 1
+    return F.filter(ends, odd)
 
 
-_BUCKET_US = DAY_US
-# Intervals longer than this (or open-ended) are matched by key alone; shorter ones by day.
-_LONG_US = 32 * DAY_US
+def _ranges_up_to(rank: F.Column) -> F.Column:
+    """The ranges of :func:`_rank_ranges` that together hold the ranks from 1 to ``rank``."""
+    levels = F.sequence(F.lit(0), F.length(F.bin(rank)) - 1)
+    ends = F.transform(levels, lambda j: F.floor(rank / F.pow(F.lit(2), j)).cast("bigint") * F.pow(F.lit(2), j).cast("bigint"))
+    return F.filter(ends, lambda end, j: F.floor(rank / F.pow(F.lit(2), j)).cast("bigint") % 2 == 1)
 
 
-def _count_at(queries: DataFrame, steps: DataFrame, keys: list[str], out: str) -> DataFrame:
-    """Adds ``out``: the step count of ``keys`` at each query's ``time_us`` (0 if none).
+def _threshold_ranks(thresholds: DataFrame, values: DataFrame) -> DataFrame:
+    """For every integer value of an attribute, how many thresholds lie below it and up to it.
 
-    A range join done as equi-joins: intervals up to ``_LONG_US`` are exploded into the days
-    they cover and matched on (keys, day), so each query only meets the intervals of its own
-    day; the few long or open-ended intervals per key are matched on the keys alone. Each
-    query falls in at most one interval of its key.
+    Columns: attribute_name, attribute_value, below, upto, size (of all ranks, which start at 1).
     """
-    # Query rows are distinct, so their own columns identify them in the join back.
-    cols = queries.columns
-    q = queries.withColumn("_day", F.floor(F.col("time_us") / F.lit(_BUCKET_US)).cast("bigint"))
-    is_long = F.col("to_us").isNull() | (F.col("to_us") - F.col("from_us") > F.lit(_LONG_US))
-    short = steps.where(~is_long).withColumn(
-        "_day",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("from_us") / F.lit(_BUCKET_US)).cast("bigint"),
-                F.floor((F.col("to_us") - 1) / F.lit(_BUCKET_US)).cast("bigint"),
-            )
-        ),
-    )
-    long = steps.where(is_long)
-
-    def matches(side: DataFrame, join_keys: list[str]) -> DataFrame:
-        s = side.alias("s")
-        cond = [F.col(f"q.{k}") == F.col(f"s.{k}") for k in join_keys] + [
-            F.col("s.from_us") <= F.col("q.time_us"),
-            F.col("s.to_us").isNull() | (F.col("s.to_us") > F.col("q.time_us")),
-        ]
-        return q.alias("q").join(s, cond).select(
-            *[F.col(f"q.{c}").alias(f"_m_{c}") for c in cols], F.col("s.n").alias("_n")
-        )
-
-    found = matches(short, [*keys, "_day"]).unionByName(matches(long, keys))
-    back = [queries[c].eqNullSafe(found[f"_m_{c}"]) for c in cols]
-    joined = queries.join(found, back, "left")
-    return joined.select(*[queries[c] for c in cols], F.coalesce(found["_n"], F.lit(0)).cast("bigint").alias(out))
+    both = thresholds.withColumn("is_threshold", F.lit(1)).unionByName(values.withColumn("is_threshold", F.lit(0)))
+    both = both.withColumn("place", integer_order("attribute_value"))
+    name = Window.partitionBy("attribute_name")
+    upto = F.sum("is_threshold").over(name.orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    same = F.sum("is_threshold").over(Window.partitionBy("attribute_name", "place"))
+    ranked = both.select("attribute_name", "attribute_value", (upto - same).alias("below"), upto.alias("upto"), (F.sum("is_threshold").over(name) + 1).alias("size"))
+    return ranked.distinct()
 
 
 def constraint_satisfying_machines(
@@ -160,59 +128,84 @@ def constraint_satisfying_machines(
 ) -> DataFrame:
     """For each distinct constraint row, how many machines satisfied it at its time.
 
-    Candidates are the machines of the machine log. Counts come from step functions of
-    machines per (attribute, value) and per attribute over time, looked up as of each
-    constraint's time. An ordered comparison is counted once per distinct threshold: the step
-    functions of the integer values that pass add up to one, whatever the number of constraints
-    and times that use it. No constraint is paired with machines or with attribute values.
+    Candidates are the machines of the machine log. Changes in the number of machines that have an
+    attribute, and a value of it, are put in one order of time with the constraints' questions,
+    and each question reads the running sum. For ordered comparisons the thresholds of an attribute
+    are ranked. A change then counts in a few ranges of ranks, and a question adds up a few, both at most the
+    logarithm of the number of thresholds; no constraint is paired with machines or values.
     Columns: the six constraint columns and machines.
     """
-    candidates = broadcast_if_small(machine_events.select("machine_id").distinct(), size_source=machine_events)
+    candidates = machine_events.select("machine_id").distinct()
     versions = attribute_versions(machine_attributes.join(candidates, "machine_id", "left_semi"))
-    # Both tables feed several lookups below; they are written once to the shared
-    # checkpoint folder instead of being recomputed for each (and lineage stays short).
+    # Read by several branches below, and much smaller than what it comes from.
     checkpoint_root(machine_events.sparkSession)
-    set_versions = versions.where("is_set").checkpoint()
-    n_candidates = machine_events.select("machine_id").distinct().agg(F.count("*")).scalar()
-
-    changes = _changes(set_versions, ["attribute_name", "attribute_value"]).checkpoint()
-    by_value = _step_counts(changes, ["attribute_name", "attribute_value"])
-    by_name = _step_counts(changes, ["attribute_name"])
+    changes = _changes(versions.where("is_set"), ["attribute_name", "attribute_value"]).checkpoint()
 
     constraints = task_constraints.distinct()
     key_cols = ["time_us", "comparison_operator", "attribute_name", "attribute_value"]
-    keys = constraints.select(*key_cols).distinct().checkpoint()
-    op = F.col("comparison_operator")
-    value = F.col("attribute_value")
-
-    # Ordered comparisons: one step function per (operator, attribute, threshold).
-    threshold = ["comparison_operator", "attribute_name", "attribute_value"]
+    op, value = F.col("comparison_operator"), F.col("attribute_value")
+    asked = constraints.select(*key_cols).distinct()
     is_ordered = op.isin(CMP_LESS_THAN, CMP_GREATER_THAN)
-    ordered = keys.where(is_ordered & is_integer_text("attribute_value"))
-    found = changes.where(is_integer_text("attribute_value")).withColumnRenamed("attribute_value", "found")
-    passing = ordered.select(*threshold).distinct().join(found, "attribute_name").where(
-        F.when(op == CMP_LESS_THAN, integer_order("found") < integer_order("attribute_value")).otherwise(
-            integer_order("found") > integer_order("attribute_value")
-        )
+    ordered = asked.where(is_ordered & is_integer_text(value))
+    pair = ["attribute_name", "attribute_value"]
+    integers = changes.where(is_integer_text(value))
+    ranks = _threshold_ranks(ordered.select(*pair).distinct(), integers.select(*pair).distinct())
+
+    # Where a change counts, and where a question looks: the attribute, one value, or a range of ranks.
+    place = lambda kind, text=None, end=None: F.struct(
+        F.lit(kind).alias("kind"), (F.lit(None) if text is None else text).cast("string").alias("text"), (F.lit(None) if end is None else end).cast("bigint").alias("end")
     )
-    by_threshold = _step_counts(passing, threshold)
-
-    counted = (
-        _count_at(keys.where(value.isNotNull() & ~is_ordered), by_value, ["attribute_name", "attribute_value"], "n")
-        .unionByName(_count_at(keys.where(value.isNull() & ~is_ordered), by_name, ["attribute_name"], "n"))
-        .unionByName(_count_at(ordered, by_threshold, threshold, "n"))
-        .unionByName(keys.where(is_ordered & ~F.coalesce(is_integer_text("attribute_value"), F.lit(False))).withColumn("n", F.lit(0).cast("bigint")))
+    ranges = lambda kind, ends: F.transform(ends, lambda end: place(kind, end=end))
+    ranked = integers.join(ranks, pair).select(
+        "attribute_name",
+        "t",
+        "d",
+        F.explode(
+            F.concat(
+                ranges("less", _rank_ranges(F.col("upto") + 1, F.col("size"))),
+                ranges("greater", _rank_ranges(F.col("below") + 1, F.col("size"))),
+            )
+        ).alias("place"),
+    )
+    plain = changes.select("attribute_name", "t", "d", F.explode(F.array(place("any"), place("value", value))).alias("place"))
+    steps = plain.unionByName(ranked).groupBy("attribute_name", "place", "t").agg(F.sum("d").alias("d"))
+
+    question = F.struct(*key_cols).alias("question")
+    term = lambda places, sign: F.transform(places, lambda p: F.struct(p.alias("place"), F.lit(sign).alias("sign")))
+    below, whole, upto = (_ranges_up_to(c) for c in (F.col("below") + 1, F.col("size"), F.col("upto")))
+    terms = F.when(op == CMP_LESS_THAN, term(ranges("less", below), 1)).otherwise(
+        F.concat(term(ranges("greater", whole), 1), term(ranges("greater", upto), -1))
     )
-    total = F.lit(n_candidates)
+    by_rank = ordered.join(ranks, pair).select("attribute_name", F.col("time_us").alias("t"), question, F.inline(terms))
+    by_value = asked.where(~is_ordered).select(
+        "attribute_name",
+        F.col("time_us").alias("t"),
+        question,
+        F.when(value.isNull(), place("any")).otherwise(place("value", value)).alias("place"),
+        F.lit(1).alias("sign"),
+    )
+    so_far = (
+        Window.partitionBy("attribute_name", "place")
+        .orderBy("t", F.col("question").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    sequence = steps.unionByName(by_rank.unionByName(by_value), allowMissingColumns=True)
+    answers = (
+        sequence.select("question", (F.coalesce(F.sum("d").over(so_far), F.lit(0)) * F.col("sign")).alias("n"))
+        .where(F.col("question").isNotNull())
+        .groupBy("question")
+        .agg(F.sum("n").alias("n"))
+    )
+
+    total = candidates.agg(F.count("*")).scalar()
+    n = F.coalesce("n", F.lit(0))
     # Without a value, EQUAL asks for the attribute to be absent and NOT EQUAL for it to be set.
     others = op == F.when(value.isNotNull(), CMP_NOT_EQUAL).otherwise(CMP_EQUAL)
-    machines = F.when(op.isin(CMP_EQUAL, CMP_NOT_EQUAL) | is_ordered, F.when(others, total - F.col("n")).otherwise(F.col("n")))
-    per_key = counted.select(*key_cols, F.coalesce(machines, F.lit(0)).cast("bigint").alias("machines"))
+    machines = F.when(op.isin(CMP_EQUAL, CMP_NOT_EQUAL) & others, total - n).otherwise(n)
     # Null attribute values must match in the join back to the rows.
-    per_key = per_key.select(*[F.col(c).alias(f"k_{c}") for c in key_cols], "machines")
-    cond = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in key_cols]
-    return constraints.join(per_key, cond).select(
-        "time_us", "job_id", "task_index", "comparison_operator", "attribute_name", "attribute_value", "machines"
+    same = F.struct(*[constraints[c] for c in key_cols]).eqNullSafe(answers["question"])
+    return constraints.join(answers, same, "left").select(
+        "time_us", "job_id", "task_index", "comparison_operator", "attribute_name", "attribute_value", machines.cast("bigint").alias("machines")
     )
 
 
@@ -261,7 +254,7 @@ def constraint_violations(
         .agg(F.max("c_time").alias("c_time"))
     )
     checks = chosen.join(constraints, [*TASK_KEY, "c_time"])
-    versions = broadcast_if_small(attribute_versions(machine_attributes), size_source=machine_attributes).alias("v")
+    versions = attribute_versions(machine_attributes).alias("v")
     cond = [
         F.col("c.machine_id") == F.col("v.machine_id"),
         F.col("c.attribute_name") == F.col("v.attribute_name"),

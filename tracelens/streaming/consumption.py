@@ -18,6 +18,8 @@ from tracelens.streaming.jobs import start_updates
 
 # ``attempt`` names the folders of a sink, so totals call it ``number``.
 TOTALS = "job_id bigint, task_index int, number int, samples bigint, cpu_seconds double, last_end_us bigint"
+# State can't hold nulls next to long integers: this stands for no machine, and comes first like null.
+NO_MACHINE = -(2**63)
 # A row's digest tells apart rows that differ only in columns not kept.
 EVENT = "time_us bigint, event_type int, machine_id bigint, a bigint, b bigint"
 SAMPLE = "start_us bigint, end_us bigint, machine_id bigint, cpu_seconds double, a bigint, b bigint"
@@ -26,7 +28,7 @@ SAMPLE = "start_us bigint, end_us bigint, machine_id bigint, cpu_seconds double,
 def attempts(events: Iterable[tuple]) -> list[list]:
     """Attempts [machine, start, end] of one task in order, from its distinct events."""
     found: list[list] = []
-    for time, kind, machine, *_ in sorted(events, key=lambda e: (e[0], e[1], e[2] is not None, e[2] or 0)):
+    for time, kind, machine, *_ in sorted(events):
         if kind == SCHEDULE:
             found.append([machine, time, None])
         elif kind in TERMINAL_EVENTS and found and found[-1][2] is None:
@@ -89,7 +91,11 @@ def _with_digest(rows: DataFrame) -> DataFrame:
 
 def consumption_updates(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """Totals of all attempts of every task that got a new event or sample."""
-    events = _with_digest(task_events).where(F.col("event_type").isin(SCHEDULE, *TERMINAL_EVENTS))
+    events = (
+        _with_digest(task_events)
+        .where(F.col("event_type").isin(SCHEDULE, *TERMINAL_EVENTS))
+        .withColumn("machine_id", F.coalesce("machine_id", F.lit(NO_MACHINE)))
+    )
     inside = (F.col("start_us") >= 0) & (F.col("end_us") > F.col("start_us")) & (F.col("end_us") < F.lit(END_OF_TRACE_US))
     samples = (
         _with_digest(task_usage)

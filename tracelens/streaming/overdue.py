@@ -15,6 +15,7 @@ from tracelens.streaming.common import latest_per_key, run_until_caught_up, stat
 from tracelens.streaming.jobs import start_updates
 
 PATIENCE_US = 300_000_000
+NEVER = -1  # stands for null in state, which can't hold it next to long integers
 REPORT = "job_id bigint, task_index int, submit_us bigint, scheduled_us bigint, overdue boolean"
 
 
@@ -67,11 +68,13 @@ class OverdueTasks(StatefulProcessor):
         pass
 
     def _changes(self, key, events: Iterable[tuple[int, int]], now: int) -> pd.DataFrame:
-        before, found = dict(self.reported.get()), overdue_submissions(events, now)
+        before = {s: None if at == NEVER else at for s, at in self.reported.get()}
+        found = overdue_submissions(events, now)
         rows = [(*key, s, at, True) for s, at in found.items() if s not in before or before[s] != at]
         rows += [(*key, s, None, False) for s in before if s not in found]
         if rows:
-            self.reported.put(list(found.items())) if found else self.reported.clear()
+            state = [(s, NEVER if at is None else at) for s, at in found.items()]
+            self.reported.put(state) if state else self.reported.clear()
         out = pd.DataFrame(rows, columns=["job_id", "task_index", "submit_us", "scheduled_us", "overdue"])
         return out.astype({"scheduled_us": "Int64"})
 
