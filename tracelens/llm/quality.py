@@ -17,10 +17,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_chars: int = 20_000) -> ByteNetwork:
-    """Trains on at most ``max_rows`` labelled documents, chosen by a hash of their ids.
+def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> ByteNetwork:
+    """Trains on the whole texts of at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
-    Of a longer text, ``max_chars`` characters from a place given by its id are used. Held-out
+    Held-out
     documents and rows without an id or a label are left out. Without labelled rows every text
     scores one half.
     """
@@ -31,13 +31,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    text = F.coalesce(F.col("text"), F.lit(""))
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - max_chars, F.lit(0)) + 1).cast("int") + 1
     # At most max_rows ids: small enough for every executor.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = rows.select("doc_id", "quality", F.substring(text, start, F.lit(max_chars)).alias("part")).collect()
-    found.sort(key=lambda r: (r.doc_id, r.part))
-    return train([r.part.encode() for r in found], np.array([r.quality for r in found]))
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").collect()
+    found.sort(key=lambda r: (r.doc_id, r.text))
+    return train([r.text.encode() for r in found], np.array([r.quality for r in found]))
 
 
 def quality_score(model: ByteNetwork, text: str = "text") -> Column:
@@ -51,7 +48,11 @@ def quality_score(model: ByteNetwork, text: str = "text") -> Column:
 
 
 def score_documents(docs: DataFrame, model: ByteNetwork) -> DataFrame:
-    """doc_id, held_out, score and predicted (1 from a score of 0.7) for every row of ``docs``."""
+    """doc_id, held_out, score and predicted (1 from a score of 0.7) for every row of ``docs``.
+
+    Null texts are scored as empty ones and repeated rows each; rows without an id aren't held out.
+    An empty table gives an empty result; extra columns are ignored.
+    """
     scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
 

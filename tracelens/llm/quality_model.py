@@ -1,6 +1,6 @@
 """A small convolutional network over bytes, in numpy.
 
-A text is cut into chunks that overlap by the width of a filter, so every stretch of that
+Every byte value has a learned vector. A text is cut into chunks that overlap by the width of a filter, so every stretch of that
 width lies whole in some chunk. Learned filters slide over each chunk; the strongest response
 of each filter in a chunk is kept, and the average over all chunks of the text gives one
 probability. Work and memory grow with the length of the text and no part of it is skipped.
@@ -14,21 +14,19 @@ import numpy as np
 
 WIDTH, STEP, CHUNK = 16, 4, 64
 OVERLAP = WIDTH - STEP
-BLOCK = 8192  # chunks handled at once
+DEPTH = 10  # numbers in a byte's vector
+BLOCK = 4096  # chunks handled at once
 
 
-def _byte_classes() -> np.ndarray:
-    """One-hot class of every byte: the filters see the make-up of a text, not its vocabulary."""
+def _first_vectors(rng: np.random.Generator) -> np.ndarray:
+    """Vectors to start from: bytes of one kind (letters, digits, ...) lie close together."""
     kind = np.full(256, 6)  # other symbols
     for k, chars in enumerate([b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\n\r", b".,;:?'"]):
         kind[list(chars)] = k
-    kind[0x80:0xA0], kind[0xA0:0xC0], kind[0xC0:], kind[0] = 7, 8, 9, 10
-    classes = np.eye(11, dtype=np.float32)[kind]
-    classes[0] = 0  # padding
-    return classes[:, :10]
-
-
-CLASSES = _byte_classes()
+    kind[0x80:0xA0], kind[0xA0:0xC0], kind[0xC0:] = 7, 8, 9
+    vectors = np.eye(DEPTH)[kind] + rng.normal(0, 0.1, (256, DEPTH))
+    vectors[0] = 0  # padding
+    return vectors.astype(np.float32)
 
 
 def chunks(text: bytes) -> np.ndarray:
@@ -41,21 +39,25 @@ def chunks(text: bytes) -> np.ndarray:
 
 @dataclass
 class ByteNetwork:
-    """Filters (width x byte class, filter), their offsets, and the weights that combine them."""
+    """Vectors of all bytes, filters (width x depth, filter), their offsets, and the weights that combine them."""
 
+    vectors: np.ndarray
     filters: np.ndarray
     offsets: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def _windows(self, rows: np.ndarray) -> np.ndarray:
-        seen = CLASSES[rows].reshape(len(rows), -1)
-        wide = np.lib.stride_tricks.sliding_window_view(seen, WIDTH * 10, axis=1)[:, :: STEP * 10]
-        return np.ascontiguousarray(wide)
+    def strongest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each chunk and filter, the window with the strongest response, and that response."""
+        seen = self.vectors[rows].reshape(len(rows), -1)
+        wide = np.lib.stride_tricks.sliding_window_view(seen, WIDTH * DEPTH, axis=1)[:, :: STEP * DEPTH]
+        response = np.ascontiguousarray(wide) @ self.filters
+        best = response.argmax(axis=1)
+        return best, np.take_along_axis(response, best[:, None, :], 1)[:, 0] + self.offsets
 
     def pooled(self, rows: np.ndarray) -> np.ndarray:
-        """The strongest response of each filter in each chunk."""
-        return np.maximum((self._windows(rows) @ self.filters).max(axis=1) + self.offsets, 0)
+        """The strongest response of each filter in each chunk, or 0 if it is negative."""
+        return np.maximum(self.strongest(rows)[1], 0)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Probability of good quality for every text."""
@@ -83,18 +85,23 @@ class ByteNetwork:
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
-def train(
-    texts: list[bytes], labels: np.ndarray, filters: int = 16, epochs: int = 12, chunks_per_text: int = 24, seed: int = 7
-) -> ByteNetwork:
-    """Fits a network by stochastic gradient descent (Adam) on labelled texts.
+def _byte_places(rows: np.ndarray, best: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """For one filter, how much each byte at each place of the strongest windows adds to the error."""
+    places = np.arange(WIDTH)
+    found = rows[np.arange(len(rows))[:, None], best[:, None] * STEP + places].astype(np.int64)
+    return np.bincount((found * WIDTH + places).ravel(), np.repeat(back, WIDTH), 256 * WIDTH).reshape(256, WIDTH)
+
+
+def train(texts: list[bytes], labels: np.ndarray, filters: int = 16, epochs: int = 10, seed: int = 7) -> ByteNetwork:
+    """Fits a network by stochastic gradient descent (Adam) on whole labelled texts.
 
-    Each step looks at up to ``chunks_per_text`` random chunks of a text. Both labels weigh the
-    same in the fit; the bias is then moved so that scores are probabilities at the observed
-    share of good texts.
+    Both labels weigh the same in the fit; the bias is then moved so that scores are
+    probabilities at the observed share of good texts.
     """
     rng = np.random.default_rng(seed)
     net = ByteNetwork(
-        rng.normal(0, 0.15, (WIDTH * 10, filters)).astype(np.float32),
+        _first_vectors(rng),
+        rng.normal(0, 0.15, (WIDTH * DEPTH, filters)).astype(np.float32),
         np.zeros(filters, np.float32),
         rng.normal(0, 0.3, filters),
         0.0,
@@ -107,33 +114,38 @@ def train(
         return net
     balance = np.where(labels == 1, 0.5 / good, 0.5 / (1 - good))
     rows_of = [chunks(t) for t in texts]
-    moments = [[0.0, 0.0] for _ in range(4)]
+    moments = [[0.0, 0.0] for _ in range(5)]
     step = 0
     for epoch in range(epochs):
         rate = 0.01 * (1 - epoch / epochs) + 0.0005
         for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 64)):
             step += 1
-            picked = [r if len(r) <= chunks_per_text else r[rng.choice(len(r), chunks_per_text, replace=False)] for r in (rows_of[i] for i in batch)]
-            sizes = np.array([len(p) for p in picked])
-            who = np.repeat(np.arange(len(batch)), sizes)
-            windows = net._windows(np.concatenate(picked))
-            response = windows @ net.filters
-            best = response.argmax(axis=1)
-            top = np.take_along_axis(response, best[:, None, :], 1)[:, 0] + net.offsets
-            pooled = np.maximum(top, 0)
+            sizes = np.array([len(rows_of[i]) for i in batch])
+            rows, who = np.concatenate([rows_of[i] for i in batch]), np.repeat(np.arange(len(batch)), sizes)
+            parts = [net.strongest(rows[i : i + BLOCK]) for i in range(0, len(rows), BLOCK)]
+            best, top = (np.concatenate(c) for c in zip(*parts))
             mean = np.zeros((len(batch), filters))
-            np.add.at(mean, who, pooled)
+            np.add.at(mean, who, np.maximum(top, 0))
             mean /= sizes[:, None]
             p = 1 / (1 + np.exp(-(mean @ net.weights + net.bias)))
             error = (p - labels[batch]) * balance[batch] / len(batch)
             back = (error / sizes)[who][:, None] * net.weights * (top > 0)
-            grad_filters = np.stack([windows[np.arange(len(who)), best[:, f]].T @ back[:, f] for f in range(filters)], 1)
-            grads = [grad_filters, back.sum(0), mean.T @ error + 1e-4 * net.weights, error.sum()]
-            values = [net.filters, net.offsets, net.weights, net.bias]
+            shares = [_byte_places(rows, best[:, f], back[:, f]) for f in range(filters)]
+            by_place = net.filters.reshape(WIDTH, DEPTH, filters)
+            grad_vectors = sum(share @ by_place[:, :, f] for f, share in enumerate(shares))
+            grad_vectors[0] = 0
+            grads = [
+                grad_vectors,
+                np.stack([(share.T @ net.vectors).ravel() for share in shares], 1),
+                back.sum(0),
+                mean.T @ error + 1e-4 * net.weights,
+                error.sum(),
+            ]
+            values = [net.vectors, net.filters, net.offsets, net.weights, net.bias]
             for k, (value, grad) in enumerate(zip(values, grads)):
                 m = moments[k]
                 m[0], m[1] = 0.9 * m[0] + 0.1 * grad, 0.99 * m[1] + 0.01 * grad**2
                 values[k] = value - rate * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
-            net = ByteNetwork(values[0].astype(np.float32), values[1].astype(np.float32), values[2], float(values[3]))
+            net = ByteNetwork(*(v.astype(np.float32) for v in values[:3]), values[3], float(values[4]))
     net.bias += float(np.log(good / (1 - good)))
     return net
