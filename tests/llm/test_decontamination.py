@@ -85,3 +85,10 @@ def test_scripts_without_spaces():
     for n, text in enumerate(texts):
         assert [(name, share) for name, share, _ in items.leaks(f"1. {text} 42")] == [(n, 1.0)]
     assert items.leaks("中国的首都很大。日本で一番高い塔は何ですか。เมืองหลวงของประเทศลาว") == []
+
+
+def test_one_word_items_leak_only_into_texts_without_others():
+    # Made-up test items.
+    items = Items([(1, "cat"), (2, "a dog")])
+    assert items.leaks("The cat saw a dog.") == []
+    assert [name for text in ("Cat!", "a dog") for name, _, _ in items.leaks(text)] == [1, 2]

@@ -46,3 +46,8 @@ def test_odd_tables(make_docs):
     left = without_exact_duplicates(repeated)
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "c"), (2, "b"), (3, "A")]
     assert left.columns == repeated.columns
+
+
+def test_a_unique_text_with_a_repeated_id_stays(make_docs):
+    left = without_exact_duplicates(make_docs([(5, "unique text"), (5, "b"), (9, "B")]))
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(5, "unique text"), (9, "B")]

@@ -71,3 +71,8 @@ def test_odd_tables(make_docs):
     assert got == [(0, 1, 1), (0, None, 0), (1, 1, 1), (1, 1, 1), (2, 1, 1), (5, 5, 0)]
     left = without_near_duplicates(docs)
     assert sorted((r.doc_id or 0) for r in left.collect()) == [0, 0, 1, 1, 5] and left.columns == docs.columns
+
+
+def test_a_unique_text_with_a_repeated_id_stays(make_docs):
+    left = without_near_duplicates(make_docs([(9, "unique text"), (9, "b"), (5, "B"), (7, "B ")]))
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(5, "B"), (9, "b"), (9, "unique text")]

@@ -36,12 +36,17 @@ def test_odd_texts(library, text):
     check(library, text)
 
 
-# Characters that a Unicode version has not assigned yet are classed differently by libraries.
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
+def test_every_character(library):
+    bpe = load(vocabulary())
+    characters = [c for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(characters), 100_000):
+        texts = [f"a{chr(c)}a" for c in characters[start : start + 100_000]]
+        ids = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert [t for t, i in zip(texts, ids) if bpe.encode(t) != i] == []
 
 
 @settings(max_examples=400, deadline=None)
-@given(text=st.one_of(st.text(ASSIGNED, max_size=60), st.text("aehintorsgwly' .", max_size=80)))
+@given(text=st.one_of(st.text(st.characters(exclude_categories=["Cs"]), max_size=60), st.text("aehintorsgwly' .", max_size=80)))
 def test_generated_texts(library, text):
     check(library, text)
 

@@ -5,7 +5,7 @@ bounded size. A rolling (Karp-Rabin) hash over tokens finds every stretch that a
 shares with an item. Tiles are then laid greedily, the longest shared stretch first, and no
 token is used twice. An item whose tokens are covered well enough counts as leaked, also when
 its parts stand in another order. Short items must be covered nearly as a whole, since a stock
-opening can make up half of them.
+opening can make up half of them, and one or two words tell nothing unless a document has no others.
 
 Tokens are words or, in scripts that put no spaces between words, characters. As several
 characters make up a word there, each counts as a part of one.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 MIN_MATCH = 5  # shortest tile, in words
 COVERAGE = 0.5  # share of a long item's words that makes it a leak
+TELLING = 3  # an item with fewer words only leaks into a document that consists of it
 NEARLY_ALL = 0.9  # the same for a short item
 ENOUGH = 13  # so many shared words are no stock phrase, also where they are less than NEARLY_ALL
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -146,6 +147,8 @@ class Items:
         result = []
         for start, end in zip(borders, borders[1:]):
             item = owner[start]
+            if self.weights[item].sum() < TELLING and len(ids) > len(self.texts[item]):
+                continue
             d, i, own, weights = doc[start:end], place[start:end], self.texts[item], self.weights[item]
             same = np.all([ids[d + k] == own[i + k] for k in range(size)], axis=0)
             d, i = d[same], i[same]
@@ -182,9 +185,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and test item that it holds.
 
     Words are compared without case and punctuation. An item with fewer than MIN_MATCH words
-    must stand in the document as a whole. Null texts hold nothing, repeated documents are
+    must stand in the document as a whole, and with fewer than TELLING it must be the whole document. Null texts hold nothing, repeated documents are
     reported each, repeated items once. Returns doc_id, item_id, coverage (share of the item's
-    words), tiles (in tokens).
+    words), tiles (in tokens). Empty tables give an empty result; extra columns are ignored.
     """
     schema = "doc_id bigint, item_id bigint, coverage double, tiles array<struct<length int, item_start int, doc_start int>>"
 

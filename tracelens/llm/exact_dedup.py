@@ -151,7 +151,9 @@ def _decided(rows: DataFrame) -> DataFrame:
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every group of equal texts.
 
-    Rows without a ``doc_id`` stay, and of rows that repeat both id and text one stays.
+    Rows without a ``doc_id`` stay, and of rows that repeat both id and text one stays. Rows
+    that share an id but not the text are judged each by its own text.
     """
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id", F.col("text_sha256").alias("_sha256"))
+    known = docs.withColumn("_sha256", F.lower(F.hex(sha256(normalised()))))
+    return known.join(dropped, ["doc_id", "_sha256"], "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)

@@ -272,6 +272,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with the document of smallest id of every class; rows without an id stay."""
-    dropped = near_duplicates(docs, threshold).where("doc_id != class_id").select("doc_id")
+    """``docs`` with the document of smallest id of every class.
+
+    Rows without an id stay, and so do rows that share one, as it doesn't say which text is meant.
+    """
+    shared = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    dropped = near_duplicates(docs, threshold).where("doc_id != class_id").select("doc_id").join(shared, "doc_id", "left_anti")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space that another character follows is one word but for its last character. The
+# pattern engine fails on very long runs, so these are cut out before it sees the text.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 @lru_cache(maxsize=2)
 def load(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -33,10 +38,21 @@ def load(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a whole text, with white space of any length."""
+    tokens, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += encoding.encode_ordinary(text[at : run.start()])
+        tokens += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def attribute(sections: list[str], path: str) -> np.ndarray:
     """Tokens of the joined sections, counted by the section in which each begins."""
     encoding, lengths = load(path)
-    tokens = np.array(encoding.encode_ordinary("".join(sections)), np.int64)
+    tokens = np.array(encode(encoding, "".join(sections)), np.int64)
     starts = np.cumsum(lengths[tokens]) - lengths[tokens]
     ends = np.cumsum([len(s.encode()) for s in sections])
     # The first section that ends after the token's start; empty sections get none.
