@@ -69,6 +69,25 @@ def test_names_do_not_hide_the_main_text(name):
     assert main_text(f"<body><div class='{name}'>{text}</div><div class='sidebar'>{LONG}</div></body>") == f"Head\n{LONG}\n{LONG}"
 
 
+RELATED = "<h3>Read on</h3><ul><li><a href=/a>Another story</a><li><a href=/b>One more story from here</a><li><a href=/c>Third</a></ul>"
+
+
+@pytest.mark.parametrize(
+    "extra", [RELATED, f"<div>{RELATED}</div>", "<div><a href=/buy>Buy our lamps at half the price today</a></div>", f"<nav data-u=/x/>{LONG}</nav>", f"<div class=ad/>{LONG}</div>"]
+)
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_words_and_links_decide_inside_an_article(extra, tag):
+    # Made-up link lists and adverts without telling names.
+    linked = f"<{tag}>See <a href=/1>the long report of last year</a> and <a href=/2>the answer</a>.</{tag}>"
+    page = f"<body><article data-u=/x/><h1><a href=/>Head</a></h1><p>{LONG}</p>{extra}<h2>Next</h2>{linked}<p>{LONG}</p>{extra}</article><p>{LONG}</p></body>"
+    assert main_text(page) == f"Head\n{LONG}\nNext\nSee the long report of last year and the answer.\n{LONG}"
+
+
+@pytest.mark.parametrize("part", ["<p class='share-price'>{}</p>", "<section id='related-work'><p>{}</p></section>", "<div class=search_results>{}</div>"])
+def test_compound_names_mean_their_last_word(part):
+    assert main_text(f"<article><h1>Head</h1><p>{LONG}</p>{part.format('Up by two.')}</article>") == f"Head\n{LONG}\nUp by two."
+
+
 def test_tables(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<article><p>cut off <a hre"), (3, "u", "<p"), (None, "u", "<article>" + "<p>word</p>" * 50_000)]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id bigint, url string, html string, text string")

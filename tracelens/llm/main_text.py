@@ -1,8 +1,8 @@
 """Main text of web pages from flat text blocks and a decision tree.
 
 A page is read as a flat sequence of text blocks. Each block is described by its words and
-share of linked words, those of the blocks before and after it, the kind of page region it
-lies in, and how much of the page's running text stands in the same region. A decision tree,
+share of linked words, those of the blocks before and after it, its kind of element, and the
+page region it lies in, with how much of the page's running text stands there. A decision tree,
 trained on the blocks of a few labelled pages, tells main text from the rest.
 """
 
@@ -40,14 +40,18 @@ MAIN = {"article", "main"}
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 # Elements that shape text inside a region without being regions themselves.
 TEXT_LEVEL = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption address center".split())
-# Words in class, id or role that name a region around the main text. Layouts "with-sidebar" hold more than that.
+# Kinds of element for the tree: headings, paragraphs and the like, parts of lists, and others.
+KINDS = dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), 3) | dict.fromkeys("p blockquote pre td th caption figcaption".split(), 2) | dict.fromkeys("li dt dd".split(), 1)
+# Words in class, id or role that name a region around the main text. A compound is what its last word says ("share-price"
+# is a price), apart from words for its place or form. Layouts "with-sidebar" hold more than that.
 ASIDE_NAMES = re.compile(
-    r"(?<!with-)(?<!has-)(?<!no-)\b(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|login|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|pager|popup|promo|recommended|related|replies|reply|search|share|sharing|sidebar|signup|skip|social|sponsored|sponsor|subscribe|subscription|tags|toolbar|widget)\b"
+    r"(?<!with-)(?<!has-)(?<!no-)\b(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|login|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|pager|popup|promo|recommended|related|replies|reply|search|share|sharing|sidebar|signup|skip|social|sponsored|sponsor|subscribe|subscription|tags|toolbar|widget)"
+    r"(?:-(?:area|articles?|bar|block|body|bottom|box|buttons?|container|content|fixed|form|icons?|inner|items?|left|links?|list|main|media|module|panel|posts?|primary|right|row|secondary|section|slot|small|sticky|stories|text|this|title|top|unit|wrap|wrapper|zone|\d\w*))*(?![\w-])"
 )
 # Names that stand for the region of the main text itself.
 MAIN_NAMES = re.compile(r"(?<![\w-])(?:main|content|main-content|(?:article|post|entry|story)(?:-(?:content|body|text))?)(?![\w-])")
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-FEATURES = ("region", "words", "linked", "words_before", "linked_before", "words_after", "linked_after")
+FEATURES = ("region", "kind", "words", "linked", "words_before", "linked_before", "words_after", "linked_after")
 
 
 @dataclass
@@ -55,6 +59,7 @@ class Block:
     text: str
     words: int
     linked: float  # share of words inside links
+    kind: int  # of the element that it stands in, as in KINDS
     aside: bool  # in a region that names itself as something else than main text
     main: bool  # in an article or main element, or a region of such a name
     labelled: bool  # marked as main text in a training page
@@ -93,7 +98,7 @@ def _kind(name: str, attributes: str, inside_main: bool) -> tuple[bool, bool]:
         return True, inside_main
     if name in ("body", "html", *MAIN) or "=" not in attributes:
         return False, inside_main
-    named = " ".join(NAMES.findall(attributes)).lower().replace("_", " ")
+    named = " ".join(NAMES.findall(attributes)).lower().replace("_", "-")
     aside = any(m != "header" or not inside_main for m in ASIDE_NAMES.findall(named))
     return aside, inside_main or (not aside and bool(MAIN_NAMES.search(named)))
 
@@ -114,7 +119,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             words = text.count(" ") + 1
             share = min(1.0, len(" ".join(linked).split()) / words)
-            found.append(Block(text, words, share, *state))
+            found.append(Block(text, words, share, KINDS.get(open_tags[-1][0], 0) if open_tags else 0, *state))
         parts.clear()
         linked.clear()
 
@@ -138,7 +143,7 @@ def blocks(page: str) -> list[Block]:
         if name in INLINE:
             continue
         close()
-        if name in VOID or tag[4].endswith("/"):
+        if name in VOID:
             continue
         if not tag[2]:
             aside, inside_main, labelled, region, named = state
@@ -175,9 +180,10 @@ def features(page: list[Block]) -> np.ndarray:
         text[b.region] += 0 if b.aside else b.words * (1 - b.linked)
     has_main, half = any(b.main for b in page), text.total() / 2
     region = np.array([0.0 if b.aside else float(b.main) if has_main else 1.0 if text[b.region] >= half > 0 else 0.5 for b in page]).reshape(-1, 1)
+    kind = np.array([b.kind for b in page], float).reshape(-1, 1)
     own = np.array([(b.words, b.linked) for b in page], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    return np.hstack([region, own, np.vstack([edge, own[:-1]])[: len(own)], np.vstack([own[1:], edge])[: len(own)]])
+    return np.hstack([region, kind, own, np.vstack([edge, own[:-1]])[: len(own)], np.vstack([own[1:], edge])[: len(own)]])
 
 
 def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | float:
@@ -219,7 +225,19 @@ def main_text(page: str | None) -> str:
     """The main text blocks of a page, one per line."""
     found = blocks(page or "")
     tree = trained_tree()
-    return "\n".join(b.text for b, row in zip(found, features(found)) if is_main(tree, row))
+    rows = features(found)
+    kept = [is_main(tree, row) for row in rows]
+    # A heading goes with the text below it: not wanted if all of that is not.
+    below = None
+    for i in range(len(found) - 1, -1, -1):
+        if not rows[i, 0]:
+            continue
+        if found[i].kind == 3:
+            kept[i] = kept[i] and below is not False
+            below = None
+        else:
+            below = below or kept[i]
+    return "\n".join(b.text for b, keep in zip(found, kept) if keep)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
