@@ -25,6 +25,7 @@ from tracelens.streaming.common import batch_writer, latest_per_key, run_until_c
 # State on disk. Neither log files nor write buffers take megabytes ahead for each partition.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.maintenanceInterval": "10s",  # frees the state of finished queries
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "2",
     "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "2",
@@ -156,4 +157,4 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id", F.col("text_sha256").alias("_sha256"))
     known = docs.withColumn("_sha256", F.lower(F.hex(sha256(normalised()))))
-    return known.join(dropped, ["doc_id", "_sha256"], "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return known.join(dropped, ["doc_id", "_sha256"], "left_anti").dropDuplicates(["doc_id", "_sha256"]).select(docs.columns)
