@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tracelens.functions.columns import window_of
 from tracelens.plans import (
     approx,
     arrival,
@@ -23,6 +24,7 @@ from tracelens.plans import (
     colocation,
     families,
     frontier,
+    joined,
     learning,
     lifecycle,
     load,
@@ -32,13 +34,14 @@ from tracelens.plans import (
     quality,
     report,
     resources,
+    retirement,
     sampling,
     scheduling,
     shards,
     survival,
     usage,
 )
-from tracelens.schemas import JOB_EVENTS, TASK_EVENTS, TRACE_TABLES
+from tracelens.schemas import DAY_US, JOB_EVENTS, TASK_EVENTS, TRACE_TABLES
 from tracelens.sources import storage
 from tracelens.sources import tables as t
 from tracelens.streaming import consumption, overdue, sessions
@@ -444,6 +447,24 @@ def usage_rollup_hourly(spark: SparkSession, root: str) -> DataFrame:
     return written.select("machine_id", "hour", "samples", "tasks", "cpu_seconds", "memory_seconds", "peak_cpu")
 
 
+def enriched_usage_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Writes usage samples with their job, requests and machine, partitioned by day."""
+    ws = storage.job_workspace(spark, "enriched_usage_samples", root)
+    samples = joined.enriched_usage_samples(
+        t.task_usage(spark, root), t.job_events(spark, root), t.task_events(spark, root), t.machine_events(spark, root)
+    )
+    by_day = samples.withColumn("day", window_of("start_us", DAY_US))
+    return _write(by_day.hint("rebalance", "day"), f"{ws}/samples", partition_by=["day"]).select(*samples.columns)
+
+
+def workload_replay_export(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the jobs as a table and as text in the standard workload format, for scheduler simulators."""
+    ws = storage.job_workspace(spark, "workload_replay_export", root)
+    exported = _write(joined.workload_jobs(t.job_events(spark, root), t.task_events(spark, root)), f"{ws}/jobs")
+    joined.workload_lines(exported).write.text(storage.next_version_path(spark, f"{ws}/lines"))
+    return exported
+
+
 def hourly_usage_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Writes the hourly CPU totals as published on time, and restated totals for the hours
     with late samples."""
@@ -626,6 +647,10 @@ def load_change_points(spark: SparkSession, root: str) -> DataFrame:
     return change_points.load_change_points(t.task_usage(spark, root))
 
 
+def platform_retirement_check(spark: SparkSession, root: str) -> DataFrame:
+    return retirement.platform_retirement_check(t.machine_events(spark, root), t.task_events(spark, root))
+
+
 def machine_frontier(spark: SparkSession, root: str) -> DataFrame:
     return frontier.machine_frontier(t.machine_events(spark, root), t.task_usage(spark, root))
 
