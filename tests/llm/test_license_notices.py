@@ -25,8 +25,8 @@ def test_each_template_is_found_in_made_up_text(make_docs):
     noise = lambda n: " ".join("".join(rng.choice("aeinrst") for _ in range(5)) for _ in range(n))
     cases = templates()
     rows = [(i, f"{noise(rng.randrange(300))}\n{t.upper() if i % 2 else t}.\n{noise(20)}") for i, (_, t) in enumerate(cases)]
-    got = {r.doc_id: (r.license, r.notices, r.containment) for r in license_notices(make_docs(rows)).collect()}
-    assert got == {i: (name, 1, 1.0) for i, (name, _) in enumerate(cases)}
+    got = sorted((r.doc_id, r.license, r.notices, r.containment) for r in license_notices(make_docs(rows)).collect())
+    assert got == sorted((i, license, 1, 1.0) for i, (names, _) in enumerate(cases) for license in names.split(" AND "))
 
 
 def test_changed_notices_follow_containment(make_docs):
@@ -60,6 +60,11 @@ def test_headers_texts_and_identifiers(make_docs):
         (header.format("program", "") + later.format("2"), ["GPL-2.0"]),
         (header.format("program", "Affero"), ["AGPL"]),
         ("Available under the MIT License", ["MIT"]),
+        ("Licensed under MIT", ["MIT"]),
+        ("Released under the GNU GPL v3", ["GPL-3.0"]),
+        ("Dual licensed under the MIT and GPL licenses", ["GPL", "MIT"]),
+        ("This code is available under the BSD license.", ["BSD"]),
+        ("The team worked under MIT professors and the BSD group", None),
         ("// SPDX-License-Identifier: MIT", ["MIT"]),
         ("# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR Zlib) and more", ["GPL-2.0", "Zlib"]),
         ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
@@ -69,4 +74,4 @@ def test_headers_texts_and_identifiers(make_docs):
     got = {}
     for r in license_notices(make_docs([(i, t) for i, (t, _) in enumerate(cases)])).collect():
         got.setdefault(r.doc_id, []).append(r.license)
-    assert got == {i: names for i, (_, names) in enumerate(cases)}
+    assert got == {i: names for i, (_, names) in enumerate(cases) if names}

@@ -5,7 +5,8 @@ seven eighths. MinHash values, each a band of its own, propose windows: a window
 60% of its shingles with a template is missed once in 60,000 times, and one that holds a whole
 template shares at least 88%. A proposed window counts if it really contains four fifths of the
 template's shingles. Templates are short notices, the headers of source files and whole licence
-texts. SPDX lines are read as such, whatever licence they name.
+texts. Citations of three or four words, such as "licensed under MIT", are searched by shingles of
+three words. SPDX lines are read as such, whatever licence they name.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import permutations
 from importlib import resources
 
 import numpy as np
@@ -46,16 +48,17 @@ NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
+    "BSD": ["the BSD License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2", "the GNU GPLv2", "the GPL v2", "the GPLv2 License"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3", "the GNU GPLv3", "the GPL v3", "the GPLv3 License"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "EPL-2.0": ["the Eclipse Public License 2.0"],
-    "GPL": ["the GNU General Public License"],
+    "GPL": ["the GNU General Public License", "the GNU GPL", "the GPL License"],
     "LGPL": ["the GNU Lesser General Public License"],
     "AGPL": ["the GNU Affero General Public License"],
     **{
@@ -64,6 +67,10 @@ NAMES = {
         for v, area in (("3.0", "Unported"), ("4.0", "International"))
     },
 }
+# Short names, for brief citations and for notices that offer two licences at once.
+SHORT_NAMES = {"MIT": "MIT", "BSD": "BSD", "Apache": "Apache-2.0", "GPL": "GPL", "LGPL": "LGPL", "MPL": "MPL-2.0", "GPLv2": "GPL-2.0", "GPLv3": "GPL-3.0"}
+BRIEF_LEADS = ("Licensed under", "Released under", "Distributed under")
+BRIEF_SHINGLE = 3
 # Opening words of licence texts and of the notices that go into source files.
 OPENINGS = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -99,7 +106,7 @@ def license_texts() -> dict[str, str]:
 
 
 def templates() -> list[tuple[str, str]]:
-    """(licence, text) of every notice that is searched for."""
+    """(licence, text) of every notice that is searched for; two licences are joined by AND."""
     short = [(k, f"{lead} {n}") for k, names in NAMES.items() for n in names for lead in LEADS]
     headers = [
         (f"{k}-{v if '.' in v else v + '.0'}", f"{OPENINGS[k]}, either version {v} of the License, or (at your option) any later version")
@@ -107,7 +114,14 @@ def templates() -> list[tuple[str, str]]:
         for v in versions
     ]
     terms = [(f"CC-{k}-4.0", CREATIVE_COMMONS_TERMS.format(name)) for k, name in CREATIVE_COMMONS.items()]
-    return short + list(OPENINGS.items()) + headers + terms + list(license_texts().items())
+    brief = [(k, f"{lead} {the}{n}") for n, k in SHORT_NAMES.items() for lead in BRIEF_LEADS for the in ("", "the ")]
+    dual = [
+        (f"{SHORT_NAMES[a]} AND {SHORT_NAMES[b]}", f"licensed under the {a} {word} {b} {kind}")
+        for a, b in permutations(SHORT_NAMES, 2)
+        for word in ("and", "or")
+        for kind in ("license", "licenses")
+    ]
+    return short + brief + dual + list(OPENINGS.items()) + headers + terms + list(license_texts().items())
 
 
 def spdx_names(text: str) -> list[tuple[str, int]]:
@@ -127,11 +141,11 @@ def _plain(text: str | None) -> bytes:
 
 
 class Templates:
-    """Shingles and MinHash values of all templates, and the shingles that can set a value."""
+    """Shingles of ``width`` words and MinHash values of templates, and the shingles that can set a value."""
 
-    def __init__(self, texts: list[tuple[str, str]]) -> None:
-        self.names = [name for name, _ in texts]
-        hashes = [shingle_hashes([_plain(t)])[0] for _, t in texts]
+    def __init__(self, texts: list[tuple[str, str]], width: int) -> None:
+        self.names, self.width = [name for name, _ in texts], width
+        hashes = [shingle_hashes([_plain(t)], width)[0] for _, t in texts]
         self.sizes = [len(h) for h in hashes]
         self.shingles, self.places = zip(*(np.unique(h, return_index=True) for h in hashes))
         self.values = np.array([[(s * f).min() for f in FACTORS] for s in self.shingles])
@@ -174,22 +188,33 @@ class Templates:
                 found.append((t, max(0, int(begins[len(begins) // 2])), float(share)))
         return found
 
-    def notices(self, hashes: np.ndarray) -> list[tuple[str, float, int]]:
-        """(licence, containment, first word) of the notices in one text, best matches first;
-        where templates overlap, the one that shares most shingles stays, then the one contained best."""
-        taken, result = [], []
-        order = sorted(self.search(hashes), key=lambda m: (-round(m[2] * len(self.shingles[m[0]])), -m[2], m[1], self.names[m[0]]))
-        for t, start, share in order:
-            end = start + self.sizes[t] + SHINGLE - 1
-            if all(end <= a or b <= start for a, b in taken):
-                taken.append((start, end))
-                result.append((self.names[t], share, start))
-        return result
-
 
 @lru_cache(maxsize=1)
-def known() -> Templates:
-    return Templates(templates())
+def known() -> list[Templates]:
+    """The templates to search for, brief ones apart."""
+    texts = templates()
+    brief = [len(_plain(t).split()) < SHINGLE for _, t in texts]
+    return [
+        Templates([t for t, b in zip(texts, brief) if not b], SHINGLE),
+        Templates([t for t, b in zip(texts, brief) if b], BRIEF_SHINGLE),
+    ]
+
+
+def notices(text: bytes) -> list[tuple[str, float, int]]:
+    """(licence, containment, first word) of the notices in one text, best matches first;
+    where templates overlap, the one that shares most words stays, then the one contained best."""
+    found = []
+    for group in known():
+        hashes, _ = shingle_hashes([text], group.width)
+        for t, start, share in group.search(hashes) if len(hashes) else []:
+            words = round(share * len(group.shingles[t])) + group.width - 1
+            found.append((-words, -share, start, group.names[t], start + group.sizes[t] + group.width - 1))
+    taken, result = [], []
+    for _, share, start, name, end in sorted(found):
+        if all(end <= a or b <= start for a, b in taken):
+            taken.append((start, end))
+            result += [(n, -share, start) for n in name.split(" AND ")]
+    return result
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,9 +222,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py()
-            hashes, _ = shingle_hashes([_plain(text)])
-            found = known().notices(hashes) if len(hashes) else []
-            found += [(name, 1.0, start) for name, start in spdx_names(text)]
+            found = notices(_plain(text)) + [(name, 1.0, start) for name, start in spdx_names(text)]
             best = {}
             for name, share, start in found:
                 count, top, first = best.get(name, (0, 0.0, start))
