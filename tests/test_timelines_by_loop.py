@@ -88,6 +88,25 @@ def test_attempts_match_a_plain_loop(spark, data_dir, dataset):
     assert sorted(got, key=str) == sorted(_attempts(root), key=str)
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_task_lifecycles_match_a_plain_loop(spark, data_dir, dataset):
+    root = data_dir / dataset
+    rows = {tuple(sorted(r.items())): r for r in pq.read_table(f"{root}/task_events.parquet").to_pylist()}.values()
+    by_task = {}
+    for r in rows:
+        by_task.setdefault((r["job_id"], r["task_index"]), []).append(r)
+    want = []
+    for task, events in by_task.items():
+        counts = [sum(r["event_type"] == e for r in events) for e in (0, 1, 2, 3, 5)]
+        machines = len({r["machine_id"] for r in events} - {None})
+        submitted = min((r["time_us"] for r in events if r["event_type"] == 0), default=None)
+        end = max(((r["time_us"], r["event_type"]) for r in events if 2 <= r["event_type"] <= 6), default=(None, None))
+        klass = min((r["scheduling_class"] for r in events if r["scheduling_class"] is not None), default=None)
+        want.append((*task, *counts, machines, submitted, *end, klass))
+    got = [tuple(r) for r in jobs.task_lifecycle(spark, str(root)).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def _delays(root):
     import numpy as np
 
