@@ -4,12 +4,14 @@ independent check of the windowed plans."""
 from __future__ import annotations
 
 import math
+import random
 
 import pyarrow.parquet as pq
 import pytest
 
 from helpers import rows_equal
 from tracelens import jobs
+from tracelens.schemas import TASK_EVENTS
 
 END = 2**63 - 1
 
@@ -88,6 +90,25 @@ def test_attempts_match_a_plain_loop(spark, data_dir, dataset):
     assert sorted(got, key=str) == sorted(_attempts(root), key=str)
 
 
+def test_machines_shared_against_the_rules_match_all_pairs(spark, tmp_path):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(1500):
+        job, machine = rng.randrange(12), rng.choice([None, 1, 2, 3])
+        apart = int(job % 3 > 0 and rng.random() < 0.3)
+        rows.append((rng.randrange(400), None, job, rng.randrange(6), machine, rng.choice([1, 1, 2, 4]), None, 0, 0, 0.1, 0.1, 0.1, apart))
+    spark.createDataFrame(rows, TASK_EVENTS).coalesce(1).write.parquet(f"{tmp_path}/task_events.parquet")
+    restricted = {r[2] for r in rows if r[-1] == 1}
+    attempts = [(j, t, m, s, END if e is None else e) for j, t, _, m, s, e, _ in _attempts(tmp_path) if m is not None and j in restricted]
+    tasks = {}
+    for a in attempts:
+        for b in attempts:
+            if a[0] == b[0] and a[2] == b[2] and a[1] != b[1] and max(a[3], b[3]) < min(a[4], b[4]):
+                tasks.setdefault((a[0], a[2]), set()).add(a[1])
+    got = {(r.job_id, r.machine_id): r.tasks for r in jobs.different_machines_violations(spark, str(tmp_path)).collect()}
+    assert tasks and got == {k: len(v) for k, v in tasks.items()}
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_task_lifecycles_match_a_plain_loop(spark, data_dir, dataset):
     root = data_dir / dataset
