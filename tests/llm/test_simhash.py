@@ -11,6 +11,7 @@ import xxhash
 
 from tracelens.llm import simhash
 from tracelens.llm.simhash import covering_masks, fingerprint, simhash_components
+from tracelens.llm.storage import stored
 
 
 def plain_fingerprint(text):
@@ -89,6 +90,12 @@ def test_dense_fingerprints_match_all_pairs(spark, monkeypatch):
     assert groups(label.get) == groups(by_bits.get)
 
 
+def test_buckets_are_never_broadcast(spark):
+    # There are 15 times as many rows in buckets as fingerprints in the file, which Spark does not expect.
+    frame = stored(spark.createDataFrame([(b,) for b in range(50)], "bits bigint"), "fingerprints")
+    assert "Broadcast" not in simhash.fingerprint_links(frame)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_tables(make_docs):
     assert simhash_components(make_docs([])).count() == 0
     docs = make_docs([(7, "a b c d"), (7, "a b c d"), (None, "A b  c d"), (None, "alone here now")])

@@ -240,7 +240,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     compared = texts.where("text_id is not null and sketch is not null")
     keys = compared.select("text_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    meetings = _in_blocks(keys.join(shared, "bucket"), "bucket", F.ceil(F.col("n") / BLOCK_TEXTS)).select("text_id", "task")
+    meetings = _in_blocks(keys.join(shared.hint("merge"), "bucket"), "bucket", F.ceil(F.col("n") / BLOCK_TEXTS)).select("text_id", "task")
     likely = (
         meetings.join(compared.select("text_id", "sketch"), "text_id")
         .repartition("task")

@@ -103,7 +103,8 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     masks = covering_masks(list(range(BITS)))
     dealt = fingerprints.select("bits", F.posexplode(_under(masks)).alias("mask", "bucket"))
     sizes = dealt.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    met = dealt.join(sizes, "bucket")
+    # Spark expects exploded rows to be no more than the fingerprints and would broadcast them.
+    met = dealt.join(sizes.hint("merge"), "bucket")
     free = [[p for p in range(BITS) if not m >> p & 1] for m in masks]
     finer = F.array(*[_under([m | more for more in covering_masks(f)]) for m, f in zip(masks, free)])
     small = met.where(F.col("n") <= BUCKET).select("bucket", "bits")
@@ -131,9 +132,9 @@ def simhash_components(docs: DataFrame) -> DataFrame:
     rows = stored(rows.mapInArrow(_fingerprints, "doc_id bigint, bits bigint"), "fingerprints")
     nodes = stored(rows.groupBy("bits").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(nodes), "a", "b").withColumnRenamed("node", "bits")
-    grouped = nodes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    grouped = nodes.join(groups.hint("merge"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     lowest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    lookup = stored(grouped.join(lowest, "component").select("bits", "component_id", "copies"), "components")
+    lookup = stored(grouped.join(lowest.hint("merge"), "component").select("bits", "component_id", "copies"), "components")
     return join_lookup(rows, lookup, "bits", "copies").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )

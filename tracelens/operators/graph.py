@@ -3,7 +3,9 @@
 Each step rewires edges towards the smallest node known so far, which needs few rounds even
 where a component is one long chain, so there is no limit on rounds. A step is an
 aggregation (combined map-side, so a node with very many neighbours costs one row per input
-partition) and a join, which adaptive execution splits when one node's edges are many.
+partition) and a join, which adaptive execution splits when one node's edges are many. The
+join is always a merge join: Spark can't foresee how many edges there are, and a broadcast of
+them would have to fit into the driver's memory.
 """
 
 from __future__ import annotations
@@ -40,10 +42,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         # Large star: a node's larger neighbours move to the smallest node around it.
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where(F.col("v") > F.col("u")).join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where(F.col("v") > F.col("u")).join(lowest.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         # Small star: a node and its smaller neighbours move to the smallest of them.
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        moved = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
+        moved = large.join(lowest.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
         current = moved.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
         before, now = now, _fingerprint(current)
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
