@@ -166,3 +166,12 @@ def test_overdue_tasks_are_reported_by_the_clock_and_withdrawn_by_late_events(sp
     # Each report was made once: one of task 0 and of task 3, each withdrawn once, and one of task 2.
     log = spark.read.parquet(f"{scratch}/ws/reports").groupBy("task_index", "overdue").count().collect()
     assert {tuple(r) for r in log} == {(0, True, 1), (0, False, 1), (2, True, 1), (3, True, 1), (3, False, 1)}
+
+
+def test_submissions_are_settled_for_all_tasks_at_once(spark):
+    event = lambda t, task, kind: (t, None, 1, task, None, kind, None, None, 1, None, None, None, None)
+    rows = [event(5, 0, 0), event(5, 0, 1), event(9, 0, 0), event(12, 0, 3), event(12, 0, 1), event(20, 1, 0), event(20, 1, 2), event(30, 2, 8)]
+    found = overdue.submissions(overdue.task_histories(spark.createDataFrame(rows + rows, TASK_EVENTS)))
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    want = {(1, 0, 5, 5, True, 12), (1, 0, 9, 12, True, 12), (1, 1, 20, None, None, 20), (1, 2, None, None, None, 30)}
+    assert {tuple(r) for r in found.collect()} == want and found.count() == 4

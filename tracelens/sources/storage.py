@@ -84,7 +84,7 @@ def output_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of job folders changes, so that tables written in an older
 # layout are never read as if they had the current one.
-LAYOUT = "layout-4"
+LAYOUT = "layout-5"
 
 
 def job_workspace(spark: SparkSession, job: str, source_root: str) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +27,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
 
 
-def batch_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch once under ``<path>/batch=<id>``.
+def batch_writer(path: str, result: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """A ``foreachBatch`` function writing each micro-batch's ``result`` once under ``<path>/batch=<id>``.
 
     A replayed batch that already has a committed attempt is skipped: Spark replays a
     batch with the same input, so the committed attempt already holds its result.
@@ -36,14 +36,14 @@ def batch_writer(path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if committed_attempt(batch.sparkSession, path, batch_id) is None:
-            batch.write.mode("errorifexists").parquet(new_attempt_path(path, batch_id))
+            result(batch).write.mode("errorifexists").parquet(new_attempt_path(path, batch_id))
 
     return write
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started within keep their state in RocksDB, which steps with timers need."""
+    """Queries started within keep their state in RocksDB, so that it need not fit into memory."""
     name = "spark.sql.streaming.stateStore.providerClass"
     earlier = spark.conf.get(name, None)
     spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

@@ -1,98 +1,77 @@
-"""Submitted tasks that are not scheduled in time, reported while task events arrive."""
+"""Submitted tasks that are not scheduled in time, reported while task events arrive.
 
-from __future__ import annotations
+Spark's state holds the distinct events of every task. Each batch writes the submissions of the
+tasks that it brought events of, and then the reports that these events or the advanced clock
+change. The clock is the largest event time so far.
+"""
 
-from collections.abc import Iterable, Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tracelens.functions.columns import traced_time
 from tracelens.schemas import SCHEDULE, SUBMIT, TASK_KEY, TERMINAL_EVENTS
-from tracelens.streaming.common import latest_per_key, run_until_caught_up, state_on_disk, stream_table
-from tracelens.streaming.jobs import start_updates
+from tracelens.sources.storage import read_batches
+from tracelens.streaming.common import batch_writer, latest_per_key, run_until_caught_up, state_on_disk, stream_table
 
 PATIENCE_US = 300_000_000
-NEVER = -1  # stands for null in state, which can't hold it next to long integers
+SUBMISSION = [*TASK_KEY, "submit_us"]
 REPORT = "job_id bigint, task_index int, submit_us bigint, scheduled_us bigint, overdue boolean"
 
 
-def overdue_submissions(events: Iterable[tuple[int, int]], now_us: int, patience_us: int = PATIENCE_US) -> dict[int, int | None]:
-    """Submissions of one task that were not settled in time, with the time of the SCHEDULE that settled them late.
+def task_histories(task_events: DataFrame) -> DataFrame:
+    """Each task's distinct events that submit or settle it, and the time of its last event of any type."""
+    kept = F.col("event_type").isin(SUBMIT, SCHEDULE, *TERMINAL_EVENTS)
+    return task_events.where(traced_time("time_us")).groupBy(*TASK_KEY).agg(
+        F.collect_set(F.when(kept, F.struct("time_us", "event_type"))).alias("events"), F.max("time_us").alias("last_us")
+    )
 
-    ``events`` are (time, type). A submission is settled by the first SCHEDULE at or after it or
-    terminal event after it; at equal times the SCHEDULE counts.
-    """
-    found: dict[int, int | None] = {}
-    later = None  # (time, is SCHEDULE) of the first settling event after the current time
-    by_time: dict[int, set[int]] = {}
-    for time, kind in events:
-        by_time.setdefault(time, set()).add(kind)
-    for time in sorted(by_time, reverse=True):
-        kinds = by_time[time]
-        scheduled = SCHEDULE in kinds
-        settled = (time, True) if scheduled else later
-        if SUBMIT in kinds and now_us > time + patience_us and (settled is None or settled[0] > time + patience_us):
-            found[time] = settled[0] if settled and settled[1] else None
-        if scheduled or kinds & set(TERMINAL_EVENTS):
-            later = (time, scheduled)
-    return found
-
-
-class OverdueTasks(StatefulProcessor):
-    """Keeps each task's events and what has been reported of it, with a timer for each submission."""
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.events = handle.getListState("events", "time_us bigint, event_type int")
-        self.reported = handle.getListState("reported", "submit_us bigint, scheduled_us bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        known = set(self.events.get())
-        new = {(int(t), int(e)) for part in rows for t, e in zip(part["time_us"], part["event_type"])} - known
-        if not new:
-            return
-        self.events.appendList(list(new))
-        now = timerValues.getCurrentWatermarkInMs()
-        for time, kind in new:
-            if kind == SUBMIT and time + PATIENCE_US >= now:
-                self.handle.registerTimer(time + PATIENCE_US + 1)
-        yield self._changes(key, known | new, now)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield self._changes(key, self.events.get(), timerValues.getCurrentWatermarkInMs())
-
-    def close(self) -> None:
-        pass
-
-    def _changes(self, key, events: Iterable[tuple[int, int]], now: int) -> pd.DataFrame:
-        before = {s: None if at == NEVER else at for s, at in self.reported.get()}
-        found = overdue_submissions(events, now)
-        rows = [(*key, s, at, True) for s, at in found.items() if s not in before or before[s] != at]
-        rows += [(*key, s, None, False) for s in before if s not in found]
-        if rows:
-            state = [(s, NEVER if at is None else at) for s, at in found.items()]
-            self.reported.put(state) if state else self.reported.clear()
-        out = pd.DataFrame(rows, columns=["job_id", "task_index", "submit_us", "scheduled_us", "overdue"])
-        return out.astype({"scheduled_us": "Int64"})
-
-
-def overdue_updates(task_events: DataFrame) -> DataFrame:
-    """New, changed and withdrawn reports (``overdue`` false) of submissions without a timely SCHEDULE.
-
-    The largest event time so far is the clock that timers go by. It is kept as a watermark,
-    with a millisecond for each microsecond, since watermarks have no finer unit. Its column is dropped before
-    the stateful step, so that no row counts as too late.
+
+def submissions(histories: DataFrame) -> DataFrame:
+    """Every submission with the time of the event that settled it and whether that was a SCHEDULE.
+
+    A submission is settled by the first SCHEDULE at or after it or terminal event after it; at
+    equal times the SCHEDULE counts. A task without submissions has a row without ``submit_us``,
+    since its last event moves the clock too.
     """
-    clocked = (
-        task_events.where(traced_time("time_us", allow_zero=True))
-        .withColumn("clock", F.timestamp_millis("time_us"))
-        .withWatermark("clock", "0 seconds")
-        .select(*TASK_KEY, F.when(F.col("time_us") > 0, F.col("event_type")).otherwise(-1).alias("event_type"), "time_us")
+    among = lambda *kinds: F.coalesce(F.max(F.col("event_type").isin(*kinds)), F.lit(False))
+    times = histories.select(*TASK_KEY, "last_us", F.inline_outer("events")).groupBy(*TASK_KEY, "last_us", "time_us").agg(
+        among(SUBMIT).alias("submitted"), among(SCHEDULE).alias("scheduled"), among(*TERMINAL_EVENTS).alias("ended")
+    )
+    backwards = Window.partitionBy(*TASK_KEY).orderBy(F.desc("time_us"))
+    settling = F.when(F.col("scheduled") | F.col("ended"), F.struct("time_us", "scheduled"))
+    later = F.last(settling, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    return times.select(
+        *TASK_KEY,
+        F.when(F.col("submitted"), F.col("time_us")).alias("submit_us"),
+        F.when(F.col("scheduled"), settling).otherwise(later).alias("settled"),
+        "last_us",
+        (F.row_number().over(backwards) == 1).alias("last"),
+        F.max("submitted").over(Window.partitionBy(*TASK_KEY)).alias("any"),
+    ).where("submit_us is not null or last and not any").select(*SUBMISSION, "settled.time_us", "settled.scheduled", "last_us")
+
+
+def changed_reports(spark: SparkSession, workspace: str, batch_id: int) -> DataFrame:
+    """New, changed and withdrawn reports (``overdue`` false) after batch ``batch_id``."""
+    log = read_batches(spark, f"{workspace}/submissions")
+    arrived = F.col("batch") == batch_id
+    now, before = log.agg(F.max("last_us"), F.max(F.when(~arrived, F.col("last_us")))).first()
+    deadline = F.col("submit_us") + PATIENCE_US
+    # Of tasks without new events, only submissions whose deadline had not passed before can change.
+    known = log.where(F.col("submit_us").isNotNull() & (arrived | (F.col("submit_us") >= (before or 0) - PATIENCE_US)))
+    newest = known.groupBy(*SUBMISSION).agg(F.max_by(F.struct("time_us", "scheduled"), "batch").alias("settled"))
+    late = F.col("settled.time_us").isNull() | (F.col("settled.time_us") > deadline)
+    found = newest.withColumn("overdue", late & (deadline < F.lit(now or 0))).select(
+        *SUBMISSION, F.when(F.col("overdue") & F.col("settled.scheduled"), F.col("settled.time_us")).alias("scheduled_us"), "overdue"
     )
-    return clocked.groupBy(*TASK_KEY).transformWithStateInPandas(OverdueTasks(), REPORT, "Update", "EventTime")
+    reported = latest_per_key(spark, f"{workspace}/reports", SUBMISSION, ["scheduled_us", "overdue"])
+    if reported is None:
+        return found.where("overdue")
+    earlier = reported.where("overdue").select(*SUBMISSION, F.struct("scheduled_us").alias("earlier"))
+    same = F.col("earlier").isNotNull() & F.col("scheduled_us").eqNullSafe(F.col("earlier.scheduled_us"))
+    changed = F.when(F.col("overdue"), ~same).otherwise(F.col("earlier").isNotNull())
+    return found.join(earlier, SUBMISSION, "left").where(changed).drop("earlier")
 
 
 def run_overdue_tasks(
@@ -104,11 +83,24 @@ def run_overdue_tasks(
     comes; a late event that settles the submission in time withdraws it. Columns: job_id,
     task_index, submit_us, scheduled_us (null if another event settled it, or none).
     """
-    source = stream_table(spark, root, "task_events", max_files_per_trigger)
+    write_submissions, write_reports = batch_writer(f"{workspace}/submissions", submissions), batch_writer(f"{workspace}/reports")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_submissions(batch, batch_id)
+        write_reports(changed_reports(batch.sparkSession, workspace, batch_id), batch_id)
+
+    histories = task_histories(stream_table(spark, root, "task_events", max_files_per_trigger))
     with state_on_disk(spark):
-        query = start_updates(overdue_updates(source), "update", f"{workspace}/reports", f"{workspace}/checkpoint", "overdue_tasks")
+        query = (
+            histories.writeStream.queryName("overdue_tasks")
+            .outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", f"{workspace}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     run_until_caught_up(query)
-    reports = latest_per_key(spark, f"{workspace}/reports", [*TASK_KEY, "submit_us"], ["scheduled_us", "overdue"])
+    reports = latest_per_key(spark, f"{workspace}/reports", SUBMISSION, ["scheduled_us", "overdue"])
     if reports is None:
         return spark.createDataFrame([], REPORT).drop("overdue")
     return reports.where("overdue").drop("overdue")
