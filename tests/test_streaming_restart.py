@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows_equal
 from tracelens.plans import load
-from tracelens.schemas import JOB_EVENTS, TASK_EVENTS
+from tracelens.schemas import JOB_EVENTS, TASK_EVENTS, TASK_USAGE
 from tracelens.sources import tables as t
 from tracelens.streaming import consumption, overdue, sessions
 from tracelens.streaming import jobs as streams
@@ -175,3 +175,15 @@ def test_submissions_are_settled_for_all_tasks_at_once(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
     want = {(1, 0, 5, 5, True, 12), (1, 0, 9, 12, True, 12), (1, 1, 20, None, None, 20), (1, 2, None, None, None, 30)}
     assert {tuple(r) for r in found.collect()} == want and found.count() == 4
+
+
+def test_samples_find_their_attempts_for_all_tasks_at_once(spark):
+    event = lambda t, task, kind, machine: (t, None, 1, task, machine, kind, None, None, 1, None, None, None, None)
+    sample = lambda start, end, task, machine: (start, end, 1, task, machine, 1e6, *[None] * 14)
+    events = [event(10, 0, 1, 7), event(20, 0, 1, 7), event(30, 0, 4, 7), event(10, 1, 1, None)]
+    samples = [sample(10, 12, 0, 7), sample(20, 30, 0, 7), sample(25, 31, 0, 7), sample(20, 21, 0, 8), sample(5, 9, 0, 7), sample(10, 12, 1, 7)]
+    both = spark.createDataFrame(events * 2, TASK_EVENTS), spark.createDataFrame(samples * 2, TASK_USAGE)
+    found = consumption.attempt_totals(consumption.task_histories(*both))
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    # The sample that outlasts the second attempt belongs to the first, which has no end.
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 0, 1, 2, 8.0, 31), (1, 0, 2, 1, 10.0, 30), (1, 1, 1, 0, 0.0, None)]

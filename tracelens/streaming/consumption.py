@@ -1,112 +1,77 @@
-"""What each task attempt consumed, kept up to date while task events and usage samples arrive."""
+"""What each task attempt consumed, kept up to date while task events and usage samples arrive.
 
-from __future__ import annotations
+Spark's state holds the distinct events and samples of every task. The attempts of the tasks
+that a batch brought rows of are worked out anew.
+"""
 
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tracelens.functions.columns import seconds
 from tracelens.schemas import END_OF_TRACE_US, SCHEDULE, TASK_KEY, TERMINAL_EVENTS
-from tracelens.streaming.common import latest_per_key, run_until_caught_up, state_on_disk, stream_table
-from tracelens.streaming.jobs import start_updates
+from tracelens.streaming.common import batch_writer, latest_per_key, run_until_caught_up, state_on_disk, stream_table
 
 # ``attempt`` names the folders of a sink, so totals call it ``number``.
 TOTALS = "job_id bigint, task_index int, number int, samples bigint, cpu_seconds double, last_end_us bigint"
-# State can't hold nulls next to long integers: this stands for no machine, and comes first like null.
-NO_MACHINE = -(2**63)
-# A row's digest tells apart rows that differ only in columns not kept.
-EVENT = "time_us bigint, event_type int, machine_id bigint, a bigint, b bigint"
-SAMPLE = "start_us bigint, end_us bigint, machine_id bigint, cpu_seconds double, a bigint, b bigint"
-
-
-def attempts(events: Iterable[tuple]) -> list[list]:
-    """Attempts [machine, start, end] of one task in order, from its distinct events."""
-    found: list[list] = []
-    for time, kind, machine, *_ in sorted(events):
-        if kind == SCHEDULE:
-            found.append([machine, time, None])
-        elif kind in TERMINAL_EVENTS and found and found[-1][2] is None:
-            found[-1][2] = time
-    return found
-
-
-def consumed(events: Iterable[tuple], samples: Iterable[tuple]) -> list[tuple[int, int, float, int | None]]:
-    """For each attempt of a task: its number, samples, CPU-seconds and the last sample's end.
-
-    A sample belongs to the latest attempt on its machine that covers it. An attempt that has
-    ended did so before the next one began, so that is the latest one begun, or else one without an end.
-    """
-    runs = attempts(events)
-    begun, open_ended = defaultdict(list), defaultdict(list)
-    for i, (machine, start, end) in enumerate(runs):
-        begun[machine].append((start, i))
-        if end is None:
-            open_ended[machine].append((start, i))
-    counts, cpu, last = [0] * len(runs), [0.0] * len(runs), [None] * len(runs)
-    for start, end, machine, used, *_ in sorted(samples):
-        for choice in (begun[machine], open_ended[machine]):
-            at = bisect_right(choice, (start, len(runs))) - 1
-            i = choice[at][1] if at >= 0 else None
-            if i is not None and (runs[i][2] is None or runs[i][2] >= end):
-                counts[i] += 1
-                cpu[i] += used
-                last[i] = max(end, last[i] or 0)
-                break
-    return list(zip(range(1, len(runs) + 1), counts, cpu, last))
-
-
-class Consumption(StatefulProcessor):
-    """Keeps each task's distinct events and samples, and works its attempts out anew when any arrive."""
-
-    def init(self, handle) -> None:
-        self.events = handle.getListState("events", EVENT)
-        self.samples = handle.getListState("samples", SAMPLE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        events, samples = set(self.events.get()), set(self.samples.get())
-        arrived = [row for part in rows for row in part[["event", "sample"]].itertuples(index=False)]
-        new_events = {tuple(r.event.values()) for r in arrived if r.event is not None} - events
-        new_samples = {tuple(r.sample.values()) for r in arrived if r.sample is not None} - samples
-        if new_events:
-            self.events.appendList(list(new_events))
-        if new_samples:
-            self.samples.appendList(list(new_samples))
-        totals = consumed(events | new_events, samples | new_samples) if new_events or new_samples else []
-        out = pd.DataFrame([(*key, *t) for t in totals], columns=[c.split()[0] for c in TOTALS.split(", ")])
-        yield out.astype({"last_end_us": "Int64"})
-
-    def close(self) -> None:
-        pass
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:
+    """A row's digest tells apart rows that differ only in columns not kept."""
     return rows.withColumns({"a": F.xxhash64(*rows.columns), "b": F.xxhash64(F.lit(1), *rows.columns)})
 
 
-def consumption_updates(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
-    """Totals of all attempts of every task that got a new event or sample."""
-    events = (
-        _with_digest(task_events)
-        .where(F.col("event_type").isin(SCHEDULE, *TERMINAL_EVENTS))
-        .withColumn("machine_id", F.coalesce("machine_id", F.lit(NO_MACHINE)))
-    )
+def task_histories(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """Each task's distinct events that begin or end attempts, and its distinct samples, which have no event_type."""
+    events = _with_digest(task_events).where(F.col("event_type").isin(SCHEDULE, *TERMINAL_EVENTS))
     inside = (F.col("start_us") >= 0) & (F.col("end_us") > F.col("start_us")) & (F.col("end_us") < F.lit(END_OF_TRACE_US))
     samples = (
         _with_digest(task_usage)
         .where(inside & F.col("cpu_rate").isNotNull() & F.col("machine_id").isNotNull())
         .withColumn("cpu_seconds", F.col("cpu_rate") * seconds(F.col("end_us") - F.col("start_us")))
+        .withColumnRenamed("start_us", "time_us")
+    )
+    shared = [*TASK_KEY, "time_us", "machine_id", "a", "b"]
+    both = events.select(*shared, "event_type").unionByName(
+        samples.select(*shared, "end_us", "cpu_seconds"), allowMissingColumns=True
+    )
+    row = F.struct("event_type", "time_us", "machine_id", "end_us", "cpu_seconds", "a", "b")
+    return both.groupBy(*TASK_KEY).agg(F.collect_set(row).alias("rows"))
+
+
+def attempt_totals(histories: DataFrame) -> DataFrame:
+    """For each attempt of every task: its number, samples, CPU-seconds and the last sample's end.
+
+    A sample belongs to the latest attempt on its machine that covers it. An attempt that has
+    ended did so before the next one began, so that is the latest one begun, or else one without an end.
+    """
+    sample, begins = F.col("event_type").isNull(), F.col("event_type") == SCHEDULE
+    # Events come first, so the row after a SCHEDULE tells whether and when its attempt ended.
+    in_order = Window.partitionBy(*TASK_KEY).orderBy(sample, "time_us", "event_type", "machine_id", "a", "b")
+    following = F.lead(F.when(F.col("event_type").isin(*TERMINAL_EVENTS), F.col("time_us"))).over(in_order)
+    begun = F.count_if(begins).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = (
+        histories.select(*TASK_KEY, F.inline("rows"))
+        .withColumns({"number": begun.cast("int"), "ended_us": following})
+        .where(sample | begins)
     )
-    names = lambda schema: [c.split()[0] for c in schema.split(", ")]
-    both = events.select(*TASK_KEY, F.struct(*names(EVENT)).alias("event")).unionByName(
-        samples.select(*TASK_KEY, F.struct(*names(SAMPLE)).alias("sample")), allowMissingColumns=True
+    on_machine = Window.partitionBy(*TASK_KEY, "machine_id").orderBy("time_us", sample, "number")
+    so_far = on_machine.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last(F.when(begins, F.struct("number", "ended_us")), ignorenulls=True).over(so_far)
+    unended = F.last(F.when(begins & F.col("ended_us").isNull(), F.col("number")), ignorenulls=True).over(so_far)
+    placed = runs.select(*TASK_KEY, "event_type", "end_us", "cpu_seconds", latest.alias("latest"), unended.alias("unended"))
+    outlasts = F.col("latest.ended_us") < F.col("end_us")
+    return (
+        placed.withColumn("number", F.when(outlasts, F.col("unended")).otherwise(F.col("latest.number")))
+        .where("number is not null")
+        .groupBy(*TASK_KEY, "number")
+        .agg(
+            F.count_if(sample).alias("samples"),
+            F.coalesce(F.sum("cpu_seconds"), F.lit(0.0)).alias("cpu_seconds"),
+            F.max("end_us").alias("last_end_us"),
+        )
     )
-    return both.groupBy(*TASK_KEY).transformWithStateInPandas(Consumption(), TOTALS, "Update", "None")
 
 
 def run_usage_by_attempt(
@@ -121,8 +86,14 @@ def run_usage_by_attempt(
     events = stream_table(spark, root, "task_events", max_files_per_trigger)
     usage = stream_table(spark, root, "task_usage", max_files_per_trigger)
     with state_on_disk(spark):
-        query = start_updates(
-            consumption_updates(events, usage), "update", f"{workspace}/totals", f"{workspace}/checkpoint", "usage_by_attempt"
+        query = (
+            task_histories(events, usage)
+            .writeStream.queryName("usage_by_attempt")
+            .outputMode("update")
+            .foreachBatch(batch_writer(f"{workspace}/totals", attempt_totals))
+            .option("checkpointLocation", f"{workspace}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
         )
     run_until_caught_up(query)
     totals = latest_per_key(spark, f"{workspace}/totals", [*TASK_KEY, "number"], ["samples", "cpu_seconds", "last_end_us"])
