@@ -10,10 +10,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tracelens.schemas import JOB_EVENTS, MACHINE_ATTRIBUTES, MACHINE_EVENTS, TRACE_TABLES
 from tracelens.sources import csv as trace_csv
-from tracelens.sources.shard_lines import parse_event_lines
+from tracelens.sources.shard_lines import field_checks, parse_event_lines, plain_line
 
 ATTRIBUTE_LINES = ["0,1,a0,3,0", '0,2,a1,"x,0', "500000000,1,a0,,1"]
 JOB_LINES = ["0,,10,0,u1,2,j10,l10", "5000000,,10,1,u1,0,j10,l10", "0,,6000000000,0,u3,3,j60,l60"]
@@ -123,3 +124,13 @@ def test_scan_stops_at_a_malformed_value(spark):
         f.write("0,5,0,p,0.5,0.5\n0,x5,0,p,0.5,0.5\n")
     with pytest.raises(Exception, match="(?i)malformed"):
         trace_csv.scan_trace_csv(spark, folder, MACHINE_EVENTS).collect()
+
+
+def test_plain_lines_are_valid_and_usual(spark):
+    usual = ["0,1,0,p0,0.5,5e-05", "12,-3,,,,", ",,,,,"]
+    rare = ["9223372036854775807,1,0,p0,0.5,0.5"]
+    bad = ["", "1,2,3", "0,1,0,p0,0.5,0.5,", "0,x1,0,p0,0.5,0.5", "0,1,0,p0,0.5x,0.5", "0,1,99999999999,p0,,", "0,1,0,p0,.,1\n", "9223372036854775808,1,0,p,,"]
+    lines = spark.createDataFrame([(line,) for line in usual + rare + bad], "line string")
+    reason = field_checks(F.col("line"), MACHINE_EVENTS, required=())[1]
+    found = lines.select("line", F.regexp_like("line", F.lit(plain_line(MACHINE_EVENTS))), reason.isNull()).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == {x: (x in usual, x not in bad) for x in usual + rare + bad}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelens.schemas import TRACE_TABLES
-from tracelens.sources.shard_lines import field_checks
+from tracelens.sources.shard_lines import field_checks, plain_line
 
 
 def scan_trace_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -47,8 +47,10 @@ def read_trace_csv_strict(spark: SparkSession, path: str, schema: T.StructType)
     failure = F.raise_error(
         F.concat(F.lit("malformed line ("), reason, F.lit(") in "), F.col("_file"), F.lit(": "), F.col("_line"))
     )
-    # A filter is always evaluated, unlike a projected column nobody reads.
-    checked = lines.where(F.when(reason.isNotNull(), failure).isNull())
+    # A filter is always evaluated, unlike a projected column nobody reads. Nearly all lines pass
+    # one match of the whole line; only the others have their fields checked one by one.
+    plain = F.regexp_like("_line", F.lit(plain_line(schema)))
+    checked = lines.where(plain | F.when(reason.isNotNull(), failure).isNull())
     return checked.select(*typed)
 
 

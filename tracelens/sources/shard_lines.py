@@ -25,6 +25,20 @@ _REQUIRED = {
 _SCHEMAS = {"job_events": JOB_EVENTS, "task_events": TASK_EVENTS}
 
 
+# Fields that surely parse: integers too short to overflow, decimals and any text.
+_PLAIN = {
+    "int": "(?:-?[0-9]{1,9}+)?+",
+    "bigint": "(?:-?[0-9]{1,18}+)?+",
+    "double": r"(?:[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)?+",
+    "string": "[^,]*+",
+}
+
+
+def plain_line(schema) -> str:
+    """A regular expression for lines that are certainly valid if no field is required; others may be too."""
+    return r"^(?!\z)" + ",".join(_PLAIN[f.dataType.simpleString()] for f in schema.fields) + r"\z"
+
+
 def _typed_field(raw: F.Column, kind: str) -> tuple[F.Column, F.Column]:
     """(typed value, is-valid) for one raw field; an empty field is a valid null."""
     empty = raw == F.lit("")
